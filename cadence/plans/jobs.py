@@ -17,16 +17,13 @@ from cadence.operators import dashboard, leaderboards, projects, rollup
 from cadence.operators.sessions import coding_sessions, daily_summaries
 from cadence.operators.timeline import with_durations
 from cadence.plans.common import AS_OF, JUNE
+from cadence.plans.rollup_store import RollupStore
 from cadence.session import run_dir
 from cadence.sources import payloads as payload_source
 from cadence.sources.heartbeats import clean_heartbeats
 from cadence.sources.tables import Tables
 
 
-def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
-
-
 # ------------------------------------------------------------ ingest
 
 
@@ -66,75 +63,29 @@ def sessionize_heartbeats(spark: SparkSession, data_dir: str, out_dir: str | Non
     return stored
 
 
-def _read_state(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("user_id").isNotNull())
-
-
-def _with_markers(rows: DataFrame, dates: DataFrame, column: str) -> DataFrame:
-    """Add one all-null marker row per touched date so emptied partitions are replaced too."""
-    markers = dates.select(F.col("_touched_date").alias(column))
-    for name, dtype in rows.dtypes:
-        if name != column:
-            markers = markers.withColumn(name, F.lit(None).cast(dtype))
-    return rows.unionByName(markers.select(*rows.columns))
-
-
 def incremental_rollup(spark: SparkSession, data_dir: str, cutoff: str = "2024-04-01",
                        out_dir: str | None = None) -> DataFrame:
     """Fold late heartbeats into stored sessions and daily summaries, one UTC arrival
     day per batch, in order; returns the final daily summaries.
 
     Stored state is built from cleaned heartbeats that arrived before ``cutoff``.
-    Every batch is sessionized on its own up front, in one pass.  Then, batch by
-    batch: the batch's sessions are merged with the stored sessions they can
-    touch (written once as the batch's change set), and the touched day
-    partitions of the session table and of the daily summaries are replaced,
-    each in one dynamic-partition-overwrite commit.  Only the changed
-    (user, day) summaries are recomputed; marker rows (null user) keep a
-    partition that became empty replaceable.
+    Every batch is sessionized on its own up front, in one pass; then each
+    batch is merged into the store (see ``RollupStore.apply``), replacing only
+    the touched days, one commit per table per batch.
     """
     out = out_dir or run_dir(spark, "incremental")
-    spath, dpath, bpath = f"{out}/session_state", f"{out}/daily_summaries", f"{out}/batches"
+    store = RollupStore(spark, out)
     h = clean_heartbeats(spark, data_dir)
     cut = instant(cutoff)
-    before = h.where(F.col("created_at") < F.lit(cut))
-    state = rollup.session_state(before).withColumn("date", utc_date(F.col("start_time")))
-    state.write.mode("overwrite").partitionBy("date").parquet(spath)
-    rollup.daily_from_state(_read_state(spark, spath)).write.mode("overwrite").partitionBy("summary_date") \
-        .parquet(dpath)
-
+    store.initialize(h.where(F.col("created_at") < F.lit(cut)))
     late = h.where(F.col("created_at") >= F.lit(cut)).withColumn("arrival", utc_date(F.col("created_at")))
-    rollup.session_state(late, batch="arrival").write.mode("overwrite").partitionBy("arrival").parquet(bpath)
-    batches = spark.read.parquet(bpath)
+    rollup.session_state(late, batch="arrival").write.mode("overwrite").partitionBy("arrival") \
+        .parquet(f"{out}/batches")
+    batches = spark.read.parquet(f"{out}/batches")
     days = [r[0] for r in batches.select("arrival").distinct().orderBy("arrival").collect()]
     for i, day in enumerate(days):
-        batch = batches.where(F.col("arrival") == F.lit(day)).drop("arrival")
-        stored = _read_state(spark, spath)
-        merged, replaced = rollup.merge_sessions(stored, batch)
-        change = (merged.withColumn("_replaced", F.lit(False))
-                  .unionByName(replaced.withColumn("_replaced", F.lit(True))))
-        change.write.mode("overwrite").parquet(f"{out}/changes/{i:05d}")
-        change = spark.read.parquet(f"{out}/changes/{i:05d}")
-        merged = change.where(~F.col("_replaced")).drop("_replaced")
-        replaced = change.where(F.col("_replaced")).drop("_replaced")
-        touched = rollup.touched_days(merged, replaced)
-        dates = touched.select(F.col("summary_date").alias("_touched_date")).distinct()
-
-        keep = (stored.join(dates, F.col("date") == F.col("_touched_date"), "left_semi")
-                .join(replaced.select("user_id", "project", "start_time"), ["user_id", "project", "start_time"],
-                      "left_anti"))
-        new_state = keep.drop("date").unionByName(merged).withColumn("date", utc_date(F.col("start_time")))
-        _overwrite_partitions(_with_markers(new_state, dates, "date"), spath, "date")
-
-        sessions_now = _read_state(spark, spath).join(
-            touched.select("user_id", F.col("summary_date").alias("date")), ["user_id", "date"], "left_semi")
-        fresh = rollup.daily_from_state(sessions_now)
-        old_daily = (_read_state(spark, dpath).join(dates, F.col("summary_date") == F.col("_touched_date"),
-                                                    "left_semi")
-                     .join(touched, ["user_id", "summary_date"], "left_anti"))
-        new_daily = old_daily.unionByName(fresh.select(*old_daily.columns))
-        _overwrite_partitions(_with_markers(new_daily, dates, "summary_date"), dpath, "summary_date")
-    return _read_state(spark, dpath).select("user_id", "summary_date", "total_duration", "sessions")
+        store.apply(i, batch_state=batches.where(F.col("arrival") == F.lit(day)).drop("arrival"))
+    return store.daily()
 
 
 # ------------------------------------------------------------ workloads
