@@ -95,3 +95,53 @@ def timing_advice(hd: DataFrame, best: DataFrame, window_days: int = 30) -> Data
     timing = best.where(F.col("rn") == 1).select("user_id", F.lit("timing").alias("code"),
                                                  F.lit("medium").alias("priority"), F.col("hour").cast("int"))
     return consistency.unionByName(timing)
+
+
+def skill_trajectory(hd: DataFrame, users: DataFrame, daily_goal: int = 7200) -> DataFrame:
+    """Per user trajectory and scores for the AI insights panel.
+
+    * ``trend_slope``: least-squares slope of monthly coding seconds over
+      month index; ``trajectory`` is 'rising' / 'falling' when the slope moves
+      the monthly mean by more than 10 % per month, else 'steady'.
+    * ``complexity_score``: mean over active (project, day) cells of
+      max lines / 100 + written files / files, the project-day complexity.
+    * ``team_score``: percent of the user's time on projects (by name) that
+      another user of the same team also worked on in the same month.
+    * ``success_score``: percent of active days meeting ``daily_goal`` seconds.
+    """
+    month_idx = (F.year("ts") * 12 + F.month("ts")).alias("m")
+    monthly = hd.groupBy("user_id", month_idx).agg(_long(F.sum("duration")).alias("s"))
+    trend = monthly.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("months"), F.regr_slope(F.col("s").cast("double"), F.col("m").cast("double"))
+        .alias("trend_slope"), F.avg("s").alias("_mean"))
+    rel = F.col("trend_slope") / F.col("_mean")
+    trajectory = (F.when(F.col("trend_slope").isNull(), "steady").when(rel > 0.1, "rising")
+                  .when(rel < -0.1, "falling").otherwise("steady"))
+
+    cells = hd.groupBy("user_id", F.coalesce("project", F.lit("unknown")).alias("p"), utc_date(F.col("ts")).alias("d")
+                       ).agg(_long(F.max("lines")).alias("mx"), F.countDistinct("entity").alias("f"),
+                             F.countDistinct(F.when(F.col("is_write"), F.col("entity"))).alias("w"))
+    complexity = cells.groupBy("user_id").agg(
+        F.avg(exact_ratio(F.col("mx") * F.col("f") + F.col("w") * 100, F.col("f") * 100)).cast("double")
+        .alias("complexity_score"))
+
+    teamed = hd.where(F.col("project").isNotNull()).join(
+        users.where(F.col("team_id").isNotNull()).select("user_id", "team_id"), "user_id", "left")
+    shared = (teamed.where(F.col("team_id").isNotNull())
+              .groupBy("team_id", "project", month_idx).agg(F.countDistinct("user_id").alias("_members"))
+              .where(F.col("_members") > 1).drop("_members"))
+    t = teamed.withColumn("m", F.year("ts") * 12 + F.month("ts")).join(
+        shared, ["team_id", "project", "m"], "left_semi").groupBy("user_id").agg(
+        _long(F.sum("duration")).alias("_team_s"))
+    total = hd.groupBy("user_id").agg(_long(F.sum("duration")).alias("_all"))
+
+    days = hd.groupBy("user_id", utc_date(F.col("ts")).alias("d")).agg(_long(F.sum("duration")).alias("s"))
+    success = days.groupBy("user_id").agg(
+        (F.count(F.when(F.col("s") >= daily_goal, 1)) * 100.0 / F.count(F.lit(1))).alias("success_score"))
+
+    out = (trend.join(complexity, "user_id", "left").join(total, "user_id", "left").join(t, "user_id", "left")
+           .join(success, "user_id", "left"))
+    return out.select("user_id", F.col("months").cast("long").alias("months"), "trend_slope",
+                      trajectory.alias("trajectory"), "complexity_score",
+                      F.coalesce(exact_ratio(F.coalesce("_team_s", F.lit(0)) * 100, F.col("_all")), F.lit(0))
+                      .cast("double").alias("team_score"), "success_score")

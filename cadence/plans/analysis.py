@@ -184,6 +184,12 @@ def best_coding_hours(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFr
     return forecasts.best_coding_hours(heartbeats_with_durations(spark, data_dir, trailing(as_of, 30)))
 
 
+def skill_trajectory(spark: SparkSession, data_dir: str, time_range: TimeRange | None = None) -> DataFrame:
+    """Per user trajectory of monthly coding time plus complexity, team and success scores."""
+    return forecasts.skill_trajectory(heartbeats_with_durations(spark, data_dir, time_range),
+                                      Tables(spark, data_dir).users)
+
+
 def timing_advice(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     hd = heartbeats_with_durations(spark, data_dir, trailing(as_of, 30))
     return forecasts.timing_advice(hd, forecasts.best_coding_hours(hd))
