@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cadence.functions.numbers import exact_ratio, ratio_floor_half, ratio_round
 from cadence.functions.text import dependency_list, or_unknown
 from cadence.functions.time import utc_date, utc_hour, week_start
-from cadence.operators.timeline import timeline
+from cadence.operators.timeline import close_neighbours
 
 
 def _long(c: Column) -> Column:
@@ -137,16 +137,19 @@ def most_productive_hours(patterns: DataFrame, min_days: int = 5, k: int = 3) ->
 
 
 def focus_metrics(h: DataFrame, focus_seconds: int = 300) -> DataFrame:
-    """Per user: share of gaps within a UTC day that are at most ``focus_seconds``."""
-    t = timeline(h.withColumn("_d", utc_date(F.col("ts"))), keys=("user_id", "_d"))
+    """Per user: share of gaps within a UTC day that are at most ``focus_seconds``.
+
+    Every heartbeat but the first of its day has a gap; the short ones are found
+    with the bucketed neighbour search keyed by (user, day).
+    """
+    t = close_neighbours(h.withColumn("_d", utc_date(F.col("ts"))), keys=("user_id", "_d"),
+                         gap_seconds=focus_seconds)
     gap_us = F.unix_micros("ts") - F.unix_micros("prev_ts")
-    t = t.where(F.col("prev_ts").isNotNull()).withColumn("_g", gap_us)
-    focused = F.col("_g") <= focus_seconds * 1_000_000
-    g = t.groupBy("user_id").agg(F.count(F.lit(1)).alias("gaps"), F.count(F.when(focused, 1)).alias("focused"),
-                                 _long(F.sum(F.when(focused, F.col("_g")))).alias("_fs"))
-    return g.select("user_id", "gaps", "focused",
+    g = t.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"), F.countDistinct("_d").alias("_days"),
+                                 F.count("prev_ts").alias("focused"), _long(F.sum(gap_us)).alias("_fs"))
+    return g.select("user_id", (F.col("_n") - F.col("_days")).alias("gaps"), "focused",
                     ratio_round(F.col("_fs"), F.col("focused") * 1_000_000, 2).alias("mean_focused_gap"),
-                    ratio_floor_half(F.col("focused"), F.col("gaps"), 100).alias("focus_percent"))
+                    ratio_floor_half(F.col("focused"), F.col("_n") - F.col("_days"), 100).alias("focus_percent"))
 
 
 def complexity_trend(h: DataFrame) -> DataFrame:

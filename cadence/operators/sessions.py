@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.time import TimeRange, ceil_seconds, micros_between, utc_date
-from cadence.operators.timeline import SESSION_GAP_SECONDS, timeline
+from cadence.operators.timeline import (
+    SESSION_GAP_SECONDS,
+    public_session_columns,
+    session_parts,
+    sessions_from_parts,
+)
 from cadence.sources.heartbeats import CLEAN_HEARTBEATS_SQL
 
 SESSION_COLUMNS = ("user_id", "project", "start_time", "end_time", "duration", "branch",
@@ -25,28 +30,12 @@ SESSION_COLUMNS = ("user_id", "project", "start_time", "end_time", "duration", "
 def coding_sessions(h: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per session: start, end, duration (ceil of the span in seconds),
     sorted distinct non-empty languages (``['unknown']`` if none), the branch of
-    the last heartbeat (even if null), summed lines and heartbeat count."""
-    t = timeline(h, gap_seconds=gap_seconds)
-    lang = F.col("language")
-    s = t.groupBy("user_id", "project_key", "session_start").agg(
-        F.max("ts").alias("end_time"),
-        F.collect_set(F.when(lang.isNotNull() & (F.length(lang) > 0), lang)).alias("_langs"),
-        F.max_by("branch", F.struct("ts", "heartbeat_id")).alias("branch"),
-        F.sum("lines").alias("total_lines"),
-        F.count(F.lit(1)).alias("heartbeats"),
-    )
-    return s.select(
-        "user_id",
-        F.col("project_key").alias("project"),
-        F.col("session_start").alias("start_time"),
-        "end_time",
-        ceil_seconds(micros_between(F.col("end_time"), F.col("session_start"))).alias("duration"),
-        "branch",
-        F.when(F.size("_langs") > 0, F.array_sort("_langs"))
-         .otherwise(F.array(F.lit("unknown"))).alias("languages"),
-        F.col("total_lines").cast("long").alias("total_lines"),
-        F.col("heartbeats").cast("long").alias("heartbeats"),
-    )
+    the last heartbeat (even if null), summed lines and heartbeat count.
+
+    Built from per-hour fragments merged per key (see ``cadence.operators.timeline``).
+    """
+    state = sessions_from_parts(session_parts(h, gap_seconds))
+    return public_session_columns(state)
 
 
 def daily_summaries(sessions: DataFrame) -> DataFrame:

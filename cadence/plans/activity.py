@@ -26,7 +26,7 @@ def dedupe_stored_heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heartbeat_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds each heartbeat accounts for (gap to the next one of its key, up to 15 min)."""
-    return timeline.heartbeat_durations(hb.clean_heartbeats(spark, data_dir))
+    return heartbeats_with_durations(spark, data_dir).select("heartbeat_id", "user_id", "ts", "duration")
 
 
 def heartbeat_session_labels(spark: SparkSession, data_dir: str) -> DataFrame:

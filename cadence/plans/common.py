@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from cadence.functions.time import UTC, TimeRange
 from cadence.operators.sessions import coding_sessions, daily_summaries
-from cadence.operators.timeline import SESSION_GAP_SECONDS, with_durations
-from cadence.sources.heartbeats import clean_heartbeats
+from cadence.operators.timeline import SESSION_GAP_SECONDS, durations_from_stored
+from cadence.sources.heartbeats import clean_heartbeats, prune_time, with_keys
+from cadence.sources.tables import read_table
 
 AS_OF = datetime(2024, 7, 1, tzinfo=UTC)
 JUNE = TimeRange.between("2024-06-01", "2024-07-01", end_inclusive=False)
@@ -37,10 +38,11 @@ def heartbeats_with_durations(spark: SparkSession, data_dir: str,
     """H in range with each heartbeat's ``duration``.
 
     A heartbeat's duration depends only on the next heartbeat of its key, so
-    the scan reads the range plus ``gap_seconds`` after it, not the whole table.
+    the scan reads the range plus ``gap_seconds`` after it, not the whole table,
+    and cleaning and durations share one shuffle.
     """
-    h = clean_heartbeats(spark, data_dir, time_range, after_seconds=gap_seconds)
-    hd = with_durations(h, gap_seconds)
+    raw = prune_time(read_table(spark, data_dir, "heartbeats"), time_range, after_seconds=gap_seconds)
+    hd = durations_from_stored(with_keys(raw), gap_seconds)
     if time_range is not None:
         hd = hd.where(time_range.contains(F.col("ts")))
     return hd

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from cadence.functions.time import TimeRange, instant, named_range, utc_date
 from cadence.operators import dashboard, leaderboards, projects, rollup
 from cadence.operators.sessions import coding_sessions, daily_summaries
-from cadence.operators.timeline import with_durations
-from cadence.plans.common import AS_OF, JUNE
-from cadence.plans.rollup_store import RollupStore
-from cadence.session import run_dir
+from cadence.plans.common import AS_OF, JUNE, heartbeats_with_durations
+from cadence.plans.rollup_store import RollupStore, partitioned_write
+from cadence.session import DRIVER_LISTING, run_dir, session_settings
 from cadence.sources import payloads as payload_source
 from cadence.sources.heartbeats import clean_heartbeats
 from cadence.sources.tables import Tables
@@ -59,7 +58,7 @@ def sessionize_heartbeats(spark: SparkSession, data_dir: str, out_dir: str | Non
     s = coding_sessions(clean_heartbeats(spark, data_dir))
     s.write.mode("overwrite").parquet(f"{out}/sessions")
     stored = spark.read.parquet(f"{out}/sessions")
-    daily_summaries(stored).write.mode("overwrite").partitionBy("summary_date").parquet(f"{out}/daily_summaries")
+    partitioned_write(daily_summaries(stored), "summary_date").parquet(f"{out}/daily_summaries")
     return stored
 
 
@@ -70,8 +69,8 @@ def incremental_rollup(spark: SparkSession, data_dir: str, cutoff: str = "2024-0
 
     Stored state is built from cleaned heartbeats that arrived before ``cutoff``.
     Every batch is sessionized on its own up front, in one pass; then each
-    batch is merged into the store (see ``RollupStore.apply``), replacing only
-    the touched days, one commit per table per batch.
+    batch is merged into the store (see ``RollupStore.apply``), replacing
+    only the touched days, one commit per table per batch.
     """
     out = out_dir or run_dir(spark, "incremental")
     store = RollupStore(spark, out)
@@ -79,12 +78,12 @@ def incremental_rollup(spark: SparkSession, data_dir: str, cutoff: str = "2024-0
     cut = instant(cutoff)
     store.initialize(h.where(F.col("created_at") < F.lit(cut)))
     late = h.where(F.col("created_at") >= F.lit(cut)).withColumn("arrival", utc_date(F.col("created_at")))
-    rollup.session_state(late, batch="arrival").write.mode("overwrite").partitionBy("arrival") \
-        .parquet(f"{out}/batches")
+    partitioned_write(rollup.session_state(late, batch="arrival"), "arrival").parquet(f"{out}/batches")
     batches = spark.read.parquet(f"{out}/batches")
     days = [r[0] for r in batches.select("arrival").distinct().orderBy("arrival").collect()]
-    for i, day in enumerate(days):
-        store.apply(i, batch_state=batches.where(F.col("arrival") == F.lit(day)).drop("arrival"))
+    with session_settings(spark, DRIVER_LISTING):
+        for i, day in enumerate(days):
+            store.apply(i, batch_state=batches.where(F.col("arrival") == F.lit(day)).drop("arrival"))
     return store.daily()
 
 
@@ -104,8 +103,7 @@ def insights_dashboard(spark: SparkSession, data_dir: str, time_range: TimeRange
     r = time_range.half_open()
     prev = r.previous()
     both = TimeRange(prev.start, r.end, False)
-    shared = with_durations(clean_heartbeats(spark, data_dir, both, after_seconds=900))
-    shared = shared.where(both.contains(F.col("ts"))).persist()
+    shared = heartbeats_with_durations(spark, data_dir, both).persist()
     hd = shared.where(r.contains(F.col("ts")))
     resolved = projects.resolve_projects(hd, t.projects, t.project_members)
     dashboard.language_stats(hd).write.mode("overwrite").parquet(f"{out}/language_stats")

@@ -12,6 +12,7 @@ invents a machine-local folder.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,3 +44,24 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Apply SQL settings for the duration of a job, restoring the previous values."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+# A job that re-reads a day-partitioned table once per batch lists its folders
+# each time; listing them on the driver avoids a distributed listing job per read.
+DRIVER_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}

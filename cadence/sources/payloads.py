@@ -152,7 +152,7 @@ def ingest_payloads(spark: SparkSession, payloads: DataFrame, users: DataFrame,
         cond = [accepted[c].eqNullSafe(existing[c]) for c in DEDUPE_KEY]
         accepted = accepted.join(existing, cond, "left_anti")
     new = accepted.withColumn("date", utc_date(F.col("ts"))).checkpoint()
-    new.write.mode("append").partitionBy("date").parquet(store_path)
+    new.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(store_path)
     seen = stored_rejects(spark, quarantine_path)
     if seen is not None:
         rejected = rejected.join(seen, [rejected["request_id"] == seen["request_id"],

@@ -29,8 +29,8 @@ def merge_into_store(spark: SparkSession, accepted: DataFrame, store_path: str)
         dates = rows.select("date").distinct()
         existing = spark.read.parquet(store_path).join(dates, "date", "left_semi")
         rows = payload_source.dedupe_ingested(existing.unionByName(rows.select(*existing.columns)))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
-     .parquet(store_path))
+    (rows.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date").parquet(store_path))
 
 
 def stream_ingest(spark: SparkSession, payloads: DataFrame, users: DataFrame, store_path: str,
