@@ -70,3 +70,23 @@ def invoice_ledger(billing_events: DataFrame, users: DataFrame) -> DataFrame:
                     (cents.cast("decimal(12,0)") / 100).cast("decimal(10,2)").alias("amount"),
                     F.coalesce(F.upper("l.currency"), F.lit("USD")).alias("currency"), "created_at",
                     F.when(paid, F.col("l.ts")).alias("paid_at"))
+
+
+# DuckDB statement of the invoice ledger over the input tables; the tests
+# compare the job with it.
+INVOICE_LEDGER_SQL = """
+WITH e AS (
+  SELECT DISTINCT ON (event_id) * FROM billing_events ORDER BY event_id),
+i AS (
+  SELECT e.*, u.user_id FROM e JOIN users u ON u.customer_id = e.customer_id
+  WHERE e.type IN ('invoice.paid', 'invoice.payment_failed') AND e.invoice_id IS NOT NULL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY invoice_id ORDER BY ts DESC, event_id DESC) AS k,
+         min(ts) OVER (PARTITION BY invoice_id) AS first_ts
+  FROM i)
+SELECT invoice_id, user_id, CASE WHEN type = 'invoice.paid' THEN 'paid' ELSE 'failed' END AS status,
+       CAST(CASE WHEN type = 'invoice.paid' THEN amount_paid ELSE amount_due END AS DECIMAL(12, 0)) / 100 AS amount,
+       coalesce(upper(currency), 'USD') AS currency, first_ts AS created_at,
+       CASE WHEN type = 'invoice.paid' THEN ts END AS paid_at
+FROM r WHERE k = 1
+"""

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from cadence.functions.numbers import pct_change, ratio_floor_half, ratio_round
 from cadence.functions.text import or_unknown
 from cadence.functions.time import utc_date, week_start
+from cadence.operators.timeline import HEARTBEATS_WITH_DURATIONS_SQL
+from cadence.sources.heartbeats import CLEAN_HEARTBEATS_SQL
 
 
 def _long(c):
@@ -153,3 +155,54 @@ def activity_series(hd: DataFrame, interval: str = "day") -> DataFrame:
     return hd.groupBy("user_id", F.date_trunc(interval, F.col("ts")).alias("bucket")).agg(
         _long(F.sum("duration")).alias("seconds"), F.count(F.lit(1)).alias("heartbeats"),
         _long(F.sum("lines")).alias("lines"))
+
+
+# DuckDB statements of the dashboard measures for June 2024 (the default
+# range), over the input tables; the tests compare the jobs with them.
+_JUNE_HD = f"""
+SELECT * FROM ({HEARTBEATS_WITH_DURATIONS_SQL})
+WHERE ts >= TIMESTAMP '2024-06-01' AND ts < TIMESTAMP '2024-07-01'
+"""
+
+DAILY_BREAKDOWN_SQL = f"""
+SELECT user_id, CAST(ts AS DATE) AS date, CAST(sum(duration) AS BIGINT) AS seconds,
+       CAST(sum(lines) AS BIGINT) AS lines, count(DISTINCT entity) AS files, count(*) AS heartbeats,
+       count(DISTINCT CASE WHEN is_write THEN entity END) AS written_files
+FROM ({_JUNE_HD}) GROUP BY 1, 2
+"""
+
+CODING_OVERVIEW_SQL = f"""
+SELECT user_id, count(*) AS days, CAST(sum(seconds) AS BIGINT) AS seconds, CAST(sum(lines) AS BIGINT) AS lines,
+       CAST(sum(files) AS BIGINT) AS files, CAST(sum(heartbeats) AS BIGINT) AS heartbeats,
+       CAST(sum(written_files) AS BIGINT) AS written_files,
+       CAST((200 * sum(lines) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS mean_daily_lines,
+       CAST(max(lines) AS BIGINT) AS max_daily_lines,
+       CAST((200 * sum(seconds) + 3600) // 7200 AS DOUBLE) / 100 AS hours,
+       CASE WHEN sum(seconds) > 0
+            THEN CAST((2 * 3600 * sum(lines) + sum(seconds)) // (2 * sum(seconds)) AS BIGINT) END AS lines_per_hour,
+       CAST((2 * sum(lines) + sum(heartbeats)) // (2 * sum(heartbeats)) AS BIGINT) AS lines_per_heartbeat
+FROM ({DAILY_BREAKDOWN_SQL}) GROUP BY 1
+"""
+
+LANGUAGE_STATS_SQL = f"""
+WITH g AS (
+  SELECT user_id, language, count(DISTINCT CAST(ts AS DATE)) AS days, CAST(sum(duration) AS BIGINT) AS seconds,
+         CAST(sum(lines) AS BIGINT) AS lines, count(DISTINCT entity) AS files
+  FROM ({_JUNE_HD}) GROUP BY 1, 2),
+t AS (SELECT *, sum(seconds) OVER (PARTITION BY user_id) AS total FROM g)
+SELECT user_id, language, days, seconds, lines, files,
+       CASE WHEN total > 0 THEN CAST((200 * seconds + total) // (2 * total) AS BIGINT) END AS percent
+FROM t WHERE language IS NOT NULL
+"""
+
+WEEKLY_LINE_TREND_SQL = f"""
+WITH w AS (
+  SELECT user_id, CAST(date_trunc('week', ts) AS DATE) AS week, CAST(sum(lines) AS BIGINT) AS lines,
+         count(DISTINCT CAST(ts AS DATE)) AS days
+  FROM ({CLEAN_HEARTBEATS_SQL}) GROUP BY 1, 2),
+p AS (SELECT *, lag(lines) OVER (PARTITION BY user_id ORDER BY week) AS prev FROM w)
+SELECT user_id, week, lines, days,
+       CASE WHEN prev > 0 THEN sign(lines - prev) * CAST((20000 * abs(lines - prev) + prev) // (2 * prev) AS DOUBLE) / 100
+       END AS growth
+FROM p
+"""

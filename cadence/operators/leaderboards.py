@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.time import TimeRange, utc_date
+from cadence.operators.sessions import DAILY_SUMMARIES_SQL
 
 MEDALS = {1: "gold", 2: "silver", 3: "bronze"}
 
@@ -111,3 +112,28 @@ def rank_history(daily: DataFrame, time_range: TimeRange) -> DataFrame:
 def available_languages(sessions: DataFrame) -> DataFrame:
     """Distinct session languages ('unknown' included), sorted."""
     return sessions.select(F.explode("languages").alias("language")).distinct().orderBy("language")
+
+
+# DuckDB statements of the June 2024 leaderboard and ranks (the default range),
+# over the input tables; the tests compare the jobs with them.
+LEADERBOARD_SQL = f"""
+WITH t AS (
+  SELECT d.user_id, u.username, CAST(sum(total_duration) AS BIGINT) AS seconds, count(*) AS days
+  FROM ({DAILY_SUMMARIES_SQL}) d JOIN users u ON u.user_id = d.user_id AND NOT u.is_private
+  WHERE summary_date BETWEEN DATE '2024-06-01' AND DATE '2024-06-30'
+  GROUP BY 1, 2 HAVING sum(total_duration) > 0
+  ORDER BY seconds DESC, user_id LIMIT 100)
+SELECT user_id, username, seconds, days, CAST(rank() OVER (ORDER BY seconds DESC) AS INTEGER) AS rank,
+       CASE rank() OVER (ORDER BY seconds DESC) WHEN 1 THEN 'gold' WHEN 2 THEN 'silver' WHEN 3 THEN 'bronze' END
+         AS medal
+FROM t
+"""
+
+USER_RANK_SQL = f"""
+WITH t AS (
+  SELECT user_id, CAST(sum(total_duration) AS BIGINT) AS seconds, count(*) AS days
+  FROM ({DAILY_SUMMARIES_SQL})
+  WHERE summary_date BETWEEN DATE '2024-06-01' AND DATE '2024-06-30'
+  GROUP BY 1 HAVING sum(total_duration) > 0)
+SELECT user_id, seconds, days, rank() OVER (ORDER BY seconds DESC) AS rank FROM t
+"""

@@ -198,3 +198,13 @@ s AS (
 SELECT heartbeat_id, user_id, project, min(ts) OVER (PARTITION BY user_id, project, sid) AS session_start
 FROM s
 """.replace("{clean}", CLEAN_HEARTBEATS_SQL)
+
+# Cleaned heartbeats with their durations, as a DuckDB statement (used by the
+# statements of the reports built on durations).
+HEARTBEATS_WITH_DURATIONS_SQL = """
+WITH h AS ({clean})
+SELECT *, CASE WHEN nx IS NOT NULL AND epoch_us(nx) - epoch_us(ts) <= 900000000
+               THEN epoch_us(nx) // 1000000 - epoch_us(ts) // 1000000 ELSE 0 END AS duration
+FROM (SELECT *, lead(ts) OVER (PARTITION BY user_id, coalesce(project, 'unknown') ORDER BY ts, heartbeat_id) AS nx
+      FROM h)
+""".replace("{clean}", CLEAN_HEARTBEATS_SQL)

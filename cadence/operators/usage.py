@@ -153,3 +153,29 @@ def entitled_rows(df: DataFrame, users: DataFrame, feature: str = "reports") ->
     tiers = {"reports": REPORT_TIERS, "team_analytics": TEAM_ANALYTICS_TIERS}[feature]
     allowed = users.where(F.col("tier").isin(list(tiers))).select("user_id")
     return df.join(allowed, "user_id", "left_semi")
+
+
+# DuckDB statement of request metering over the input tables (plan limits as
+# in PLAN_LIMITS); the tests compare the job with it.
+METER_REQUESTS_SQL = """
+WITH r AS (
+  SELECT q.request_id, q.user_id, q.ts,
+         CASE lower(trim(q.limit_type)) WHEN 'apirequestsperday' THEN 'apiRequestsPerDay'
+              WHEN 'airequestsperday' THEN 'aiRequestsPerDay' ELSE q.limit_type END AS limit_type,
+         coalesce(u.tier, 'FREE') AS plan
+  FROM requests q LEFT JOIN users u ON u.user_id = q.user_id),
+n AS (
+  SELECT *, CAST(ts AS DATE) AS day,
+         row_number() OVER (PARTITION BY user_id, limit_type, CAST(ts AS DATE) ORDER BY ts, request_id) AS n
+  FROM r),
+l AS (
+  SELECT *, CASE WHEN limit_type = 'apiRequestsPerDay' THEN
+                   CASE plan WHEN 'PRO' THEN 10000 WHEN 'TEAM' THEN 50000 WHEN 'ENTERPRISE' THEN -1 ELSE 1000 END
+                 WHEN limit_type = 'aiRequestsPerDay' THEN
+                   CASE plan WHEN 'PRO' THEN 100 WHEN 'TEAM' THEN 500 WHEN 'ENTERPRISE' THEN -1 ELSE 10 END
+            END AS lim
+  FROM n)
+SELECT request_id, user_id, limit_type, day, n, CAST(lim AS BIGINT) AS "limit",
+       lim IS NULL OR lim = -1 OR n <= lim AS admitted
+FROM l
+"""

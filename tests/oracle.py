@@ -60,7 +60,8 @@ def spark_rows(df, columns=None):
 
 
 def duck_rows(con, sql, columns):
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})")
+    quoted = ", ".join(f'"{c}"' for c in columns)
+    rel = con.execute(f"SELECT {quoted} FROM ({sql})")
     return sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)
 
 
