@@ -56,11 +56,19 @@ def close_neighbours(rows: DataFrame, keys: tuple[str, ...] = KEY, gap_seconds:
     start_us = F.col(bucket) * F.lit(bucket_seconds * 1_000_000)
     end_us = start_us + F.lit(bucket_seconds * 1_000_000)
     edge_us = F.lit(gap_seconds * 1_000_000)
-    narrow = [*keys, "ts", "heartbeat_id"]
-    to_prev = rows.where(us - start_us <= edge_us).select(*narrow, (F.col(bucket) - 1).alias(bucket))
-    to_next = rows.where(end_us - us <= edge_us).select(*narrow, (F.col(bucket) + 1).alias(bucket))
-    context = to_prev.unionByName(to_next).withColumn(_ROLE, F.lit(True))
-    everything = rows.withColumn(_ROLE, F.lit(False)).unionByName(context, allowMissingColumns=True)
+    # Each row goes to its own bucket and, as a context row, to a neighbouring
+    # bucket when it lies within the gap of that edge -- generated in the same
+    # pass over the rows, so the input is read and shuffled once.
+    targets = F.array(
+        F.struct(F.col(bucket).alias("_b"), F.lit(False).alias("_ctx")),
+        F.when(us - start_us <= edge_us, F.struct((F.col(bucket) - 1).alias("_b"), F.lit(True).alias("_ctx"))),
+        F.when(end_us - us <= edge_us, F.struct((F.col(bucket) + 1).alias("_b"), F.lit(True).alias("_ctx"))))
+    narrow = {*keys, "ts", "heartbeat_id"}
+    spread = rows.withColumn("_t", F.explode(F.filter(targets, lambda t: t.isNotNull())))
+    everything = spread.select(
+        *[F.col(c) if c in narrow else F.when(~F.col("_t._ctx"), F.col(c)).alias(c)
+          for c in rows.columns if c != bucket],
+        F.col("_t._b").alias(bucket), F.col("_t._ctx").alias(_ROLE))
     part = everything.repartition(*keys, bucket)
     if dedupe:
         w = Window.partitionBy(*keys, bucket, _ROLE, *DEDUPE_KEY).orderBy("heartbeat_id")
