@@ -206,3 +206,23 @@ SELECT user_id, week, lines, days,
        END AS growth
 FROM p
 """
+
+PERIOD_COMPARISON_SQL = f"""
+WITH r AS (
+  SELECT *, ts >= TIMESTAMP '2024-06-01' AS cur FROM ({HEARTBEATS_WITH_DURATIONS_SQL})
+  WHERE ts >= TIMESTAMP '2024-05-02' AND ts < TIMESTAMP '2024-07-01'),
+g AS (
+  SELECT user_id,
+         coalesce(sum(lines) FILTER (WHERE cur), 0) AS l1, coalesce(sum(lines) FILTER (WHERE NOT cur), 0) AS l0,
+         coalesce(sum(duration) FILTER (WHERE cur), 0) AS s1,
+         coalesce(sum(duration) FILTER (WHERE NOT cur), 0) AS s0,
+         count(DISTINCT CAST(ts AS DATE)) FILTER (WHERE cur) AS d1,
+         count(DISTINCT CAST(ts AS DATE)) FILTER (WHERE NOT cur) AS d0
+  FROM r GROUP BY 1)
+SELECT user_id,
+       CASE WHEN l0 > 0 THEN CAST(floor((200 * (l1 - l0) + l0) / (2 * l0)) AS BIGINT) END AS lines_change,
+       CASE WHEN l0 > 0 AND s0 > 0 THEN CAST(floor((200 * (s1 - s0) + s0) / (2 * s0)) AS BIGINT) END
+         AS seconds_change,
+       CASE WHEN l0 > 0 AND d0 > 0 THEN CAST(floor((200 * (d1 - d0) + d0) / (2 * d0)) AS BIGINT) END AS days_change
+FROM g
+"""
