@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cadence.functions.time import TimeRange, ceil_seconds, micros_between, utc_date
 from cadence.operators.timeline import (
     SESSION_GAP_SECONDS,
+    close_neighbours,
     public_session_columns,
     session_parts,
     sessions_from_parts,
@@ -83,8 +84,10 @@ def activity_blocks(h: DataFrame, day, slice_by: str = "project", writes_only: b
 
     Rows of H on the UTC ``day`` (only writes if ``writes_only``), per user in
     ``(ts, heartbeat_id)`` order; a block starts when the gap exceeds
-    ``gap_seconds`` or the ``slice_by`` value changes (null-safe).  The work
-    is one day of data, partitioned by user and slice value.
+    ``gap_seconds`` or the ``slice_by`` value changes (null-safe).  As for
+    sessions, blocks are cut inside (user, hour) buckets -- each row knowing its
+    previous close heartbeat and that one's slice value -- and the per-hour
+    fragments are then joined up per user, so no user's day lands in one task.
     """
     if slice_by not in SLICE_COLUMNS:
         raise ValueError(f"slice_by must be one of {SLICE_COLUMNS}")
@@ -92,23 +95,27 @@ def activity_blocks(h: DataFrame, day, slice_by: str = "project", writes_only: b
     rows = h.where(d.contains(F.col("ts")))
     if writes_only:
         rows = rows.where(F.col("is_write"))
-    w = Window.partitionBy("user_id").orderBy("ts", "heartbeat_id")
-    prev_ts = F.lag("ts").over(w)
-    prev_val = F.lag(F.col(slice_by)).over(w)
-    rows = rows.withColumn("_prev_ts", prev_ts).withColumn("_prev_val", prev_val)
-    start = (F.col("_prev_ts").isNull()
-             | ((F.unix_micros("ts") - F.unix_micros("_prev_ts")) > F.lit(gap_seconds * 1_000_000))
-             | ~F.col(slice_by).eqNullSafe(F.col("_prev_val")))
-    rows = rows.withColumn("_block", F.sum(start.cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    blocks = rows.groupBy("user_id", "_block").agg(
-        F.min("ts").alias("start_time"), F.max("ts").alias("_end"),
-        F.first(F.col(slice_by)).alias("slice_value"), F.count(F.lit(1)).alias("heartbeats"))
+    rows = rows.withColumn("_slice", F.col(slice_by).cast("string")).select(
+        "user_id", "heartbeat_id", "ts", "hour_bucket", "_slice")
+    t = close_neighbours(rows, keys=("user_id",), gap_seconds=gap_seconds, carry=("_slice",))
+    starts = F.col("prev_ts").isNull() | ~F.col("_slice").eqNullSafe(F.col("prev__slice"))
+    w = Window.partitionBy("user_id", "hour_bucket").orderBy("ts", "heartbeat_id")
+    t = t.withColumn("_local", F.sum(starts.cast("int")).over(w.rowsBetween(Window.unboundedPreceding,
+                                                                             Window.currentRow)))
+    frags = t.groupBy("user_id", "hour_bucket", "_local").agg(
+        F.min("ts").alias("_start"), F.max("ts").alias("_end"), F.count(F.lit(1)).alias("_n"),
+        F.min_by("_slice", F.struct("ts", "heartbeat_id")).alias("_value"))
+    # Fragment 0 of a bucket continues the block of the previous bucket.
+    opens = F.when(F.col("_local") > 0, F.col("_start"))
+    fw = Window.partitionBy("user_id").orderBy("hour_bucket", "_local")
+    frags = frags.withColumn("start_time", F.max(opens).over(fw.rowsBetween(Window.unboundedPreceding,
+                                                                            Window.currentRow)))
+    blocks = frags.groupBy("user_id", "start_time").agg(
+        F.max("_end").alias("_end"), F.sum("_n").cast("long").alias("heartbeats"),
+        F.min_by("_value", "_start").alias("slice_value"))
     return blocks.select(
-        "user_id", "start_time",
-        ceil_seconds(micros_between(F.col("_end"), F.col("start_time"))).alias("duration"),
-        F.col("slice_value").cast("string").alias("slice_value"),
-        F.col("heartbeats").cast("long").alias("heartbeats"))
+        "user_id", "start_time", ceil_seconds(micros_between(F.col("_end"), F.col("start_time"))).alias("duration"),
+        "slice_value", "heartbeats")
 
 
 # DuckDB statements of sessions and daily summaries over a ``heartbeats`` view,
@@ -137,3 +144,21 @@ SELECT user_id, CAST(start_time AS DATE) AS summary_date, CAST(sum(duration) AS
        count(*) AS sessions
 FROM ({CODING_SESSIONS_SQL}) GROUP BY 1, 2
 """
+
+# DuckDB statement of the default activity blocks (2024-03-15, by project),
+# written as a plain per-user window.
+ACTIVITY_BLOCKS_SQL = f"""
+WITH h AS (SELECT * FROM ({CLEAN_HEARTBEATS_SQL}) WHERE CAST(ts AS DATE) = DATE '2024-03-15'),
+t AS (
+  SELECT *, lag(ts) OVER w AS pv, lag(project) OVER w AS ps
+  FROM h WINDOW w AS (PARTITION BY user_id ORDER BY ts, heartbeat_id)),
+s AS (
+  SELECT *, sum(CASE WHEN pv IS NULL OR epoch_us(ts) - epoch_us(pv) > 900000000
+                          OR ps IS DISTINCT FROM project THEN 1 ELSE 0 END)
+              OVER (PARTITION BY user_id ORDER BY ts, heartbeat_id ROWS UNBOUNDED PRECEDING) AS b
+  FROM t)
+SELECT user_id, min(ts) AS start_time,
+       CAST((epoch_us(max(ts)) - epoch_us(min(ts)) + 999999) // 1000000 AS BIGINT) AS duration,
+       first(project ORDER BY ts) AS slice_value, count(*) AS heartbeats
+FROM s GROUP BY user_id, b
+"""

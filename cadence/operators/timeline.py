@@ -42,9 +42,11 @@ def _gap_over(later: Column, earlier: Column, gap_seconds: int) -> Column:
 
 def close_neighbours(rows: DataFrame, keys: tuple[str, ...] = KEY, gap_seconds: int = SESSION_GAP_SECONDS,
                      dedupe: bool = False, bucket: str = "hour_bucket",
-                     bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+                     bucket_seconds: int = BUCKET_SECONDS, carry: tuple[str, ...] = ()) -> DataFrame:
     """Add ``prev_ts`` / ``next_ts``: the previous / next row of the same key in
     ``(ts, heartbeat_id)`` order when it is at most ``gap_seconds`` away, else null.
+    For each column in ``carry`` also add ``prev_<column>``, its value on that
+    previous row.
 
     With ``dedupe`` the rows are raw stored heartbeats and resent copies are
     removed (lowest id kept) in the same shuffle.  ``gap_seconds`` must not
@@ -63,7 +65,7 @@ def close_neighbours(rows: DataFrame, keys: tuple[str, ...] = KEY, gap_seconds:
         F.struct(F.col(bucket).alias("_b"), F.lit(False).alias("_ctx")),
         F.when(us - start_us <= edge_us, F.struct((F.col(bucket) - 1).alias("_b"), F.lit(True).alias("_ctx"))),
         F.when(end_us - us <= edge_us, F.struct((F.col(bucket) + 1).alias("_b"), F.lit(True).alias("_ctx"))))
-    narrow = {*keys, "ts", "heartbeat_id"}
+    narrow = {*keys, "ts", "heartbeat_id", *carry}
     spread = rows.withColumn("_t", F.explode(F.filter(targets, lambda t: t.isNotNull())))
     everything = spread.select(
         *[F.col(c) if c in narrow else F.when(~F.col("_t._ctx"), F.col(c)).alias(c)
@@ -76,8 +78,14 @@ def close_neighbours(rows: DataFrame, keys: tuple[str, ...] = KEY, gap_seconds:
             F.col(_ROLE) | (F.col("_copy") == 1)).drop("_copy")
     w = Window.partitionBy(*keys, bucket).orderBy("ts", "heartbeat_id")
     prev_ts, next_ts = F.lag("ts").over(w), F.lead("ts").over(w)
-    out = part.withColumn("prev_ts", prev_ts).withColumn("next_ts", next_ts).where(~F.col(_ROLE)).drop(_ROLE)
-    return (out.withColumn("prev_ts", F.when(~_gap_over(F.col("ts"), F.col("prev_ts"), gap_seconds), F.col("prev_ts")))
+    out = part.withColumn("prev_ts", prev_ts).withColumn("next_ts", next_ts)
+    for c in carry:
+        out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
+    out = out.where(~F.col(_ROLE)).drop(_ROLE)
+    close_prev = ~_gap_over(F.col("ts"), F.col("prev_ts"), gap_seconds)
+    for c in carry:
+        out = out.withColumn(f"prev_{c}", F.when(close_prev, F.col(f"prev_{c}")))
+    return (out.withColumn("prev_ts", F.when(close_prev, F.col("prev_ts")))
                .withColumn("next_ts", F.when(~_gap_over(F.col("next_ts"), F.col("ts"), gap_seconds),
                                              F.col("next_ts"))))
 

@@ -200,3 +200,15 @@ def test_exact_rounding_avoids_binary_halves(spark):
     got = [r[0] for r in df.select(ratio_round(F.col("a"), F.col("b"), 2, scale=1)).collect()]
     assert got == [1.01, -2.5]
     assert ORIGIN > 0
+
+
+def test_activity_blocks_split_on_gap_and_slice(spark):
+    from cadence.operators.sessions import activity_blocks
+
+    # 2024-03-01, crossing hour edges: p p q (gap 600) | gap 1000 | q q (null project counted as a value)
+    rows = [heartbeat(1, 3000, project="p"), heartbeat(2, 3500, project="p"), heartbeat(3, 4100, project="q"),
+            heartbeat(4, 5100, project="q"), heartbeat(5, 5200, project=None), heartbeat(6, 5300, project=None),
+            heartbeat(7, 7000, project=None)]
+    got = sorted(((r.duration, r.slice_value or "", r.heartbeats)
+                  for r in activity_blocks(cleaned(spark, rows), "2024-03-01").collect()))
+    assert got == [(0, "", 1), (0, "q", 1), (0, "q", 1), (100, "", 2), (500, "p", 2)]
