@@ -90,3 +90,27 @@ SELECT invoice_id, user_id, CASE WHEN type = 'invoice.paid' THEN 'paid' ELSE 'fa
        CASE WHEN type = 'invoice.paid' THEN ts END AS paid_at
 FROM r WHERE k = 1
 """
+
+SUBSCRIPTION_STATE_SQL = """
+WITH e AS (
+  SELECT DISTINCT ON (event_id) * FROM billing_events ORDER BY event_id),
+s AS (SELECT * FROM e WHERE type LIKE 'customer.subscription.%'),
+last_any AS (
+  SELECT DISTINCT ON (customer_id) customer_id, type,
+         upper(split_part(trim(nickname), ' ', 1)) AS tier,
+         CASE WHEN type = 'customer.subscription.deleted' THEN coalesce(to_timestamp(period_end), ts)
+              ELSE to_timestamp(period_end) END AS end_at
+  FROM s ORDER BY customer_id, ts DESC, event_id DESC),
+last_change AS (
+  SELECT DISTINCT ON (customer_id) customer_id, to_timestamp(period_start) AS start_at,
+         CASE "interval" WHEN 'month' THEN 'MONTHLY' WHEN 'year' THEN 'ANNUAL' END AS interval_name
+  FROM s WHERE type <> 'customer.subscription.deleted' ORDER BY customer_id, ts DESC, event_id DESC)
+SELECT u.user_id,
+       CASE WHEN a.customer_id IS NULL THEN u.tier WHEN a.type = 'customer.subscription.deleted' THEN 'FREE'
+            ELSE a.tier END AS tier,
+       CASE WHEN c.customer_id IS NULL THEN u.subscription_start ELSE c.start_at END AS subscription_start,
+       CASE WHEN a.customer_id IS NULL THEN u.subscription_end ELSE a.end_at END AS subscription_end,
+       CASE WHEN c.customer_id IS NULL THEN u.billing_interval ELSE c.interval_name END AS billing_interval
+FROM users u LEFT JOIN last_any a ON a.customer_id = u.customer_id
+LEFT JOIN last_change c ON c.customer_id = u.customer_id
+"""

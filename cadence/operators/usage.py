@@ -179,3 +179,45 @@ SELECT request_id, user_id, limit_type, day, n, CAST(lim AS BIGINT) AS "limit",
        lim IS NULL OR lim = -1 OR n <= lim AS admitted
 FROM l
 """
+
+_PLAN_OF_REQUEST = """
+SELECT q.*, coalesce(u.tier, 'FREE') AS plan FROM requests q LEFT JOIN users u ON u.user_id = q.user_id
+"""
+
+MONTHLY_AI_MINUTES_SQL = f"""
+WITH r AS (
+  SELECT *, strftime(ts, '%Y-%m') AS month, coalesce(ai_minutes, 0) AS m,
+         CASE plan WHEN 'PRO' THEN 100 WHEN 'TEAM' THEN 500 WHEN 'ENTERPRISE' THEN -1 ELSE 10 END AS allowance
+  FROM ({_PLAN_OF_REQUEST}) WHERE lower(trim(limit_type)) = 'airequestsperday'),
+c AS (SELECT *, sum(m) OVER (PARTITION BY user_id, month ORDER BY ts, request_id ROWS UNBOUNDED PRECEDING) AS run
+      FROM r)
+SELECT user_id, month, CAST(sum(m) AS BIGINT) AS minutes, CAST(any_value(allowance) AS BIGINT) AS allowance,
+       any_value(allowance) <> -1 AND sum(m) > any_value(allowance) AS over,
+       min(ts) FILTER (WHERE allowance <> -1 AND run > allowance) AS first_over_at
+FROM c GROUP BY 1, 2
+"""
+
+STORAGE_AUDIT_SQL = f"""
+WITH c AS (
+  SELECT *, sum(bytes) OVER (PARTITION BY user_id ORDER BY ts, request_id ROWS UNBOUNDED PRECEDING) AS cumulative,
+         CASE plan WHEN 'PRO' THEN 5 WHEN 'TEAM' THEN 10 WHEN 'ENTERPRISE' THEN 100 ELSE 1 END * 1048576 AS payload,
+         CASE plan WHEN 'PRO' THEN 10 WHEN 'TEAM' THEN 100 WHEN 'ENTERPRISE' THEN -1 ELSE 1 END AS storage_gib
+  FROM ({_PLAN_OF_REQUEST}))
+SELECT request_id, user_id, bytes, CAST(cumulative AS BIGINT) AS cumulative, bytes > payload AS oversize,
+       storage_gib <> -1 AND cumulative > CAST(storage_gib AS BIGINT) * 1073741824 AS over_storage
+FROM c WHERE bytes > payload OR (storage_gib <> -1 AND cumulative > CAST(storage_gib AS BIGINT) * 1073741824)
+"""
+
+CONCURRENT_CONNECTIONS_SQL = f"""
+WITH r AS (SELECT * FROM ({_PLAN_OF_REQUEST}) WHERE finished_at IS NOT NULL AND finished_at > ts),
+e AS (
+  SELECT user_id, request_id, ts AS at_ts, 1 AS kind, 1 AS delta, plan FROM r
+  UNION ALL SELECT user_id, request_id, finished_at, 0, -1, plan FROM r),
+o AS (SELECT *, sum(delta) OVER (PARTITION BY user_id ORDER BY at_ts, kind, request_id ROWS UNBOUNDED PRECEDING) AS open
+      FROM e),
+a AS (SELECT *, CASE plan WHEN 'PRO' THEN 5 WHEN 'TEAM' THEN 20 WHEN 'ENTERPRISE' THEN 100 ELSE 2 END AS lim
+      FROM o WHERE kind = 1)
+SELECT user_id, CAST(at_ts AS DATE) AS day, CAST(max(open) AS BIGINT) AS peak, CAST(any_value(lim) AS BIGINT) AS "limit",
+       count(*) FILTER (WHERE open - 1 >= lim) AS at_limit
+FROM a GROUP BY 1, 2
+"""
