@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cadence.functions.numbers import exact_ratio, ratio_floor_half, ratio_round
 from cadence.functions.text import dependency_list, or_unknown
 from cadence.functions.time import utc_date, utc_hour, week_start
-from cadence.operators.timeline import close_neighbours
+from cadence.operators.timeline import HEARTBEATS_WITH_DURATIONS_SQL, close_neighbours
 
 
 def _long(c: Column) -> Column:
@@ -259,3 +259,20 @@ def work_profile_summary(metrics: DataFrame) -> DataFrame:
                                        F.countDistinct("project").alias("projects"),
                                        F.countDistinct("language").alias("languages"))
     return g.join(best, "user_id").select("user_id", "seconds", "projects", "languages", "best_date")
+
+
+# DuckDB statement of the file review for the week before 2024-07-01.
+FILE_REVIEW_SQL = f"""
+WITH r AS (
+  SELECT * FROM ({HEARTBEATS_WITH_DURATIONS_SQL})
+  WHERE type = 'file' AND ts BETWEEN TIMESTAMP '2024-06-24' AND TIMESTAMP '2024-07-01'),
+g AS (
+  SELECT user_id, entity, language, CAST(max(lines) AS BIGINT) AS size, count(*) AS edits,
+         count(DISTINCT CAST(ts AS DATE)) AS days, sum(duration) AS s
+  FROM r GROUP BY 1, 2, 3 HAVING max(lines) > 100)
+SELECT user_id, entity, language, size, edits, days, CAST((2 * s + 60) // 120 AS BIGINT) AS minutes,
+       CASE WHEN size > 1000 AND edits > 50 THEN 'high_complexity'
+            WHEN days > 5 AND edits // days > 20 THEN 'high_churn'
+            WHEN size > 500 AND days = 1 THEN 'needs_review' ELSE 'normal' END AS status
+FROM g
+"""

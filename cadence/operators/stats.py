@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cadence.functions.numbers import exact_ratio, ratio_half_up, ratio_round
 from cadence.functions.text import dependency_list, hms_unpadded
 from cadence.functions.time import TimeRange, as_date, date_lit, instant, utc_date, week_start
+from cadence.operators.sessions import CODING_SESSIONS_SQL, DAILY_SUMMARIES_SQL
 
 
 def _long(c: Column) -> Column:
@@ -266,3 +267,54 @@ def goal_attainment(goals: DataFrame, daily: DataFrame, default_start="2024-01-0
                     .alias("progress"),
                     F.greatest(F.lit(0), F.col("target") - F.col("value")).cast("long").alias("remaining"),
                     (F.col("value") >= F.col("target")).alias("met"))
+
+
+# DuckDB statements over the input tables for the default parameters; the
+# tests compare the jobs with them.
+GOAL_ATTAINMENT_SQL = f"""
+WITH d AS ({DAILY_SUMMARIES_SQL}),
+g AS (
+  SELECT goal_id, user_id, unit, target,
+         CASE WHEN lower(trim(period)) IN ('day', 'daily') THEN 'day'
+              WHEN lower(trim(period)) IN ('week', 'weekly') THEN 'week' END AS p,
+         coalesce(start_date, DATE '2024-01-01') AS s, coalesce(end_date, DATE '2024-06-30') AS e
+  FROM goals),
+periods AS (
+  SELECT goal_id, user_id, unit, target, p, CAST(x AS DATE) AS period_start
+  FROM g, LATERAL (SELECT unnest(generate_series(
+           CASE WHEN p = 'day' THEN s ELSE CAST(date_trunc('week', s) AS DATE) END,
+           CASE WHEN p = 'day' THEN e ELSE CAST(date_trunc('week', e) AS DATE) END,
+           CASE WHEN p = 'day' THEN INTERVAL 1 DAY ELSE INTERVAL 7 DAY END)) AS x)
+  WHERE p IS NOT NULL AND target > 0 AND s <= e),
+v AS (
+  SELECT q.goal_id, q.period_start, q.user_id, q.unit, q.target,
+         coalesce(sum(d.total_duration), 0) AS secs, count(*) FILTER (WHERE d.total_duration > 0) AS days
+  FROM periods q LEFT JOIN d ON d.user_id = q.user_id
+       AND d.summary_date >= q.period_start
+       AND d.summary_date < q.period_start + CASE WHEN q.p = 'day' THEN INTERVAL 1 DAY ELSE INTERVAL 7 DAY END
+  GROUP BY 1, 2, 3, 4, 5)
+SELECT goal_id, period_start, user_id, CAST(CASE WHEN unit = 'days' THEN days ELSE secs END AS BIGINT) AS value,
+       least(100.0, 100.0 * CASE WHEN unit = 'days' THEN days ELSE secs END / target) AS progress,
+       CAST(greatest(0, target - CASE WHEN unit = 'days' THEN days ELSE secs END) AS BIGINT) AS remaining,
+       CASE WHEN unit = 'days' THEN days ELSE secs END >= target AS met
+FROM v
+"""
+
+SUMMARY_BREAKDOWN_SQL = f"""
+WITH s AS (
+  SELECT * FROM ({CODING_SESSIONS_SQL})
+  WHERE start_time >= TIMESTAMP '2024-06-01' AND start_time < TIMESTAMP '2024-07-01'),
+t AS (SELECT user_id, sum(duration) AS total FROM s GROUP BY 1),
+pairs AS (
+  SELECT user_id, duration, 'category' AS dimension, 'Coding' AS name FROM s
+  UNION ALL SELECT user_id, duration, 'project', project FROM s
+  UNION ALL SELECT user_id, duration, 'language', unnest(languages) FROM s
+  UNION ALL SELECT user_id, duration, 'branch', branch FROM s),
+g AS (SELECT user_id, dimension, name, CAST(sum(duration) AS BIGINT) AS seconds
+      FROM pairs WHERE name IS NOT NULL GROUP BY 1, 2, 3)
+SELECT g.user_id, dimension, name, seconds,
+       CASE WHEN total > 0 THEN 100.0 * seconds / total END AS percent,
+       format('{{}} hrs {{}} mins', seconds // 3600, (seconds % 3600) // 60) AS text,
+       format('{{}}:{{:02d}}', seconds // 3600, (seconds % 3600) // 60) AS digital
+FROM g JOIN t USING (user_id)
+"""
