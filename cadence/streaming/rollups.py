@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 
 from cadence.operators.timeline import SESSION_GAP_SECONDS
 from cadence.plans.rollup_store import RollupStore, _exists
-from cadence.sources.heartbeats import dedupe_heartbeats, with_keys
+from cadence.sources.heartbeats import with_keys
 from cadence.sources.tables import read_table
 from cadence.streaming.common import run_until_caught_up, table_stream
 
 
 def _clean_batch(batch: DataFrame) -> DataFrame:
-    return dedupe_heartbeats(with_keys(batch))
+    """Stored heartbeats of a micro-batch with their keys (copies are removed by the store)."""
+    return with_keys(batch)
 
 
 def _open_store(spark: SparkSession, root: str) -> RollupStore:
@@ -143,7 +144,7 @@ def stream_closed_sessions(spark: SparkSession, heartbeats: DataFrame, root: str
             rows = rows.where(F.unix_micros("ts") >= F.lit(prev - bound_us))
         late.agg(F.count(F.lit(1)).alias("dropped")).write.mode("overwrite") \
             .parquet(f"{root}/dropped/batch={batch_id}")
-        store.apply(batch_id, heartbeats=dedupe_heartbeats(rows))
+        store.apply(batch_id, heartbeats=rows)
         seen = [t for t in (prev, rows.agg(F.max(F.unix_micros("ts"))).first()[0]) if t is not None]
         newest = max(seen) if seen else None
         spark.createDataFrame([(newest,)], "newest_us long").write.mode("overwrite") \
