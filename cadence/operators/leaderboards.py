@@ -28,11 +28,22 @@ def competition_rank(totals: DataFrame, value: str = "seconds", partition: tuple
     return totals.join(hist, [*partition, value])
 
 
-def totals_from_daily(daily: DataFrame, time_range: TimeRange) -> DataFrame:
-    """Per user: seconds and days from daily summaries whose date is in range."""
-    return (daily.where(time_range.contains_date(F.col("summary_date")))
-            .groupBy("user_id").agg(F.sum("total_duration").cast("long").alias("seconds"),
-                                    F.count(F.lit(1)).alias("days")))
+def totals_from_daily(daily: DataFrame, time_range: TimeRange, fanout_sessions: DataFrame | None = None
+                      ) -> DataFrame:
+    """Per user: seconds and days from daily summaries whose date is in range.
+
+    With ``fanout_sessions``, each daily total is counted once per session of
+    that user and day, which reproduces totals computed by joining daily
+    summaries to sessions (the service's leaderboard query does this).
+    """
+    d = daily.where(time_range.contains_date(F.col("summary_date")))
+    seconds = F.col("total_duration")
+    if fanout_sessions is not None:
+        per_day = fanout_sessions.groupBy("user_id", utc_date(F.col("start_time")).alias("summary_date")).agg(
+            F.count(F.lit(1)).alias("_fan"))
+        d = d.join(per_day, ["user_id", "summary_date"])
+        seconds = seconds * F.col("_fan")
+    return d.groupBy("user_id").agg(F.sum(seconds).cast("long").alias("seconds"), F.count(F.lit(1)).alias("days"))
 
 
 def totals_from_sessions(sessions: DataFrame, time_range: TimeRange, language: str | None) -> DataFrame:
@@ -59,9 +70,10 @@ def _board(totals: DataFrame, users: DataFrame, limit: int) -> DataFrame:
                          F.col("rank").cast("int").alias("rank"), medal.alias("medal"))
 
 
-def leaderboard(daily: DataFrame, users: DataFrame, time_range: TimeRange, limit: int = 100) -> DataFrame:
+def leaderboard(daily: DataFrame, users: DataFrame, time_range: TimeRange, limit: int = 100,
+                fanout_sessions: DataFrame | None = None) -> DataFrame:
     """Top ``limit`` rows of public users by seconds (> 0), with competition rank and medals."""
-    return _board(totals_from_daily(daily, time_range), users, limit)
+    return _board(totals_from_daily(daily, time_range, fanout_sessions), users, limit)
 
 
 def language_leaderboard(daily: DataFrame, sessions: DataFrame, users: DataFrame, time_range: TimeRange,
@@ -81,9 +93,9 @@ def leaderboard_languages(board: DataFrame, sessions: DataFrame, time_range: Tim
 
 
 def user_rank(daily: DataFrame, sessions: DataFrame, time_range: TimeRange,
-              language: str | None = None) -> DataFrame:
+              language: str | None = None, fanout_sessions: DataFrame | None = None) -> DataFrame:
     """Every user with seconds > 0 (private included) with a global competition rank."""
-    totals = (totals_from_daily(daily, time_range) if _no_language_filter(language)
+    totals = (totals_from_daily(daily, time_range, fanout_sessions) if _no_language_filter(language)
               else totals_from_sessions(sessions, time_range, language))
     totals = totals.where(F.col("seconds") > 0).select("user_id", "seconds",
                                                        F.col("days").cast("long").alias("days"))

@@ -7,6 +7,7 @@ Reads are lazy; Catalyst prunes columns and pushes filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadence.session import use_utc
 
@@ -38,3 +39,17 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)
+
+
+def scan_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None,
+               where: dict | None = None) -> DataFrame:
+    """A typed scan with projection and an equality filter on key columns, e.g.
+    ``scan_table(spark, d, "projects", ["project_id", "name"], {"owner_id": 42})``.
+
+    The filter and the projection reach the Parquet scan (pushed filters and a
+    pruned read schema).
+    """
+    df = read_table(spark, data_dir, name)
+    for column, value in (where or {}).items():
+        df = df.where(F.col(column).isNull() if value is None else F.col(column) == F.lit(value))
+    return df.select(*columns) if columns else df

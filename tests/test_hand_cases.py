@@ -212,3 +212,23 @@ def test_activity_blocks_split_on_gap_and_slice(spark):
     got = sorted(((r.duration, r.slice_value or "", r.heartbeats)
                   for r in activity_blocks(cleaned(spark, rows), "2024-03-01").collect()))
     assert got == [(0, "", 1), (0, "q", 1), (0, "q", 1), (100, "", 2), (500, "p", 2)]
+
+
+def test_fanout_reproduces_joined_totals(spark):
+    # one day with sessions of 100 s and 200 s
+    rows = [heartbeat(1, 0), heartbeat(2, 100), heartbeat(3, 2000), heartbeat(4, 2200)]
+    s = coding_sessions(cleaned(spark, rows))
+    d = daily_summaries(s)
+    users = spark.createDataFrame([(1, "a", False)], "user_id long, username string, is_private boolean")
+    r = TimeRange.dates("2024-03-01", "2024-03-01")
+    assert leaderboards.leaderboard(d, users, r).collect()[0].seconds == 300
+    assert leaderboards.leaderboard(d, users, r, fanout_sessions=s).collect()[0].seconds == 600
+
+
+def test_scan_table_prunes_and_filters(spark, small_dir):
+    from cadence.sources.tables import scan_table
+
+    df = scan_table(spark, small_dir, "projects", ["project_id", "name"], {"owner_id": 1})
+    assert df.columns == ["project_id", "name"]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "owner_id" in plan and "PushedFilters" in plan
