@@ -1,13 +1,13 @@
 """Subscription plan limits as a small literal lookup.
 
-The table has one row per plan, so it is attached with a broadcast join (its
-size is fixed at four rows, independent of data volume).  ``-1`` means
-unlimited.  Users unknown to the users table are on the FREE plan.
+There are four plans, so limits are attached as inline CASE expressions on the
+plan column -- no join at all.  ``-1`` means unlimited.  Users unknown to the
+users table are on the FREE plan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNLIMITED = -1
@@ -26,12 +26,6 @@ PLAN_LIMITS = {
 DEFAULT_PLAN = "FREE"
 
 
-def plan_limits(spark: SparkSession) -> DataFrame:
-    """The plan table with a ``plan`` column, broadcast-hinted (4 rows)."""
-    rows = [dict(plan=name, **limits) for name, limits in PLAN_LIMITS.items()]
-    return F.broadcast(spark.createDataFrame(rows))
-
-
 def limit_of(plan: Column, field: str) -> Column:
     """Inline lookup of one limit as a CASE expression (no join needed)."""
     expr = None
@@ -41,10 +35,5 @@ def limit_of(plan: Column, field: str) -> Column:
     return expr.otherwise(F.lit(PLAN_LIMITS[DEFAULT_PLAN][field]))
 
 
-def user_plans(users: DataFrame) -> DataFrame:
-    """``(user_id, plan)`` from the users table's tier."""
-    return users.select("user_id", F.col("tier").alias("plan"))
-
-
 def plan_or_default(plan: Column) -> Column:
     return F.coalesce(plan, F.lit(DEFAULT_PLAN))

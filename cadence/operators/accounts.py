@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.operators.usage import entitled_rows
+
 VALID_APPS = ("X", "LinkedIn")
 PROFILE_KEYS = ("username", "app_name", "profile_url", "timezone", "is_private")
 NULLABLE_KEYS = ("profile_url", "timezone")
@@ -145,8 +147,7 @@ def export_activity(daily: DataFrame, users: DataFrame, path: str, fmt: str = "p
     """Write daily summaries of users whose plan allows export, partitioned by user."""
     if fmt not in EXPORT_FORMATS:
         raise ValueError(f"format must be one of {EXPORT_FORMATS}")
-    allowed = users.where(F.col("tier").isin("PRO", "TEAM", "ENTERPRISE")).select("user_id")
-    rows = daily.join(allowed, "user_id", "left_semi").select("user_id", "summary_date", "total_duration")
+    rows = entitled_rows(daily, users, "reports").select("user_id", "summary_date", "total_duration")
     writer = rows.write.mode("overwrite").partitionBy("user_id")
     if fmt == "csv":
         writer.option("header", True).csv(path)

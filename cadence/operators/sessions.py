@@ -24,10 +24,6 @@ from cadence.operators.timeline import (
 )
 from cadence.sources.heartbeats import CLEAN_HEARTBEATS_SQL
 
-SESSION_COLUMNS = ("user_id", "project", "start_time", "end_time", "duration", "branch",
-                   "languages", "total_lines", "heartbeats")
-
-
 def coding_sessions(h: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per session: start, end, duration (ceil of the span in seconds),
     sorted distinct non-empty languages (``['unknown']`` if none), the branch of

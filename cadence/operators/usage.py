@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.plans import UNLIMITED, limit_of, plan_or_default
+from cadence.functions.plans import PLAN_LIMITS, UNLIMITED, limit_of, plan_or_default
 from cadence.functions.time import as_date, month_key, ts_lit, utc_date
 from cadence.operators.running import running_sum
 
 # Canonical names of the metered request types, keyed by their trimmed lower-case form.
 METERED_TYPES = {"apirequestsperday": "apiRequestsPerDay", "airequestsperday": "aiRequestsPerDay"}
-_DAILY_FIELD = {"apiRequestsPerDay": "api_per_day", "aiRequestsPerDay": "ai_per_day"}
 
 
 def normalized_type(limit_type: Column) -> Column:
@@ -144,8 +143,8 @@ def storage_audit(requests: DataFrame, users: DataFrame) -> DataFrame:
             .select("request_id", "user_id", "bytes", "cumulative", "oversize", "over_storage"))
 
 
-REPORT_TIERS = ("PRO", "TEAM", "ENTERPRISE")
-TEAM_ANALYTICS_TIERS = ("TEAM", "ENTERPRISE")
+REPORT_TIERS = tuple(plan for plan, limits in PLAN_LIMITS.items() if limits["reports"])
+TEAM_ANALYTICS_TIERS = tuple(plan for plan, limits in PLAN_LIMITS.items() if limits["team_analytics"])
 
 
 def entitled_rows(df: DataFrame, users: DataFrame, feature: str = "reports") -> DataFrame:

@@ -82,6 +82,4 @@ def user_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_activity(spark: SparkSession, data_dir: str, fmt: str = "parquet", path: str | None = None) -> DataFrame:
     """Export daily summaries of entitled users, partitioned by user, in ``fmt``."""
     out = path or f"{run_dir(spark, 'export')}/{fmt}"
-    accounts.export_activity(daily(spark, data_dir), Tables(spark, data_dir).users, out, fmt)
-    return usage.entitled_rows(daily(spark, data_dir).select("user_id", "summary_date", "total_duration"),
-                               Tables(spark, data_dir).users)
+    return accounts.export_activity(daily(spark, data_dir), Tables(spark, data_dir).users, out, fmt)

@@ -21,7 +21,6 @@ from cadence.sources.tables import read_table
 AS_OF = datetime(2024, 7, 1, tzinfo=UTC)
 JUNE = TimeRange.between("2024-06-01", "2024-07-01", end_inclusive=False)
 JUNE_DAYS = TimeRange.dates("2024-06-01", "2024-06-30")
-ALL = TimeRange.everything()
 
 
 def heartbeats(spark: SparkSession, data_dir: str, time_range: TimeRange | None = None) -> DataFrame:
