@@ -2,8 +2,8 @@
 
 Inputs are H rows already restricted to the report range and carrying
 ``duration`` (see ``cadence.plans.common.heartbeats_with_durations``).
-``lines`` is the touched file's size; its sum is reported as "lines", as the
-service does.
+``lines`` is the touched file's size; its sum is reported as "lines", the
+measure dashboards show under that name.
 """
 
 from __future__ import annotations

@@ -34,7 +34,8 @@ def totals_from_daily(daily: DataFrame, time_range: TimeRange, fanout_sessions:
 
     With ``fanout_sessions``, each daily total is counted once per session of
     that user and day, which reproduces totals computed by joining daily
-    summaries to sessions (the service's leaderboard query does this).
+    summaries to the sessions of each day (kept for comparison with such
+    dashboards).
     """
     d = daily.where(time_range.contains_date(F.col("summary_date")))
     seconds = F.col("total_duration")

@@ -1,8 +1,8 @@
 """Shared inputs of the runnable jobs: cleaned heartbeats, durations, sessions.
 
 Jobs take ``(spark, data_dir, **parameters)``; ``data_dir`` is a folder of
-Parquet tables (see ``cadence.sources.tables``).  Defaults mirror the
-service's report defaults: reports end at ``AS_OF`` and cover ``JUNE``.
+Parquet tables (see ``cadence.sources.tables``).  By default, reports end
+at ``AS_OF`` and cover ``JUNE`` (the last month of the data).
 """
 
 from __future__ import annotations
