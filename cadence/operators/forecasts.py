@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.numbers import exact_ratio
 from cadence.functions.time import utc_date, utc_hour
+from cadence.operators.timeline import HEARTBEATS_WITH_DURATIONS_SQL
 
 
 def _long(c: Column) -> Column:
@@ -145,3 +146,16 @@ def skill_trajectory(hd: DataFrame, users: DataFrame, daily_goal: int = 7200) ->
                       trajectory.alias("trajectory"), "complexity_score",
                       F.coalesce(exact_ratio(F.coalesce("_team_s", F.lit(0)) * 100, F.col("_all")), F.lit(0))
                       .cast("double").alias("team_score"), "success_score")
+
+
+# DuckDB statement of the hourly features for the 90 days before 2024-07-01.
+HOURLY_FEATURES_SQL = f"""
+SELECT user_id, CAST(ts AS DATE) AS date, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS heartbeats,
+       CAST(sum(duration) AS BIGINT) AS seconds, count(DISTINCT entity) AS files,
+       CAST(min(dayofweek(CAST(ts AS DATE))) AS INTEGER) AS weekday,
+       min(CASE WHEN hour(ts) BETWEEN 9 AND 17 THEN 'work_hours' WHEN hour(ts) BETWEEN 18 AND 23 THEN 'evening'
+                ELSE 'early_morning' END) AS category
+FROM ({HEARTBEATS_WITH_DURATIONS_SQL})
+WHERE ts BETWEEN TIMESTAMP '2024-04-02' AND TIMESTAMP '2024-07-01'
+GROUP BY 1, 2, 3
+"""

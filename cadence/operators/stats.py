@@ -318,3 +318,35 @@ SELECT g.user_id, dimension, name, seconds,
        format('{{}}:{{:02d}}', seconds // 3600, (seconds % 3600) // 60) AS digital
 FROM g JOIN t USING (user_id)
 """
+
+LANGUAGE_SHARE_SQL = f"""
+WITH s AS (
+  SELECT * FROM ({CODING_SESSIONS_SQL})
+  WHERE start_time >= TIMESTAMP '2024-06-01' AND start_time < TIMESTAMP '2024-07-01'),
+t AS (SELECT user_id, sum(duration) AS total FROM s GROUP BY 1),
+l AS (SELECT user_id, unnest(languages) AS language, duration FROM s)
+SELECT l.user_id, language, count(*) AS sessions, CAST(sum(duration) AS BIGINT) AS seconds,
+       CASE WHEN total > 0 THEN CAST((20000 * sum(duration) + total) // (2 * total) AS DOUBLE) / 100 ELSE 0.0 END
+         AS percent
+FROM l JOIN t USING (user_id) GROUP BY l.user_id, language, total
+"""
+
+CODING_LEVELS_SQL = f"""
+WITH life AS (SELECT user_id, sum(total_duration) AS s FROM ({DAILY_SUMMARIES_SQL}) GROUP BY 1),
+u AS (SELECT users.user_id, coalesce(life.s, 0) AS s FROM users LEFT JOIN life USING (user_id)),
+lv AS (
+  SELECT user_id, s,
+         CASE WHEN s >= 19000 * 3600 THEN 10 WHEN s >= 15000 * 3600 THEN 9 WHEN s >= 12000 * 3600 THEN 8
+              WHEN s >= 8600 * 3600 THEN 7 WHEN s >= 6600 * 3600 THEN 6 WHEN s >= 4800 * 3600 THEN 5
+              WHEN s >= 3200 * 3600 THEN 4 WHEN s >= 1800 * 3600 THEN 3 WHEN s >= 600 * 3600 THEN 2 ELSE 1 END
+           AS level
+  FROM u),
+n AS (
+  SELECT *, CASE level WHEN 1 THEN 600 WHEN 2 THEN 1800 WHEN 3 THEN 3200 WHEN 4 THEN 4800 WHEN 5 THEN 6600
+                 WHEN 6 THEN 8600 WHEN 7 THEN 12000 WHEN 8 THEN 15000 WHEN 9 THEN 19000 ELSE 24000 END AS nxt
+  FROM lv)
+SELECT user_id, CAST(level AS INTEGER) AS level, CAST(floor((20 * s + 3600) / 7200) AS DOUBLE) / 10 AS hours,
+       CAST(nxt AS BIGINT) AS next_threshold,
+       CAST(floor((20 * (nxt * 3600 - s) + 3600) / 7200) AS DOUBLE) / 10 AS hours_to_go
+FROM n
+"""
