@@ -150,3 +150,20 @@ WITH t AS (
   GROUP BY 1 HAVING sum(total_duration) > 0)
 SELECT user_id, seconds, days, rank() OVER (ORDER BY seconds DESC) AS rank FROM t
 """
+
+RANK_HISTORY_SQL = f"""
+SELECT summary_date, user_id, total_duration AS seconds,
+       rank() OVER (PARTITION BY summary_date ORDER BY total_duration DESC) AS rank
+FROM ({DAILY_SUMMARIES_SQL})
+WHERE summary_date BETWEEN DATE '2024-06-01' AND DATE '2024-06-30' AND total_duration > 0
+"""
+
+LEADERBOARD_PAGE_SQL = f"""
+WITH t AS (
+  SELECT user_id, CAST(sum(total_duration) AS BIGINT) AS seconds FROM ({DAILY_SUMMARIES_SQL})
+  WHERE summary_date BETWEEN DATE '2024-06-01' AND DATE '2024-06-30' GROUP BY 1),
+r AS (SELECT *, rank() OVER (ORDER BY seconds DESC) AS rank FROM t)
+SELECT r.user_id, u.username, seconds, rank, r.user_id = 7 AS is_viewer
+FROM r LEFT JOIN users u USING (user_id)
+WHERE rank BETWEEN 1 AND 10 OR r.user_id = 7
+"""

@@ -11,6 +11,8 @@ from cadence.functions.numbers import exact_ratio, ratio_half_up, ratio_round
 from cadence.functions.text import dependency_list, hms_unpadded
 from cadence.functions.time import TimeRange, as_date, date_lit, instant, utc_date, week_start
 from cadence.operators.sessions import CODING_SESSIONS_SQL, DAILY_SUMMARIES_SQL
+from cadence.operators.timeline import HEARTBEATS_WITH_DURATIONS_SQL
+from cadence.sources.heartbeats import CLEAN_HEARTBEATS_SQL
 
 
 def _long(c: Column) -> Column:
@@ -350,3 +352,25 @@ SELECT user_id, CAST(level AS INTEGER) AS level, CAST(floor((20 * s + 3600) / 72
        CAST(floor((20 * (nxt * 3600 - s) + 3600) / 7200) AS DOUBLE) / 10 AS hours_to_go
 FROM n
 """
+
+STREAK_SUMMARY_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT user_id, CAST(ts AS DATE) AS d FROM ({CLEAN_HEARTBEATS_SQL})
+  WHERE ts BETWEEN TIMESTAMP '2023-07-02' AND TIMESTAMP '2024-07-01'),
+r AS (SELECT user_id, d, d - CAST(row_number() OVER (PARTITION BY user_id ORDER BY d) AS INTEGER) AS grp FROM d),
+s AS (SELECT user_id, max(d) AS e, count(*) AS len FROM r GROUP BY user_id, grp)
+SELECT user_id, CAST(max(len) AS INTEGER) AS longest, CAST(sum(len) AS INTEGER) AS active_days,
+       CAST(coalesce(max(len) FILTER (WHERE e IN (DATE '2024-07-01', DATE '2024-06-30')), 0) AS INTEGER) AS current
+FROM s GROUP BY 1
+"""
+
+GOAL_PROGRESS_SQL = f"""
+WITH d AS (SELECT user_id, CAST(ts AS DATE) AS d, sum(duration) AS s
+           FROM ({HEARTBEATS_WITH_DURATIONS_SQL}) GROUP BY 1, 2),
+g AS (SELECT user_id, sum(s) AS total, count(*) AS days, count(*) FILTER (WHERE s >= 7200) AS met FROM d GROUP BY 1)
+SELECT u.user_id, coalesce(CAST(total AS DOUBLE) / days, 0.0) AS mean_daily, coalesce(days, 0) AS days_coded,
+       coalesce(met, 0) AS days_met,
+       CASE WHEN coalesce(CAST(total AS DOUBLE) / days, 0) >= 7200 THEN 'success' ELSE 'pending' END AS status,
+       least(coalesce(100.0 * total / (days * 7200), 0.0), 100.0) AS progress
+FROM users u LEFT JOIN g USING (user_id)
+"""

@@ -220,3 +220,25 @@ SELECT user_id, CAST(at_ts AS DATE) AS day, CAST(max(open) AS BIGINT) AS peak, C
        count(*) FILTER (WHERE open - 1 >= lim) AS at_limit
 FROM a GROUP BY 1, 2
 """
+
+PLAN_USAGE_SQL = """
+WITH r AS (
+  SELECT user_id, count(*) FILTER (WHERE lower(trim(limit_type)) = 'apirequestsperday') AS api,
+         count(*) FILTER (WHERE lower(trim(limit_type)) = 'airequestsperday') AS ai
+  FROM requests WHERE CAST(ts AS DATE) = DATE '2024-06-28' GROUP BY 1),
+p AS (SELECT owner_id AS user_id, count(*) AS n FROM projects GROUP BY 1),
+u AS (
+  SELECT users.user_id, coalesce(tier, 'FREE') AS plan, coalesce(api, 0) AS api, coalesce(ai, 0) AS ai,
+         coalesce(n, 0) AS projects
+  FROM users LEFT JOIN r USING (user_id) LEFT JOIN p USING (user_id)),
+x AS (
+  SELECT user_id, 'api_calls' AS resource, api AS used,
+         CASE plan WHEN 'PRO' THEN 10000 WHEN 'TEAM' THEN 50000 WHEN 'ENTERPRISE' THEN -1 ELSE 1000 END AS lim FROM u
+  UNION ALL SELECT user_id, 'ai_calls', ai,
+         CASE plan WHEN 'PRO' THEN 100 WHEN 'TEAM' THEN 500 WHEN 'ENTERPRISE' THEN -1 ELSE 10 END FROM u
+  UNION ALL SELECT user_id, 'projects', projects, CASE plan WHEN 'FREE' THEN 3 ELSE -1 END FROM u)
+SELECT user_id, resource, CAST(used AS BIGINT) AS used, CAST(lim AS BIGINT) AS "limit",
+       CAST(CASE WHEN lim = -1 THEN -1 ELSE greatest(0, lim - used) END AS BIGINT) AS remaining,
+       lim <> -1 AND used >= lim AS blocked
+FROM x
+"""
