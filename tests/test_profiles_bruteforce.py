@@ -62,3 +62,55 @@ def test_profile_patches_match_sequential_replay(spark, scale):
     want = _replay(d)
     diff = {u: (got.get(u), want[u]) for u in want if got.get(u) != want[u]}
     assert not diff, list(diff.items())[:5]
+
+
+def _preferences(data_dir: str):
+    con = duckdb.connect()
+    users = [r[0] for r in con.execute(f"SELECT user_id FROM '{data_dir}/users.parquet'").fetchall()]
+    patches = con.execute(f"SELECT user_id, patch FROM '{data_dir}/user_patches.parquet' "
+                          f"WHERE kind = 'preferences' ORDER BY seq").fetchall()
+    docs = {u: {} for u in users}
+    for uid, text in patches:
+        if uid not in docs:
+            continue
+        try:
+            doc = json.loads(text)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict):
+            continue
+        for k in ("dashboard", "notifications", "appearance", "goals"):
+            if k in doc:
+                docs[uid][k] = doc[k]
+
+    def get(d, *path):
+        for p in path:
+            if not isinstance(d, dict) or p not in d:
+                return None
+            d = d[p]
+        return d
+
+    out = {}
+    for u, d in docs.items():
+        email = get(d.get("notifications"), "email")
+        out[u] = (get(d.get("dashboard"), "defaultRange") or "last_7_days",
+                  get(d.get("dashboard"), "workingHours", "start") if get(d.get("dashboard"), "workingHours",
+                                                                          "start") is not None else 9,
+                  get(d.get("dashboard"), "workingHours", "end") if get(d.get("dashboard"), "workingHours",
+                                                                        "end") is not None else 17,
+                  get(d.get("goals"), "daily") if get(d.get("goals"), "daily") is not None else 7200,
+                  get(d.get("goals"), "weekly") if get(d.get("goals"), "weekly") is not None else 36000,
+                  get(d.get("appearance"), "theme"), email)
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_preferences_match_sequential_replay(spark, scale):
+    from conftest import data_root
+
+    d = f"{data_root()}/{scale}"
+    got = {r.user_id: (r.default_range, r.work_start, r.work_end, r.daily_goal, r.weekly_goal, r.theme,
+                       r.email_notifications) for r in accounts.effective_preferences(spark, d).collect()}
+    want = _preferences(d)
+    diff = {u: (got.get(u), want[u]) for u in want if got.get(u) != want[u]}
+    assert not diff, list(diff.items())[:5]
