@@ -158,3 +158,17 @@ SELECT user_id, min(ts) AS start_time,
        first(project ORDER BY ts) AS slice_value, count(*) AS heartbeats
 FROM s GROUP BY user_id, b
 """
+
+DAILY_SESSION_STATS_SQL = f"""
+SELECT user_id, CAST(start_time AS DATE) AS date, CAST(sum(duration) AS BIGINT) AS seconds, count(*) AS sessions,
+       CAST(sum(total_lines) AS BIGINT) AS lines
+FROM ({CODING_SESSIONS_SQL}) GROUP BY 1, 2
+"""
+
+RECENT_SESSIONS_SQL = f"""
+SELECT * FROM (
+  SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY start_time DESC, project) AS INTEGER) AS rn,
+         project, start_time, duration, total_lines, languages
+  FROM ({CODING_SESSIONS_SQL}))
+WHERE rn <= 10
+"""

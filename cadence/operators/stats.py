@@ -374,3 +374,14 @@ SELECT u.user_id, coalesce(CAST(total AS DOUBLE) / days, 0.0) AS mean_daily, coa
        least(coalesce(100.0 * total / (days * 7200), 0.0), 100.0) AS progress
 FROM users u LEFT JOIN g USING (user_id)
 """
+
+RANGE_STATS_SQL = f"""
+SELECT user_id, CAST(sum(total_duration) AS BIGINT) AS total, count(*) AS days,
+       CAST(sum(total_duration) AS DOUBLE) / count(*) AS daily_mean, CAST(max(total_duration) AS BIGINT) AS best_day_seconds
+FROM ({DAILY_SUMMARIES_SQL}) WHERE summary_date BETWEEN DATE '2024-06-01' AND DATE '2024-06-30' GROUP BY 1
+"""
+
+DAILY_ACTIVITY_SQL = f"""
+SELECT user_id, CAST(ts AS DATE) AS date, count(*) AS heartbeats, CAST(sum(lines) AS BIGINT) AS lines
+FROM ({CLEAN_HEARTBEATS_SQL}) GROUP BY 1, 2
+"""
