@@ -144,11 +144,15 @@ EXPORT_FORMATS = ("json", "csv", "parquet")
 
 
 def export_activity(daily: DataFrame, users: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write daily summaries of users whose plan allows export, partitioned by user."""
+    """Write daily summaries of users whose plan allows export, partitioned by user.
+
+    ``path`` must not exist yet; the written files hold exactly the returned rows.
+    """
     if fmt not in EXPORT_FORMATS:
         raise ValueError(f"format must be one of {EXPORT_FORMATS}")
     rows = entitled_rows(daily, users, "reports").select("user_id", "summary_date", "total_duration")
-    writer = rows.write.mode("overwrite").partitionBy("user_id")
+    # Never replace an existing folder: exports go to a new location each time.
+    writer = rows.write.mode("errorifexists").partitionBy("user_id")
     if fmt == "csv":
         writer.option("header", True).csv(path)
     else:
