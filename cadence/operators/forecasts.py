@@ -159,3 +159,14 @@ FROM ({HEARTBEATS_WITH_DURATIONS_SQL})
 WHERE ts BETWEEN TIMESTAMP '2024-04-02' AND TIMESTAMP '2024-07-01'
 GROUP BY 1, 2, 3
 """
+
+BEST_CODING_HOURS_SQL = f"""
+WITH d AS (SELECT user_id, CAST(ts AS DATE) AS d, CAST(hour(ts) AS INTEGER) AS hour, sum(duration) AS s
+           FROM ({HEARTBEATS_WITH_DURATIONS_SQL})
+           WHERE ts BETWEEN TIMESTAMP '2024-06-01' AND TIMESTAMP '2024-07-01' GROUP BY 1, 2, 3),
+g AS (SELECT user_id, hour, count(*) AS days, sum(s) AS s FROM d GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY CAST(s AS DOUBLE) / days DESC, hour) AS rn FROM g)
+SELECT user_id, CAST(rn AS INTEGER) AS rn, hour, CAST(s AS DOUBLE) / days AS mean_seconds, days,
+       CAST(s AS DOUBLE) / (days * days * 3600) AS score, least(1.0, days / 30.0) AS confidence
+FROM r WHERE rn <= 3
+"""

@@ -14,6 +14,7 @@ from cadence.functions.numbers import exact_ratio, ratio_floor_half, ratio_round
 from cadence.functions.text import dependency_list, or_unknown
 from cadence.functions.time import utc_date, utc_hour, week_start
 from cadence.operators.timeline import HEARTBEATS_WITH_DURATIONS_SQL, close_neighbours
+from cadence.sources.heartbeats import CLEAN_HEARTBEATS_SQL
 
 
 def _long(c: Column) -> Column:
@@ -276,3 +277,72 @@ SELECT user_id, entity, language, size, edits, days, CAST((2 * s + 60) // 120 AS
             WHEN size > 500 AND days = 1 THEN 'needs_review' ELSE 'normal' END AS status
 FROM g
 """
+
+FOCUS_METRICS_SQL = f"""
+WITH g AS (
+  SELECT user_id, epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY user_id, CAST(ts AS DATE)
+                                                          ORDER BY ts, heartbeat_id)) AS gap
+  FROM ({CLEAN_HEARTBEATS_SQL})),
+a AS (SELECT user_id, count(gap) AS gaps, count(*) FILTER (WHERE gap <= 300000000) AS focused,
+             sum(gap) FILTER (WHERE gap <= 300000000) AS fs FROM g GROUP BY 1)
+SELECT user_id, gaps, focused,
+       CASE WHEN focused > 0 THEN CAST((200 * fs + 1000000 * focused) // (2000000 * focused) AS DOUBLE) / 100
+       END AS mean_focused_gap,
+       CASE WHEN gaps > 0 THEN CAST((200 * focused + gaps) // (2 * gaps) AS BIGINT) END AS focus_percent
+FROM a
+"""
+
+HOURLY_PRODUCTIVITY_SQL = f"""
+WITH h AS (SELECT user_id, CAST(hour(ts) AS INTEGER) AS hour, avg(duration) AS mean_duration, count(*) AS heartbeats
+           FROM ({HEARTBEATS_WITH_DURATIONS_SQL}) GROUP BY 1, 2),
+s AS (SELECT *, avg(mean_duration) OVER (PARTITION BY user_id) AS m,
+             stddev_samp(mean_duration) OVER (PARTITION BY user_id) AS sd FROM h)
+SELECT user_id, hour, mean_duration, heartbeats,
+       CASE WHEN sd IS NULL OR isnan(sd) THEN 'average' WHEN mean_duration > m + sd THEN 'peak'
+            WHEN mean_duration < m - sd THEN 'low' ELSE 'average' END AS class,
+       CASE WHEN sd IS NULL OR isnan(sd) THEN false ELSE mean_duration > m + sd AND heartbeats > 100 END AS focus
+FROM s
+"""
+
+CODING_PATTERNS_SQL = f"""
+WITH c AS (
+  SELECT user_id, CAST(ts AS DATE) AS d, CAST(hour(ts) AS INTEGER) AS hour, language, entity,
+         sum(duration) AS s, count(*) AS e, count(*) FILTER (WHERE is_write) AS w
+  FROM ({HEARTBEATS_WITH_DURATIONS_SQL}) GROUP BY 1, 2, 3, 4, 5),
+g AS (SELECT user_id, hour, language, sum(s) AS s, sum(e) AS e, sum(w) AS w, count(*) AS c,
+             count(DISTINCT d) AS days, count(DISTINCT entity) AS files FROM c GROUP BY 1, 2, 3)
+SELECT user_id, hour, language, CAST((200 * s + c) // (2 * c) AS DOUBLE) / 100 AS mean_seconds,
+       CAST((200 * e + c) // (2 * c) AS DOUBLE) / 100 AS mean_edits,
+       CAST((200 * w + c) // (2 * c) AS DOUBLE) / 100 AS mean_writes, days, files
+FROM g WHERE days >= 3
+"""
+
+PROFICIENCY_SCORES_SQL = f"""
+WITH g AS (
+  SELECT user_id, language, count(DISTINCT CAST(ts AS DATE)) AS days, CAST(sum(duration) AS BIGINT) AS seconds,
+         count(DISTINCT entity) AS files
+  FROM ({HEARTBEATS_WITH_DURATIONS_SQL})
+  WHERE ts >= TIMESTAMP '2024-06-01' AND ts < TIMESTAMP '2024-07-01' AND language IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT *, max(seconds) OVER (PARTITION BY user_id) AS ms, max(files) OVER (PARTITION BY user_id) AS mf FROM g),
+s AS (
+  SELECT *, round(100 * (CAST(0.3 AS DECIMAL(38, 18)) * days / 30
+                         + CASE WHEN ms > 0 THEN CAST(0.4 AS DECIMAL(38, 18)) * seconds / ms ELSE 0 END
+                         + CASE WHEN mf > 0 THEN CAST(0.3 AS DECIMAL(38, 18)) * files / mf ELSE 0 END), 2) AS sc
+  FROM m)
+SELECT user_id, language, days, seconds, files, CAST(sc AS DOUBLE) AS score,
+       CASE WHEN sc < 50 THEN CAST(ceil((50 - sc) / 5) AS BIGINT) END AS practice_hours
+FROM s
+"""
+
+ENGAGEMENT_LEVEL_SQL = f"""
+WITH g AS (
+  SELECT user_id, count(DISTINCT CAST(ts AS DATE)) AS days, sum(duration) AS s, count(*) AS n,
+         count(DISTINCT language) AS languages, count(DISTINCT project) AS projects
+  FROM ({HEARTBEATS_WITH_DURATIONS_SQL})
+  WHERE ts BETWEEN TIMESTAMP '2024-06-01' AND TIMESTAMP '2024-07-01' GROUP BY 1)
+SELECT user_id, days, CAST(s AS DOUBLE) / n AS mean_duration, languages, projects, CAST(s AS BIGINT) AS seconds,
+       CASE WHEN days < 5 THEN 'low' WHEN days < 15 THEN 'moderate' ELSE 'high' END AS level,
+       greatest(7200.0, 1.2 * (CAST(s AS DOUBLE) / n)) AS goal,
+       CAST(floor((2 * 100 * (7200 * n - s) + 7200 * n) / (2 * 7200 * n)) AS BIGINT) AS potential
+FROM g
+"""
