@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cadence.functions.numbers import pct_change, ratio_floor_half, ratio_round
 from cadence.functions.text import or_unknown
 from cadence.functions.time import utc_date, week_start
+from cadence.operators.projects import RESOLVE_HEARTBEAT_PROJECTS_SQL
 from cadence.operators.timeline import HEARTBEATS_WITH_DURATIONS_SQL
 from cadence.sources.heartbeats import CLEAN_HEARTBEATS_SQL
 
@@ -226,3 +227,15 @@ SELECT user_id,
        CASE WHEN l0 > 0 AND d0 > 0 THEN CAST(floor((200 * (d1 - d0) + d0) / (2 * d0)) AS BIGINT) END AS days_change
 FROM g
 """
+
+EDITOR_STATS_SQL = LANGUAGE_STATS_SQL.replace("language", "editor")
+
+PROJECT_STATS_SQL = f"""
+WITH h AS ({_JUNE_HD}),
+r AS ({RESOLVE_HEARTBEAT_PROJECTS_SQL}),
+j AS (SELECT h.*, r.project_id FROM h JOIN r USING (heartbeat_id) WHERE r.project_id IS NOT NULL)
+SELECT j.user_id, j.project_id, p.name, count(DISTINCT CAST(ts AS DATE)) AS days,
+       CAST(sum(duration) AS BIGINT) AS seconds, CAST(sum(lines) AS BIGINT) AS lines,
+       count(DISTINCT entity) AS files, CAST(max(lines) AS BIGINT) AS max_lines
+FROM j LEFT JOIN projects p ON p.project_id = j.project_id GROUP BY 1, 2, 3
+"""

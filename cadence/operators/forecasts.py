@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.numbers import exact_ratio
 from cadence.functions.time import utc_date, utc_hour
+from cadence.operators.projects import RESOLVE_HEARTBEAT_PROJECTS_SQL
 from cadence.operators.timeline import HEARTBEATS_WITH_DURATIONS_SQL
 
 
@@ -170,3 +171,21 @@ SELECT user_id, CAST(rn AS INTEGER) AS rn, hour, CAST(s AS DOUBLE) / days AS mea
        CAST(s AS DOUBLE) / (days * days * 3600) AS score, least(1.0, days / 30.0) AS confidence
 FROM r WHERE rn <= 3
 """
+
+PROJECT_HEALTH_SQL = f"""
+WITH h AS (SELECT * FROM ({HEARTBEATS_WITH_DURATIONS_SQL})
+           WHERE ts BETWEEN TIMESTAMP '2024-06-01' AND TIMESTAMP '2024-07-01'),
+r AS ({RESOLVE_HEARTBEAT_PROJECTS_SQL}),
+g AS (
+  SELECT r.project_id, count(DISTINCT entity) AS files, count(DISTINCT branch) AS branches,
+         count(DISTINCT language) AS languages, avg(lines) AS mean_lines, CAST(max(lines) AS BIGINT) AS max_lines,
+         count(DISTINCT h.user_id) AS contributors, CAST(sum(duration) AS BIGINT) AS seconds,
+         sum(lines) AS l, count(*) AS n
+  FROM h JOIN r USING (heartbeat_id) WHERE r.project_id IS NOT NULL GROUP BY 1),
+x AS (SELECT *, list_filter([CASE WHEN files > 100 THEN 'many_files' END,
+                             CASE WHEN l > 300 * n THEN 'large_mean' END,
+                             CASE WHEN max_lines > 1000 THEN 'huge_file' END], lambda z: z IS NOT NULL) AS reasons FROM g)
+SELECT project_id, files, branches, languages, mean_lines, max_lines, contributors, seconds,
+       len(reasons) > 0 AS needs_refactoring, reasons
+FROM x
+"""

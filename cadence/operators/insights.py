@@ -346,3 +346,26 @@ SELECT user_id, days, CAST(s AS DOUBLE) / n AS mean_duration, languages, project
        CAST(floor((2 * 100 * (7200 * n - s) + 7200 * n) / (2 * 7200 * n)) AS BIGINT) AS potential
 FROM g
 """
+
+COMPLEXITY_TREND_SQL = f"""
+WITH f AS (SELECT user_id, CAST(ts AS DATE) AS date, entity, max(lines) AS size, count(DISTINCT language) AS langs,
+                  count(*) AS edits FROM ({CLEAN_HEARTBEATS_SQL}) GROUP BY 1, 2, 3),
+g AS (SELECT user_id, date, sum(size) AS s, sum(langs) AS l, sum(edits) AS e, count(*) AS files FROM f GROUP BY 1, 2)
+SELECT user_id, date, CAST((200 * s + files) // (2 * files) AS DOUBLE) / 100 AS mean_size,
+       CAST((200 * l + files) // (2 * files) AS DOUBLE) / 100 AS mean_languages,
+       CAST((200 * e + files) // (2 * files) AS DOUBLE) / 100 AS mean_edits, files,
+       CASE WHEN s > 500 * files THEN 'high_complexity' WHEN l > 2 * files THEN 'multi_language' END AS flag
+FROM g
+"""
+
+LANGUAGE_PROFICIENCY_SQL = f"""
+WITH w AS (SELECT user_id, language, date_trunc('week', ts) AS wk, sum(duration) AS s, count(DISTINCT entity) AS f
+           FROM ({HEARTBEATS_WITH_DURATIONS_SQL}) GROUP BY 1, 2, 3),
+g AS (SELECT user_id, language, count(*) AS weeks, sum(s) AS s, sum(f) AS files FROM w GROUP BY 1, 2),
+l AS (SELECT *, CASE WHEN weeks >= 4 AND s > 3600 * weeks THEN 'expert'
+                     WHEN weeks >= 2 AND s > 1800 * weeks THEN 'proficient' ELSE 'learning' END AS level FROM g)
+SELECT user_id, language, weeks, CAST(s AS DOUBLE) / weeks AS mean_weekly, CAST(files AS BIGINT) AS files, level,
+       CASE WHEN level = 'learning' THEN CAST(ceil((3600 * weeks - s) / (3600.0 * weeks)) AS BIGINT) END
+         AS suggested_hours
+FROM l
+"""
