@@ -158,3 +158,11 @@ def export_activity(daily: DataFrame, users: DataFrame, path: str, fmt: str = "p
     else:
         getattr(writer, fmt)(path)
     return rows
+
+
+# DuckDB statement of the public directory over the input tables.
+USER_DIRECTORY_SQL = """
+SELECT u.user_id, u.username, u.profile_url, u.app_name, u.timezone, count(p.project_id) AS projects
+FROM users u LEFT JOIN projects p ON p.owner_id = u.user_id
+WHERE NOT u.is_private GROUP BY 1, 2, 3, 4, 5
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.time import TimeRange, utc_date
-from cadence.operators.sessions import DAILY_SUMMARIES_SQL
+from cadence.operators.sessions import CODING_SESSIONS_SQL, DAILY_SUMMARIES_SQL
 
 MEDALS = {1: "gold", 2: "silver", 3: "bronze"}
 
@@ -167,3 +167,19 @@ SELECT r.user_id, u.username, seconds, rank, r.user_id = 7 AS is_viewer
 FROM r LEFT JOIN users u USING (user_id)
 WHERE rank BETWEEN 1 AND 10 OR r.user_id = 7
 """
+
+AVAILABLE_LANGUAGES_SQL = f"""
+SELECT DISTINCT unnest(languages) AS language FROM ({CODING_SESSIONS_SQL})
+"""
+
+LANGUAGE_LEADERBOARD_SQL = f"""
+WITH t AS (
+  SELECT s.user_id, u.username, CAST(sum(duration) AS BIGINT) AS seconds, count(DISTINCT CAST(start_time AS DATE)) AS days
+  FROM ({CODING_SESSIONS_SQL}) s JOIN users u ON u.user_id = s.user_id AND NOT u.is_private
+  WHERE start_time >= TIMESTAMP '2024-06-01' AND start_time < TIMESTAMP '2024-07-01' AND list_contains(languages, 'Python')
+  GROUP BY 1, 2 HAVING sum(duration) > 0 ORDER BY seconds DESC, user_id LIMIT 100)
+SELECT user_id, username, seconds, days, CAST(rank() OVER (ORDER BY seconds DESC) AS INTEGER) AS rank,
+       CASE rank() OVER (ORDER BY seconds DESC) WHEN 1 THEN 'gold' WHEN 2 THEN 'silver' WHEN 3 THEN 'bronze' END
+         AS medal
+FROM t
+"""

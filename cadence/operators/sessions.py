@@ -172,3 +172,8 @@ SELECT * FROM (
   FROM ({CODING_SESSIONS_SQL}))
 WHERE rn <= 10
 """
+
+SESSIONS_IN_RANGE_SQL = f"""
+SELECT user_id, project, start_time, duration, branch FROM ({CODING_SESSIONS_SQL})
+WHERE start_time BETWEEN TIMESTAMP '2024-06-01' AND TIMESTAMP '2024-07-01'
+"""

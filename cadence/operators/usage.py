@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cadence.functions.plans import PLAN_LIMITS, UNLIMITED, limit_of, plan_or_default
 from cadence.functions.time import as_date, month_key, ts_lit, utc_date
 from cadence.operators.running import running_sum
+from cadence.operators.sessions import DAILY_SUMMARIES_SQL
 
 # Canonical names of the metered request types, keyed by their trimmed lower-case form.
 METERED_TYPES = {"apirequestsperday": "apiRequestsPerDay", "airequestsperday": "aiRequestsPerDay"}
@@ -242,3 +243,16 @@ SELECT user_id, resource, CAST(used AS BIGINT) AS used, CAST(lim AS BIGINT) AS "
        lim <> -1 AND used >= lim AS blocked
 FROM x
 """
+
+VISIBLE_HISTORY_SQL = f"""
+SELECT d.user_id, d.summary_date, d.total_duration
+FROM ({DAILY_SUMMARIES_SQL}) d LEFT JOIN users u USING (user_id)
+WHERE CASE coalesce(u.tier, 'FREE') WHEN 'ENTERPRISE' THEN true
+           ELSE floor((epoch_us(TIMESTAMP '2024-07-01') - epoch_us(CAST(d.summary_date AS TIMESTAMP))) / 86400000000)
+                <= CASE coalesce(u.tier, 'FREE') WHEN 'PRO' THEN 90 WHEN 'TEAM' THEN 365 ELSE 14 END END
+"""
+
+ENTITLED_REPORTS_SQL = f"""
+SELECT d.user_id, d.summary_date, d.total_duration
+FROM ({DAILY_SUMMARIES_SQL}) d JOIN users u USING (user_id) WHERE u.tier IN ('PRO', 'TEAM', 'ENTERPRISE')
+"""
