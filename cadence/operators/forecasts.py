@@ -189,3 +189,20 @@ SELECT project_id, files, branches, languages, mean_lines, max_lines, contributo
        len(reasons) > 0 AS needs_refactoring, reasons
 FROM x
 """
+
+BURNOUT_RISK_SQL = f"""
+WITH g AS (SELECT user_id, sum(seconds) FILTER (WHERE category <> 'work_hours') AS off, sum(seconds) AS total
+           FROM ({HOURLY_FEATURES_SQL}) GROUP BY 1)
+SELECT user_id, CASE WHEN total > 0 THEN CAST(coalesce(off, 0) AS DOUBLE) / total END AS off_hours_share,
+       CASE WHEN total > 0 AND coalesce(off, 0) * 10 > 4 * total THEN 'high'
+            WHEN total > 0 AND coalesce(off, 0) * 10 > 2 * total THEN 'medium' ELSE 'low' END AS risk
+FROM g
+"""
+
+PRODUCTIVITY_FORECAST_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY date DESC, hour DESC) AS k
+           FROM ({HOURLY_FEATURES_SQL}))
+SELECT user_id, sum(heartbeats) / 7.0 AS expected_heartbeats, sum(seconds) / 7.0 AS expected_seconds,
+       sum(files) / 7.0 AS expected_files
+FROM r WHERE k <= 7 GROUP BY 1
+"""

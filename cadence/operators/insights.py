@@ -369,3 +369,47 @@ SELECT user_id, language, weeks, CAST(s AS DOUBLE) / weeks AS mean_weekly, CAST(
          AS suggested_hours
 FROM l
 """
+
+PROJECT_DAY_METRICS_SQL = f"""
+WITH h AS (
+  SELECT *, list_filter(list_transform(
+              CASE WHEN trim(dependencies) LIKE '[%' THEN
+                     CASE WHEN json_valid(trim(dependencies)) THEN from_json(trim(dependencies), '["VARCHAR"]')
+                          ELSE [] END
+                   ELSE coalesce(string_split(trim(dependencies), ','), []) END,
+              lambda x: trim(x)), lambda x: x IS NOT NULL AND length(x) > 0) AS deps
+  FROM ({HEARTBEATS_WITH_DURATIONS_SQL})),
+g AS (
+  SELECT user_id, CAST(ts AS DATE) AS date, coalesce(project, 'unknown') AS project,
+         coalesce(language, 'unknown') AS language, CAST(sum(duration) AS BIGINT) AS seconds,
+         count(DISTINCT entity) AS files, count(*) AS heartbeats, CAST(max(lines) AS BIGINT) AS max_lines,
+         count(DISTINCT machine_name) AS machines, count(DISTINCT CASE WHEN is_write THEN entity END) AS written_files,
+         list_sort(list_distinct(flatten(list(deps)))) AS dependencies
+  FROM h GROUP BY 1, 2, 3, 4)
+SELECT *, CAST(max_lines AS DOUBLE) / 100 + CAST(written_files AS DOUBLE) / files AS complexity FROM g
+"""
+
+MOST_PRODUCTIVE_HOURS_SQL = f"""
+WITH p AS (SELECT * FROM ({CODING_PATTERNS_SQL}) WHERE days >= 5),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY mean_seconds DESC, hour, language NULLS FIRST) AS rn
+      FROM p)
+SELECT user_id, CAST(rn AS INTEGER) AS rn, hour, language,
+       CAST(floor(CAST(mean_seconds AS DECIMAL(20, 2)) * 100 / 3600 + 0.5) AS DOUBLE) / 100 AS score
+FROM r WHERE rn <= 3
+"""
+
+PROJECT_COMPLEXITY_SQL = f"""
+WITH g AS (
+  SELECT user_id, project, count(DISTINCT entity) AS files, count(DISTINCT language) AS languages,
+         count(DISTINCT CAST(ts AS DATE)) AS days, CAST(sum(duration) AS BIGINT) AS seconds, avg(lines) AS mean_lines
+  FROM ({HEARTBEATS_WITH_DURATIONS_SQL}) WHERE project IS NOT NULL GROUP BY 1, 2)
+SELECT *, CASE WHEN mean_lines > 500 THEN 'large_files' WHEN languages > 3 THEN 'many_languages' END AS reason
+FROM g WHERE files > 10
+"""
+
+COLLABORATION_HOURS_SQL = f"""
+SELECT project, date_trunc('hour', ts) AS hour, count(DISTINCT user_id) AS users,
+       list_sort(list_distinct(list(branch))) AS branches, count(DISTINCT entity) AS files,
+       count(DISTINCT user_id) > 2 AS peak
+FROM ({CLEAN_HEARTBEATS_SQL}) WHERE project IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT user_id) > 1
+"""

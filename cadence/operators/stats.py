@@ -385,3 +385,41 @@ DAILY_ACTIVITY_SQL = f"""
 SELECT user_id, CAST(ts AS DATE) AS date, count(*) AS heartbeats, CAST(sum(lines) AS BIGINT) AS lines
 FROM ({CLEAN_HEARTBEATS_SQL}) GROUP BY 1, 2
 """
+
+SUMMARY_TOTALS_SQL = f"""
+WITH s AS (SELECT * FROM ({CODING_SESSIONS_SQL})
+           WHERE start_time >= TIMESTAMP '2024-06-01' AND start_time < TIMESTAMP '2024-07-01'),
+g AS (SELECT user_id, sum(duration) AS s, count(*) AS n, count(DISTINCT CAST(start_time AS DATE)) AS days
+      FROM s GROUP BY 1)
+SELECT user_id, CAST(s AS BIGINT) AS seconds,
+       format('{{}} hours {{}} minutes', s // 3600, (s % 3600) // 60) AS text,
+       format('{{}}:{{}}:{{}}', s // 3600, (s % 3600) // 60, s % 60) AS digital,
+       CAST(floor((2 * 100 * s + 60) / 120) AS DOUBLE) / 100 AS decimal_minutes,
+       CAST(s AS DOUBLE) / n AS avg_per_session, CAST(s AS DOUBLE) / days AS avg_per_active_day,
+       CAST(30 - days AS BIGINT) AS holidays
+FROM g
+"""
+
+# Dependency names from CSV or JSON-array text, trimmed, empties dropped.
+_DEPENDENCY_LIST = """
+list_filter(list_transform(
+  CASE WHEN trim(dependencies) LIKE '[%' THEN
+         CASE WHEN json_valid(trim(dependencies)) THEN from_json(trim(dependencies), '["VARCHAR"]') ELSE [] END
+       ELSE coalesce(string_split(trim(dependencies), ','), []) END,
+  lambda x: trim(x)), lambda x: x IS NOT NULL AND length(x) > 0)
+"""
+
+ENVIRONMENT_BREAKDOWN_SQL = f"""
+WITH h AS (SELECT *, {_DEPENDENCY_LIST} AS deps FROM ({HEARTBEATS_WITH_DURATIONS_SQL})
+           WHERE ts >= TIMESTAMP '2024-06-01' AND ts < TIMESTAMP '2024-07-01'),
+t AS (SELECT user_id, sum(duration) AS total FROM h GROUP BY 1),
+p AS (
+  SELECT user_id, duration, 'editor' AS dimension, editor AS name FROM h
+  UNION ALL SELECT user_id, duration, 'os', os FROM h
+  UNION ALL SELECT user_id, duration, 'machine', machine_name FROM h
+  UNION ALL SELECT user_id, duration, 'dependency', unnest(deps) FROM h),
+g AS (SELECT user_id, dimension, name, CAST(sum(duration) AS BIGINT) AS seconds FROM p
+      WHERE name IS NOT NULL AND length(name) > 0 GROUP BY 1, 2, 3)
+SELECT g.user_id, dimension, name, seconds, CASE WHEN total > 0 THEN 100.0 * seconds / total END AS percent
+FROM g JOIN t USING (user_id)
+"""
