@@ -239,3 +239,19 @@ SELECT j.user_id, j.project_id, p.name, count(DISTINCT CAST(ts AS DATE)) AS days
        count(DISTINCT entity) AS files, CAST(max(lines) AS BIGINT) AS max_lines
 FROM j LEFT JOIN projects p ON p.project_id = j.project_id GROUP BY 1, 2, 3
 """
+
+PROJECT_LANGUAGE_STATS_SQL = f"""
+SELECT user_id, coalesce(project, 'unknown') AS project, coalesce(language, 'unknown') AS language,
+       count(*) AS heartbeats, CAST(sum(duration) AS BIGINT) AS seconds
+FROM ({HEARTBEATS_WITH_DURATIONS_SQL}) GROUP BY 1, 2, 3
+"""
+
+ACTIVITY_SERIES_SQL = f"""
+SELECT user_id, date_trunc('day', ts) AS bucket, CAST(sum(duration) AS BIGINT) AS seconds, count(*) AS heartbeats,
+       CAST(sum(lines) AS BIGINT) AS lines
+FROM ({HEARTBEATS_WITH_DURATIONS_SQL}) GROUP BY 1, 2
+"""
+
+ACTIVITY_TIMELINE_SQL = f"""
+SELECT heartbeat_id, user_id, language AS label, CAST(ts AS DATE) AS date, lines, duration FROM ({_JUNE_HD})
+"""

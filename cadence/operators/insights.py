@@ -413,3 +413,40 @@ SELECT project, date_trunc('hour', ts) AS hour, count(DISTINCT user_id) AS users
        count(DISTINCT user_id) > 2 AS peak
 FROM ({CLEAN_HEARTBEATS_SQL}) WHERE project IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT user_id) > 1
 """
+
+RECOMMENDATIONS_SQL = f"""
+WITH e AS ({ENGAGEMENT_LEVEL_SQL}),
+r AS (
+  SELECT user_id, 'increase_engagement' AS code, 'high' AS priority, 1 AS k FROM e WHERE level = 'low'
+  UNION ALL SELECT user_id, 'longer_sessions', 'high', 2 FROM e WHERE mean_duration < 1800
+  UNION ALL SELECT user_id, 'diversify_languages', 'medium', 3 FROM e WHERE languages < 3
+  UNION ALL SELECT user_id, 'diversify_projects', 'medium', 4 FROM e WHERE projects < 2)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY k) AS INTEGER) AS rn, code, priority FROM r
+"""
+
+FILE_REVIEW_SUMMARY_SQL = f"""
+SELECT user_id, count(*) AS files, count(*) FILTER (WHERE status = 'high_complexity') AS high_complexity,
+       count(*) FILTER (WHERE status = 'high_churn') AS high_churn,
+       count(*) FILTER (WHERE status = 'needs_review') AS needs_review,
+       count(*) FILTER (WHERE status = 'normal') AS normal
+FROM ({FILE_REVIEW_SQL}) GROUP BY 1
+"""
+
+WORK_PROFILE_SUMMARY_SQL = f"""
+WITH m AS ({PROJECT_DAY_METRICS_SQL}),
+d AS (SELECT user_id, date, sum(seconds) AS s FROM m GROUP BY 1, 2),
+b AS (SELECT DISTINCT ON (user_id) user_id, date AS best_date FROM d ORDER BY user_id, s DESC, date)
+SELECT m.user_id, CAST(sum(seconds) AS BIGINT) AS seconds, count(DISTINCT project) AS projects,
+       count(DISTINCT language) AS languages, any_value(b.best_date) AS best_date
+FROM m JOIN b USING (user_id) GROUP BY 1
+"""
+
+PROJECT_PROFILE_SQL = f"""
+WITH g AS (
+  SELECT user_id, project, CAST(sum(seconds) AS BIGINT) AS seconds, list_sort(list_distinct(list(language))) AS languages,
+         list_sort(list_distinct(flatten(list(dependencies)))) AS dependencies, max(complexity) AS max_complexity
+  FROM ({PROJECT_DAY_METRICS_SQL}) GROUP BY 1, 2)
+SELECT *, max_complexity > 5 AS refactoring, len(languages) > 3 AS architecture,
+       len(dependencies) > 20 AS heavy_dependencies
+FROM g
+"""
