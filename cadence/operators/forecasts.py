@@ -206,3 +206,19 @@ SELECT user_id, sum(heartbeats) / 7.0 AS expected_heartbeats, sum(seconds) / 7.0
        sum(files) / 7.0 AS expected_files
 FROM r WHERE k <= 7 GROUP BY 1
 """
+
+OPTIMAL_CODING_TIMES_SQL = f"""
+WITH g AS (SELECT user_id, weekday, category, avg(heartbeats) * avg(files) * avg(seconds) AS productivity
+           FROM ({HOURLY_FEATURES_SQL}) GROUP BY 1, 2, 3)
+SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY productivity DESC, weekday, category) AS INTEGER) AS rn
+FROM g
+"""
+
+TIMING_ADVICE_SQL = f"""
+WITH h AS (SELECT * FROM ({HEARTBEATS_WITH_DURATIONS_SQL})
+           WHERE ts BETWEEN TIMESTAMP '2024-06-01' AND TIMESTAMP '2024-07-01'),
+c AS (SELECT user_id, count(DISTINCT (CAST(ts AS DATE), hour(ts))) AS cells FROM h GROUP BY 1)
+SELECT user_id, 'consistency' AS code, 'high' AS priority, CAST(NULL AS INTEGER) AS hour FROM c WHERE cells < 60
+UNION ALL
+SELECT user_id, 'timing', 'medium', hour FROM ({BEST_CODING_HOURS_SQL}) WHERE rn = 1
+"""

@@ -183,3 +183,12 @@ SELECT user_id, username, seconds, days, CAST(rank() OVER (ORDER BY seconds DESC
          AS medal
 FROM t
 """
+
+LEADERBOARD_LANGUAGES_SQL = f"""
+WITH b AS ({LEADERBOARD_SQL}),
+s AS (SELECT * FROM ({CODING_SESSIONS_SQL})
+      WHERE start_time >= TIMESTAMP '2024-06-01' AND start_time < TIMESTAMP '2024-07-01')
+SELECT s.user_id, l.language, CAST(sum(s.duration) AS BIGINT) AS seconds
+FROM s JOIN b USING (user_id), LATERAL (SELECT unnest(s.languages) AS language) l
+GROUP BY 1, 2
+"""

@@ -423,3 +423,10 @@ g AS (SELECT user_id, dimension, name, CAST(sum(duration) AS BIGINT) AS seconds
 SELECT g.user_id, dimension, name, seconds, CASE WHEN total > 0 THEN 100.0 * seconds / total END AS percent
 FROM g JOIN t USING (user_id)
 """
+
+ACTIVITY_HEATMAP_SQL = f"""
+WITH spine AS (SELECT u.user_id, CAST(d AS DATE) AS date FROM users u,
+               LATERAL (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2024-12-31', INTERVAL 1 DAY)) AS d))
+SELECT s.user_id, s.date, CAST(coalesce(d.total_duration, 0) AS BIGINT) AS seconds
+FROM spine s LEFT JOIN ({DAILY_SUMMARIES_SQL}) d ON d.user_id = s.user_id AND d.summary_date = s.date
+"""
