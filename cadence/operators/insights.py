@@ -450,3 +450,14 @@ SELECT *, max_complexity > 5 AS refactoring, len(languages) > 3 AS architecture,
        len(dependencies) > 20 AS heavy_dependencies
 FROM g
 """
+
+DAILY_WORK_PROFILE_SQL = f"""
+WITH m AS ({PROJECT_DAY_METRICS_SQL}),
+l AS (SELECT user_id, date, language, sum(seconds) AS s FROM m GROUP BY 1, 2, 3),
+p AS (SELECT user_id, date, project, sum(seconds) AS s FROM m GROUP BY 1, 2, 3),
+lm AS (SELECT user_id, date, map(list(language), list(CAST(s AS BIGINT))) AS languages FROM l GROUP BY 1, 2),
+pm AS (SELECT user_id, date, map(list(project), list(CAST(s AS BIGINT))) AS projects FROM p GROUP BY 1, 2),
+t AS (SELECT user_id, date, CAST(sum(seconds) AS BIGINT) AS seconds, sum(complexity) AS complexity FROM m GROUP BY 1, 2)
+SELECT t.user_id, t.date, t.seconds, lm.languages, pm.projects, t.complexity
+FROM t JOIN lm USING (user_id, date) JOIN pm USING (user_id, date)
+"""

@@ -192,3 +192,20 @@ SELECT s.user_id, l.language, CAST(sum(s.duration) AS BIGINT) AS seconds
 FROM s JOIN b USING (user_id), LATERAL (SELECT unnest(s.languages) AS language) l
 GROUP BY 1, 2
 """
+
+_BOARD_FOR_RANGE_SQL = """
+SELECT '{name}' AS range, * FROM (
+  WITH t AS (
+    SELECT d.user_id, u.username, CAST(sum(total_duration) AS BIGINT) AS seconds, count(*) AS days
+    FROM ({daily}) d JOIN users u ON u.user_id = d.user_id AND NOT u.is_private
+    WHERE CAST(summary_date AS TIMESTAMP) BETWEEN TIMESTAMP '{start}' AND TIMESTAMP '2024-07-01'
+    GROUP BY 1, 2 HAVING sum(total_duration) > 0 ORDER BY seconds DESC, user_id LIMIT 100)
+  SELECT user_id, username, seconds, days, CAST(rank() OVER (ORDER BY seconds DESC) AS INTEGER) AS rank,
+         CASE rank() OVER (ORDER BY seconds DESC) WHEN 1 THEN 'gold' WHEN 2 THEN 'silver' WHEN 3 THEN 'bronze' END
+           AS medal
+  FROM t)
+"""
+
+LEADERBOARD_REFRESH_SQL = " UNION ALL ".join(
+    _BOARD_FOR_RANGE_SQL.format(name=name, start=start, daily=DAILY_SUMMARIES_SQL)
+    for name, start in (("last_7_days", "2024-06-24"), ("last_30_days", "2024-06-01"), ("last_year", "2023-07-01")))

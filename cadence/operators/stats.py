@@ -430,3 +430,17 @@ WITH spine AS (SELECT u.user_id, CAST(d AS DATE) AS date FROM users u,
 SELECT s.user_id, s.date, CAST(coalesce(d.total_duration, 0) AS BIGINT) AS seconds
 FROM spine s LEFT JOIN ({DAILY_SUMMARIES_SQL}) d ON d.user_id = s.user_id AND d.summary_date = s.date
 """
+
+CODING_STREAKS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT user_id, CAST(ts AS DATE) AS d FROM ({CLEAN_HEARTBEATS_SQL})
+  WHERE ts BETWEEN TIMESTAMP '2023-07-02' AND TIMESTAMP '2024-07-01'),
+r AS (SELECT user_id, d, d - CAST(row_number() OVER (PARTITION BY user_id ORDER BY d) AS INTEGER) AS grp FROM d)
+SELECT user_id, min(d) AS streak_start, max(d) AS streak_end, CAST(count(*) AS INTEGER) AS length
+FROM r GROUP BY user_id, grp
+"""
+
+RECENT_GOAL_PROGRESS_SQL = GOAL_PROGRESS_SQL.replace(
+    f"FROM ({HEARTBEATS_WITH_DURATIONS_SQL}) GROUP BY 1, 2",
+    f"FROM ({HEARTBEATS_WITH_DURATIONS_SQL}) WHERE ts BETWEEN TIMESTAMP '2024-06-24' AND TIMESTAMP '2024-07-01' "
+    "GROUP BY 1, 2")

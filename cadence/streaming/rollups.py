@@ -21,6 +21,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.operators.sessions import DAILY_SUMMARIES_SQL
 from cadence.operators.timeline import SESSION_GAP_SECONDS
 from cadence.plans.rollup_store import RollupStore, _exists
 from cadence.sources.heartbeats import with_keys
@@ -190,3 +191,21 @@ def dropped_late_rows(spark: SparkSession, out_dir: str) -> int:
     if not _exists(spark, path):
         return 0
     return int(spark.read.parquet(path).agg(F.sum("dropped")).first()[0] or 0)
+
+
+# DuckDB statement of the final live goal progress over the input tables.
+STREAM_GOAL_PROGRESS_SQL = f"""
+WITH d AS ({DAILY_SUMMARIES_SQL}),
+g AS (SELECT * FROM goals WHERE lower(trim(period)) IN ('day', 'daily') AND unit = 'seconds' AND target > 0),
+c AS (SELECT d.user_id, d.summary_date, arg_max(g.target, g.goal_id) AS target
+      FROM d JOIN g ON g.user_id = d.user_id
+        AND (g.start_date IS NULL OR d.summary_date >= g.start_date)
+        AND (g.end_date IS NULL OR d.summary_date <= g.end_date)
+      GROUP BY 1, 2),
+t AS (SELECT d.user_id, d.summary_date, d.total_duration, CAST(coalesce(c.target, 7200) AS BIGINT) AS target
+      FROM d LEFT JOIN c USING (user_id, summary_date))
+SELECT user_id, summary_date AS date, total_duration AS seconds, target,
+       least(100.0, total_duration * 100.0 / target) AS progress,
+       CAST(greatest(0, target - total_duration) AS BIGINT) AS remaining
+FROM t
+"""
