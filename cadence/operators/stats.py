@@ -444,3 +444,41 @@ RECENT_GOAL_PROGRESS_SQL = GOAL_PROGRESS_SQL.replace(
     f"FROM ({HEARTBEATS_WITH_DURATIONS_SQL}) GROUP BY 1, 2",
     f"FROM ({HEARTBEATS_WITH_DURATIONS_SQL}) WHERE ts BETWEEN TIMESTAMP '2024-06-24' AND TIMESTAMP '2024-07-01' "
     "GROUP BY 1, 2")
+
+PERIOD_SUMMARY_SQL = f"""
+WITH d AS ({DAILY_SUMMARIES_SQL}),
+s AS ({CODING_SESSIONS_SQL}),
+a AS (
+  SELECT user_id,
+         coalesce(sum(total_duration) FILTER (WHERE summary_date >= DATE '2024-06-24' AND summary_date < DATE '2024-07-01'), 0) AS t1,
+         coalesce(sum(total_duration) FILTER (WHERE summary_date >= DATE '2024-06-17' AND summary_date < DATE '2024-06-24'), 0) AS t0,
+         coalesce(sum(total_duration) FILTER (WHERE summary_date = DATE '2024-06-30'), 0) AS y1,
+         coalesce(sum(total_duration) FILTER (WHERE summary_date = DATE '2024-06-23'), 0) AS y0,
+         count(*) FILTER (WHERE summary_date >= DATE '2024-06-24' AND summary_date < DATE '2024-07-01') AS a1,
+         count(*) FILTER (WHERE summary_date >= DATE '2024-06-17' AND summary_date < DATE '2024-06-24') AS a0
+  FROM d GROUP BY 1),
+n AS (
+  SELECT user_id,
+         count(*) FILTER (WHERE start_time >= TIMESTAMP '2024-06-24' AND start_time < TIMESTAMP '2024-07-01') AS n1,
+         count(*) FILTER (WHERE start_time >= TIMESTAMP '2024-06-17' AND start_time < TIMESTAMP '2024-06-24') AS n0
+  FROM s GROUP BY 1),
+j AS (
+  SELECT u.user_id, coalesce(t1, 0) AS t1, coalesce(t0, 0) AS t0, coalesce(y1, 0) AS y1, coalesce(y0, 0) AS y0,
+         coalesce(a1, 0) AS a1, coalesce(a0, 0) AS a0, coalesce(n1, 0) AS n1, coalesce(n0, 0) AS n0
+  FROM users u LEFT JOIN a USING (user_id) LEFT JOIN n USING (user_id)
+  WHERE a.user_id IS NOT NULL OR n.user_id IS NOT NULL)
+SELECT user_id, CAST(t1 AS BIGINT) AS total,
+       CASE WHEN t0 = 0 THEN 0.0 ELSE sign(t1 - t0) * CAST((20000 * abs(t1 - t0) + t0) // (2 * t0) AS DOUBLE) / 100 END
+         AS total_change,
+       CAST(y1 AS BIGINT) AS today,
+       CASE WHEN y0 = 0 THEN 0.0 ELSE sign(y1 - y0) * CAST((20000 * abs(y1 - y0) + y0) // (2 * y0) AS DOUBLE) / 100 END
+         AS today_change,
+       CASE WHEN a1 > 0 THEN CAST(t1 AS DOUBLE) / a1 ELSE 0.0 END AS daily_average,
+       CASE WHEN t0 = 0 OR a0 = 0 THEN 0.0 WHEN a1 = 0 THEN -100.0
+            ELSE sign(t1 * a0 - t0 * a1) * CAST((20000 * abs(t1 * a0 - t0 * a1) + t0 * a1) // (2 * t0 * a1) AS DOUBLE) / 100
+       END AS daily_average_change,
+       CAST(n1 AS BIGINT) AS sessions,
+       CASE WHEN n0 = 0 THEN 0.0 ELSE sign(n1 - n0) * CAST((20000 * abs(n1 - n0) + n0) // (2 * n0) AS DOUBLE) / 100 END
+         AS sessions_change
+FROM j WHERE t1 + t0 + n1 + n0 + a1 + a0 > 0
+"""

@@ -206,3 +206,15 @@ def presence_changes(messages: DataFrame) -> DataFrame:
     w2 = Window.partitionBy("user_id").orderBy("ts", "body", "k")
     seq = seq.withColumn("_prev", F.lag("status").over(w2))
     return seq.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("status"))).select("user_id", "ts", "status")
+
+
+# DuckDB statement of the stored activity rows over the messages table.
+STREAM_ACTIVITY_LOG_SQL = """
+WITH m AS (SELECT DISTINCT user_id, ts, body FROM messages),
+j AS (SELECT *, CASE WHEN json_valid(trim(body)) AND json_type(trim(body)) = 'OBJECT' THEN trim(body) END AS doc
+      FROM m)
+SELECT user_id, ts, doc ->> 'type' AS type, doc ->> 'entity' AS entity, doc ->> 'action' AS action
+FROM j
+WHERE doc ->> 'type' IN ('activity', 'collaboration') AND doc ->> 'entity' IS NOT NULL
+  AND length(doc ->> 'entity') > 0
+"""
