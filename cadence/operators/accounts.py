@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.operators.usage import entitled_rows
+from cadence.session import run_dir
 
 VALID_APPS = ("X", "LinkedIn")
 PROFILE_KEYS = ("username", "app_name", "profile_url", "timezone", "is_private")
@@ -43,9 +44,17 @@ def _username_decisions(cands: DataFrame, users: DataFrame, max_rounds: int = 64
 
     ``cands``: (seq, user_id, new_name) of edits that passed the pre-checks.
     """
+    spark = cands.sparkSession
+    work = run_dir(spark, "username_rounds")
+
+    def materialize(df: DataFrame, i: int) -> DataFrame:
+        # Each round's decisions are written to the shared folder, cutting the lineage.
+        df.write.mode("overwrite").parquet(f"{work}/round={i}")
+        return spark.read.parquet(f"{work}/round={i}")
+
     originals = users.select(F.col("user_id").alias("v"), F.col("username").alias("new_name"))
-    status = cands.select("seq", F.lit(True).alias("accepted")).checkpoint()
-    for _ in range(max_rounds):
+    status = materialize(cands.select("seq", F.lit(True).alias("accepted")), 0)
+    for i in range(1, max_rounds + 1):
         acc = cands.join(status.where("accepted"), "seq")
         by_user = Window.partitionBy("user_id").orderBy("seq")
         acc = acc.withColumn("next_seq", F.lead("seq").over(by_user))
@@ -62,8 +71,8 @@ def _username_decisions(cands: DataFrame, users: DataFrame, max_rounds: int = 64
                                                  & (F.col("next_seq").isNull() | (F.col("next_seq") > F.col("p.seq"))))
                     .select(F.col("p.seq").alias("seq")))
         taken = orig_hit.unionByName(edit_hit).distinct().withColumn("taken", F.lit(True))
-        new = (cands.select("seq").join(taken, "seq", "left")
-               .select("seq", F.col("taken").isNull().alias("accepted")).checkpoint())
+        new = materialize(cands.select("seq").join(taken, "seq", "left")
+                          .select("seq", F.col("taken").isNull().alias("accepted")), i)
         before = status.select("seq", F.col("accepted").alias("_before"))
         changed = new.join(before, "seq").where(F.col("accepted") != F.col("_before")).count()
         status = new

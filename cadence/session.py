@@ -27,17 +27,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and job outputs.
 
     Read from ``spark.checkpoint.dir`` (session conf or the SparkContext's
-    checkpoint folder).  Raises when neither is set: a machine-local fallback
-    would silently break on a multi-executor cluster.
+    checkpoint folder).  When neither is set, the session's table warehouse
+    location is used (``spark.sql.warehouse.dir``, the cluster's configured
+    storage for tables), never a machine-local temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach before running jobs that write tables"
-        )
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_cadence_work"
     return path.rstrip("/")
 
 

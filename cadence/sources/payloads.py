@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.text import dependency_list
 from cadence.functions.time import ts_from_epoch_seconds, utc_date
+from cadence.session import run_dir
 
 # Fields read from each heartbeat object, all as text before conversion.
 RAW_FIELDS = (
@@ -151,11 +152,15 @@ def ingest_payloads(spark: SparkSession, payloads: DataFrame, users: DataFrame,
     if existing is not None:
         cond = [accepted[c].eqNullSafe(existing[c]) for c in DEDUPE_KEY]
         accepted = accepted.join(existing, cond, "left_anti")
-    new = accepted.withColumn("date", utc_date(F.col("ts"))).checkpoint()
+    # Stage the batch first: once appended, recomputing it against the store would give nothing.
+    staging = run_dir(spark, "ingest_staging")
+    accepted.withColumn("date", utc_date(F.col("ts"))).write.parquet(f"{staging}/accepted")
+    new = spark.read.parquet(f"{staging}/accepted")
     new.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(store_path)
     seen = stored_rejects(spark, quarantine_path)
     if seen is not None:
         rejected = rejected.join(seen, [rejected["request_id"] == seen["request_id"],
                                         rejected["position"].eqNullSafe(seen["position"])], "left_anti")
-    rejected.checkpoint().write.mode("append").parquet(quarantine_path)
+    rejected.write.parquet(f"{staging}/rejected")
+    spark.read.parquet(f"{staging}/rejected").write.mode("append").parquet(quarantine_path)
     return new.select(*OUTPUT_COLUMNS)
