@@ -8,6 +8,7 @@ agree between tasks, machines and runs.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -83,6 +84,11 @@ def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     return total
 
 
+def plain(text: bytes) -> bytes:
+    """Lower-case text without punctuation, so that reformatted copies are still found."""
+    return text.decode().lower().encode().translate(None, string.punctuation.encode())
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in ascending order."""
     values = np.sort(values)
