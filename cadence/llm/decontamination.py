@@ -191,11 +191,11 @@ def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark item is found, unchanged."""
-    names = docs.columns
+    names, utf8 = docs.columns, tables.free_name(docs, "utf8")
     for index in indexes(spark, benchmark):
         def clean(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            for part, texts in chunks(batches, "_utf8"):
+            for part, texts in chunks(batches, utf8):
                 yield part.filter(pa.array([not index.value.leaks(t) for t in texts], pa.bool_())).select(names)
 
-        docs = docs.withColumn("_utf8", F.encode("text", "UTF-8")).mapInArrow(clean, docs.schema)
+        docs = docs.withColumn(utf8, F.encode("text", "UTF-8")).mapInArrow(clean, docs.schema)
     return docs

@@ -79,25 +79,13 @@ def measures(text: Column) -> Column:
         w.n_repeat_words.alias("n_repeat_words")))
 
 
-def assess(spark: SparkSession, docs: DataFrame, host: str = "source") -> DataFrame:
-    """``docs`` with a struct column ``quality``: the counts, ``base_failed``, the host's
-    shrunk ``host_failure_rate`` and ``kept``.
-
-    ``base_failed``: fewer than 20 words, or more than 30 % of them in repeated windows.
-    ``kept`` also needs few symbols, and the stricter limits if the host is distrusted.
-    Rows stay as they are, repeated ones and those with nulls included; rows without a
-    host form a host of their own.
-    """
-    work = Workspace(spark, "quality")
-    return judge(work.table(docs.withColumn("quality", measures(F.col("text"))), "measured"), host)
-
-
-def judge(measured: DataFrame, host: str) -> DataFrame:
+def judge(measured: DataFrame) -> DataFrame:
+    """Complete the counts in ``measured(host, quality, ...)`` by the verdicts."""
     q = {c: F.col(f"quality.{c}") for c in ("n_words", "n_symbols", "n_dup_lines", "n_repeat_words")}
     base_failed = (q["n_words"] < MIN_WORDS) | (q["n_repeat_words"] * 100 > q["n_words"] * MAX_REPEATED)
     failed = base_failed | (q["n_symbols"] > q["n_words"] * MAX_SYMBOLS)
     strict_failed = (q["n_symbols"] > q["n_words"] * STRICT_SYMBOLS) | (q["n_dup_lines"] > STRICT_DUPLICATE_LINES)
-    rated = measured.groupBy(F.col(host).alias("rated_host")).agg(
+    rated = measured.groupBy(F.col("host").alias("rated_host")).agg(
         F.count("*").alias("n"), F.sum(failed.cast("double")).alias("failures"))
     # method of moments: the prior's strength follows from how much the hosts' rates differ
     prior = rated.agg((F.sum("failures") / F.sum("n")).alias("mean"),
@@ -106,19 +94,28 @@ def judge(measured: DataFrame, host: str) -> DataFrame:
     rates = rated.join(F.broadcast(prior)).select(                          # the prior is one row
         "rated_host", ((F.col("failures") + F.col("mean") * strength) / (F.col("n") + strength)).alias("rate"))
     kept = ~failed & ~((F.col("rate") >= DISTRUSTED_RATE) & strict_failed)
-    return measured.join(rates, F.col(host).eqNullSafe(F.col("rated_host")), "left").select(
-        *[c for c in measured.columns if c != "quality"],
-        F.struct("quality.*", base_failed.alias("base_failed"), F.col("rate").alias("host_failure_rate"), kept.alias("kept")).alias("quality"))
+    return measured.join(rates, F.col("host").eqNullSafe(F.col("rated_host")), "left").withColumn(
+        "quality", F.struct("quality.*", base_failed.alias("base_failed"), F.col("rate").alias("host_failure_rate"), kept.alias("kept")))
+
+
+def assess(spark: SparkSession, docs: DataFrame, columns: list[str], host: str = "source") -> DataFrame:
+    """``doc``, a struct of the named columns, and ``quality`` for each row of ``docs``.
+
+    ``quality`` holds the counts, ``base_failed`` (fewer than 20 words, or more than 30 %
+    of them in repeated windows), the host's shrunk ``host_failure_rate`` and ``kept``,
+    which also needs few symbols, and the stricter limits if the host is distrusted.
+    A null text is empty.  Repeated rows are judged each; rows without a host form one.
+    """
+    measured = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("doc"), F.col(host).alias("host"),
+                           measures(F.col("text")).alias("quality"))
+    return judge(Workspace(spark, "quality").table(measured, "measured")).select("doc", "quality")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
-    work = Workspace(spark, "quality")
-    docs = tables.documents(spark, data_dir)
-    measured = work.table(docs.select("doc_id", "source", measures(F.col("text")).alias("quality")), "measured")
-    return judge(measured, "source").select("doc_id", "quality.*")
+    return assess(spark, tables.documents(spark, data_dir), ["doc_id"]).select("doc.*", "quality.*")
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents that pass the rules, unchanged."""
-    return assess(spark, docs).where("quality.kept").select(*docs.columns)
+    return assess(spark, docs, docs.columns).where("quality.kept").select("doc.*")

@@ -167,18 +167,19 @@ def _normaliser(model: bytes) -> dict:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, model: str) -> DataFrame:
     """``docs`` with two more columns: ``piece_ids``, and ``restored``, whether decoding
-    them gives back the text exactly.
+    them gives back the text exactly.  Columns that have these names already are replaced.
 
     ``model`` is the path of a SentencePiece model file.  A null or empty text has no
     ids; all other columns and rows stay as they are.
     """
     with open(model, "rb") as file:
         definition = spark.sparkContext.broadcast(file.read())               # a vocabulary, not data
-    names = docs.columns
+    docs = docs.drop("piece_ids", "restored")
+    names, utf8 = docs.columns, tables.free_name(docs, "utf8")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = Transducer.of(definition.value)
-        for part, texts in chunks(batches, "_utf8"):
+        for part, texts in chunks(batches, utf8):
             texts = [t.decode() for t in texts]
             ids = [transducer.encode(t) for t in texts]
             restored = [transducer.decode(i) == t for i, t in zip(ids, texts)]
@@ -187,7 +188,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, model: str) -> DataFr
                 [*names, "piece_ids", "restored"])
 
     schema = docs.select("*", F.lit(None).cast("array<int>").alias("piece_ids"), F.lit(None).cast("boolean").alias("restored")).schema
-    return docs.withColumn("_utf8", F.encode("text", "UTF-8")).mapInArrow(encode, schema)
+    return docs.withColumn(utf8, F.encode("text", "UTF-8")).mapInArrow(encode, schema)
 
 
 def subword_documents(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
