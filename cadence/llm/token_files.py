@@ -40,7 +40,8 @@ CACHED_PIECES = 1_000_000
 # White space as the tokenizer's split pattern has it.  A text is always split before a
 # white-space run and before the last blank of one, so these pieces encode on their own.
 _SPACE = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
-_PIECE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"      # some of the pattern's letters; a word of these ends before a stop
+_PIECE = re.compile(f" ?[{_LETTERS}]+(?![^{_SPACE}.,])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
 class PieceEncoder:
@@ -55,7 +56,12 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special)) if special else None
+        # a token has one character for each of its bytes
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = [len(t) for t in vocabulary]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, definition: str) -> PieceEncoder:
@@ -66,13 +72,25 @@ class PieceEncoder:
         return cls._of_process[key]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = [[t] if self.special and self.special.search(t) else _PIECE.findall(t) for t in texts]
-        distinct = set().union(*pieces)
-        new = [p for p in distinct if p not in self.known]
-        if len(self.known) + len(new) > CACHED_PIECES:
-            self.known.clear()
-            new = list(distinct)
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        pieces = [[t] if t and self.special and self.special.search(t) else _PIECE.findall(t) for t in texts]
+        if len(self.known) > CACHED_PIECES // 2:              # pieces not seen since the last exchange are forgotten
+            self.known, self.older = {}, self.known
+        new = [p for p in set().union(*pieces) if p not in self.known]
+        for piece in new:
+            if piece in self.older:
+                self.known[piece] = self.older[piece]
+        new = [p for p in new if p not in self.known]
+        # after a word, a blank before a word always starts a token: such pieces are encoded in one string
+        together = [p for p in new if len(p) > 1 and p[0] == " " and not (self.special and self.special.search(p))]
+        if together:
+            ids = np.array(self.tokenizer.encode("".join(together), add_special_tokens=False).ids, np.uint32)
+            cuts = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(p.encode()) for p in together])) + 1
+            data, start = ids.tobytes(), 0
+            for piece, end in zip(together, (cuts * 4).tolist()):
+                self.known[piece] = data[start:end]
+                start = end
+        rest = [p for p in new if p not in self.known]
+        for piece, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.known[piece] = np.array(found.ids, np.uint32).tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.uint32) for p in pieces]
 
