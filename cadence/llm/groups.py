@@ -45,30 +45,27 @@ def group_by_buckets(work: Workspace, buckets: DataFrame, confirm: Callable[[Dat
 
     ``buckets(key, id)`` says which items may be alike; ``confirm`` gets candidate
     pairs ``(a, b)`` and returns those that are.  The pairs of a bucket form a star
-    around its smallest member.  Mates that are still in different groups after
-    that form further stars without the earlier centres, so no link is lost,
-    while a bucket of n alike items costs n pairs and not n * n.  Once fewer pairs
-    are open than buckets have members, the rest is compared in one step.
+    around its smallest member.  Mates that are still in different groups after that
+    are compared with eight times as many centres, and so on, until each bucket's
+    members are in one group or all compared.  So no link is lost, while a bucket of n
+    alike items costs some n pairs and not n * n.
     """
-    members = buckets
-    links = None
+    members = buckets.select("key", "id", F.col("id").alias("group"))
+    links, slots = None, 1
     while True:
-        centres = members.groupBy("key").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1")
-        members = work.table(members.join(centres.drop("n"), "key"), "members").where("id <> centre")
-        found = work.table(confirm(members.select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()), "links")
+        members = members.withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(slots)))
+        centres = work.table(members.groupBy("key", "slot").agg(F.min(F.struct("id", "group")).alias("centre")), "centres")
+        pairs = members.drop("slot").join(centres.drop("slot"), "key").where("id <> centre.id and group <> centre.group")
+        pairs = pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
+        found = work.table(confirm(pairs), "links")
         links = found if links is None else links.union(found)
         groups = connected_components(work, links)
-        members = (members.drop("centre").join(groups, "id", "left")
-                   .select("key", "id", F.coalesce("group", "id").alias("group")))
-        parts = members.groupBy("key", "group").agg(F.count("*").alias("n")).groupBy("key").agg(
-            F.sum("n").alias("n"), F.sum(F.col("n").cast("double") * F.col("n")).alias("within")).where("n * n > within")
-        parts = work.table(parts, "open")
-        rows, pairs = parts.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()
-        if not rows:
+        # centres are compared with all their mates and leave
+        members = (members.join(centres, ["key", "slot"]).where("id <> centre.id").drop("group", "slot", "centre")
+                   .join(groups, "id", "left").select("key", "id", F.coalesce("group", "id").alias("group")))
+        members = work.table(members, "members")
+        parts = members.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+        members = work.table(members.join(parts.select("key"), "key"), "open")
+        if members.isEmpty():
             return groups
-        members = work.table(members.join(parts.select("key"), "key"), "rest")
-        if pairs <= 4 * rows:
-            other = members.select("key", F.col("id").alias("b"), F.col("group").alias("other"))
-            rest = members.join(other, "key").where("id < b and group <> other").select(F.col("id").alias("a"), "b")
-            return connected_components(work, links.union(work.table(confirm(rest.distinct()), "links")))
-        members = members.select("key", "id")
+        slots *= 8
