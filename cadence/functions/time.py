@@ -66,7 +66,8 @@ def ts_from_epoch_seconds(col: Column) -> Column:
     decimal value it was written as, then truncated to milliseconds.  This
     avoids binary floating point pushing e.g. ``.924`` down to ``.923``.
     """
-    micros = F.round(col * F.lit(1_000_000.0)).cast("long")
+    in_range = col.between(-62_135_596_800, 253_402_300_799)      # years 1 to 9999; others give null
+    micros = F.when(in_range, F.round(col * F.lit(1_000_000.0))).try_cast("long")
     millis = F.floor(micros / F.lit(1000)).cast("long")
     return F.timestamp_millis(millis)
 

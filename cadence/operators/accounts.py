@@ -12,6 +12,8 @@ rounds all edits with dependency depth below ``d`` are final.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,9 +41,11 @@ def parsed_profile_patches(patches: DataFrame, users: DataFrame) -> DataFrame:
     return p.withColumn("reason", reason).withColumn("new_name", F.col("doc")["username"])
 
 
-def _username_decisions(cands: DataFrame, users: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _username_decisions(cands: DataFrame, users: DataFrame) -> DataFrame:
     """Fixpoint over username edits: ``(seq, accepted)``.
 
+    Each round settles at least the earliest open edit, so the loop ends.
+
     ``cands``: (seq, user_id, new_name) of edits that passed the pre-checks.
     """
     spark = cands.sparkSession
@@ -54,7 +58,7 @@ def _username_decisions(cands: DataFrame, users: DataFrame, max_rounds: int = 64
 
     originals = users.select(F.col("user_id").alias("v"), F.col("username").alias("new_name"))
     status = materialize(cands.select("seq", F.lit(True).alias("accepted")), 0)
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         acc = cands.join(status.where("accepted"), "seq")
         by_user = Window.partitionBy("user_id").orderBy("seq")
         acc = acc.withColumn("next_seq", F.lead("seq").over(by_user))
@@ -105,7 +109,8 @@ def apply_profile_patches(users: DataFrame, patches: DataFrame) -> tuple[DataFra
 
     def pick(key: str, cast: str = "string") -> Column:
         newer = F.col(f"_{key}")
-        return F.when(newer.isNotNull(), newer["v"].cast(cast)).otherwise(F.col(key)).alias(key)
+        valid = newer["v"].isNull() | newer["v"].try_cast(cast).isNotNull()
+        return F.when(newer.isNotNull() & valid, newer["v"].try_cast(cast)).otherwise(F.col(key)).alias(key)
 
     final = u.select("user_id", pick("username"), pick("app_name"), pick("profile_url"), pick("timezone"),
                      pick("is_private", "boolean"),
@@ -133,12 +138,12 @@ def effective_preferences(documents: DataFrame) -> DataFrame:
     return documents.select(
         "user_id",
         F.coalesce(get("dashboard", "$.defaultRange"), F.lit("last_7_days")).alias("default_range"),
-        F.coalesce(get("dashboard", "$.workingHours.start").cast("long"), F.lit(9)).cast("long").alias("work_start"),
-        F.coalesce(get("dashboard", "$.workingHours.end").cast("long"), F.lit(17)).cast("long").alias("work_end"),
-        F.coalesce(get("goals", "$.daily").cast("long"), F.lit(7200)).cast("long").alias("daily_goal"),
-        F.coalesce(get("goals", "$.weekly").cast("long"), F.lit(36000)).cast("long").alias("weekly_goal"),
+        F.coalesce(get("dashboard", "$.workingHours.start").try_cast("long"), F.lit(9)).cast("long").alias("work_start"),
+        F.coalesce(get("dashboard", "$.workingHours.end").try_cast("long"), F.lit(17)).cast("long").alias("work_end"),
+        F.coalesce(get("goals", "$.daily").try_cast("long"), F.lit(7200)).cast("long").alias("daily_goal"),
+        F.coalesce(get("goals", "$.weekly").try_cast("long"), F.lit(36000)).cast("long").alias("weekly_goal"),
         get("appearance", "$.theme").alias("theme"),
-        get("notifications", "$.email").cast("boolean").alias("email_notifications"))
+        get("notifications", "$.email").try_cast("boolean").alias("email_notifications"))
 
 
 def user_directory(users: DataFrame, projects: DataFrame) -> DataFrame:

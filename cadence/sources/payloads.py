@@ -64,7 +64,7 @@ def parse_time(text: Column) -> Column:
 
 
 def _long(text: Column) -> Column:
-    return F.when(text.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(text).cast("long"))
+    return F.when(text.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.trim(text).try_cast("long"))
 
 
 def explode_payloads(payloads: DataFrame, users: DataFrame) -> DataFrame:

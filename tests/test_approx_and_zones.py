@@ -35,7 +35,7 @@ def test_local_day_matches_python_zones(spark, mid_dir, odd_dir, scale):
     want = {}
     for hid, uid, t in rows:
         name = (zones.get(uid) or "").strip()
-        zone = name if name in known and ("/" in name or name == "UTC") else "UTC"
+        zone = name if name in known else "UTC"
         ms = int(round(t * 1_000_000)) // 1000
         local = datetime.fromtimestamp(ms / 1000, tz=timezone.utc).astimezone(zoneinfo.ZoneInfo(zone)).date()
         if local == day:
