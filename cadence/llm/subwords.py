@@ -28,7 +28,7 @@ from cadence.llm.words import chunks, lists
 
 MARK = "▁"                   # stands for a blank
 CACHED_WORDS = 1_000_000
-LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+_WORD = re.compile(f"{MARK}*[^{MARK}]*")
 
 
 class Transducer:
@@ -58,10 +58,6 @@ class Transducer:
         self.text_of = {i: p for p, (i, _) in self.pieces.items()}
         self.unknown_weight = max([w for _, w in self.pieces.values()], default=0.0) + 10
         self.arcs = {p[:n]: None for p in self.pieces for n in range(1, len(p))} | self.pieces    # the trie, by path
-        # places that no piece crosses: before a mark, around a line feed, between a letter and a stop
-        inside = "\n".join(self.pieces)
-        stops = "".join(re.escape(c) for c in ".,;:!?|" if not re.search(f"[{LETTERS}]{re.escape(c)}", inside))
-        self.word = re.compile(f"{MARK}*[{LETTERS}]+(?![^{stops}{MARK}\n])|\n|{MARK}*[^{MARK}\n]+|{MARK}+")
         self.allowed: dict[tuple[int, int], bool] = {}
         self.known: dict[str, np.ndarray] = {}
 
@@ -122,9 +118,10 @@ class Transducer:
         if not text:
             return np.empty(0, np.int32)
         normal = self.prefix + text.replace(" ", MARK)
-        if not self.merges or "\n" in self.pieces:
+        if not self.merges:
             return np.array(self.shortest_path(normal), np.int32)
-        words = self.word.findall(normal)
+        # no piece has a mark after another character, so no arc crosses the start of a word
+        words = _WORD.findall(normal)
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         known = self.known
