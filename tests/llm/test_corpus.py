@@ -76,6 +76,16 @@ def test_repeated_lines(spark, docs, empty):
     assert repeated_lines(spark, empty).count() == 0
 
 
+def test_lines_with_changed_words(spark):
+    rows = []
+    for n in range(40):
+        words = prose(100 + n, 5 + n).split()
+        changed = min(range(len(words)), key=lambda i: len(words[i]))
+        rows += [(2 * n, " ".join(words)), (2 * n + 1, " ".join([*words[:changed], "zz", *words[changed + 1:]]))]
+    got = {r.doc_id: r.kept for r in repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(got.get(2 * n) is True and got.get(2 * n + 1) is False for n in range(40)) >= 38
+
+
 def test_leaks(spark, docs, empty):
     items = spark.createDataFrame([(7, prose(9, 30)), (8, prose(10, 30)), (None, None)], "item_id long, text string")
     assert [(r.doc_id, r.item_id) for r in find_leaks(spark, docs, items).collect()] == [(4, 7)]
