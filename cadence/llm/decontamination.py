@@ -1,10 +1,13 @@
 """Benchmark items that occur in training documents.
 
-The items form an inverted index of their word pairs with BM25 weights, scaled so
-that an item scores 1 against itself; pairs are rarer than words, so that few
-passages of ordinary text come near the threshold.  Every document is cut into overlapping passages that query the
-index; block-max WAND returns all items above the threshold, and an item counts as
-leaked if its question, and its answer if it has one, are found word for word.  Items of a single word are not searched.
+The questions form an inverted index of their word pairs with BM25 weights, scaled so
+that a question scores 1 against itself; pairs are rarer than words, so that few
+passages of ordinary text come near the threshold.  Answers are not needed to find an
+item, except after questions so short that they occur in ordinary text: those are
+indexed together with their answer.  Every document is cut into overlapping passages
+that query the index; block-max WAND returns all items above the threshold, and an item
+counts as leaked if its question, or most of both its question and its answer, is found
+word for word.  Items of a single word are not searched.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ INDEX_BYTES = 16 << 20       # benchmark text in one index; larger benchmarks ta
 MIN_SCORE = 0.5
 WHOLE, MOST = 0.8, 0.6       # share of a question's or answer's word runs found in the passage
 WIDTH = 5                    # words in a run
+MIN_QUESTION = 8             # words of a question that is searched without its answer
 PAIR = 2                     # words in a term of the index
 BLOCK = 16                   # postings in a block
 MIN_PASSAGE = 64             # words; longer if an item is longer than half of it
@@ -41,16 +45,20 @@ class ItemIndex:
     """An inverted index of benchmark items, given as (item_id, text)."""
 
     def __init__(self, items: list[tuple[int | None, str]]):
-        self.ids, self.parts, words = [], [], []
+        self.ids, self.parts, words, missing, longest = [], [], [], [], 0
         for item_id, text in items:
             question, answer = question_and_answer(text or "")
-            own = hash_words(plain((text or "").encode())).hashes
-            if len(own):
+            if not len(question):
+                question, answer = answer, question
+            if len(question):
+                alone = len(question) >= MIN_QUESTION or not len(answer)
                 self.ids.append(item_id)
                 self.parts.append((question, answer))
-                words.append(shingles(own, PAIR))
+                words.append(shingles(question if alone else np.concatenate([question, answer]), PAIR))
+                missing.append(most_missing(question) if alone else most_missing(question) + most_missing(answer) + 1)
+                longest = max(longest, len(question) + len(answer))
         lengths = np.array([len(w) for w in words] or [1])
-        self.passage = max(MIN_PASSAGE, 2 * (int(lengths.max()) + 1))
+        self.passage = max(MIN_PASSAGE, 2 * longest)
         pairs = [np.unique(w, return_counts=True) for w in words]
         term = np.concatenate([t for t, _ in pairs]) if pairs else np.empty(0, np.uint64)
         often = np.concatenate([n for _, n in pairs]) if pairs else np.empty(0)
@@ -59,6 +67,11 @@ class ItemIndex:
         rarity = np.log(1 + (len(pairs) - spread + 0.5) / (spread + 0.5))
         weight = rarity[place] * often * (K1 + 1) / (often + K1 * (1 - B + B * lengths[item] / lengths.mean()))
         weight = weight / np.bincount(item, weight, len(pairs) or 1)[item]
+        # an item that is found without its heaviest pairs must still reach the threshold
+        ends = np.cumsum([0] + [len(t) for t, _ in pairs])
+        least = np.array([np.sort(weight[a:b])[:max(1, b - a - n)].sum() for a, b, n in zip(ends, ends[1:], missing)])
+        self.scale = np.maximum(1, (MIN_SCORE + 1e-9) / least)
+        weight = weight * self.scale[item]
         order = np.argsort(place, kind="stable")
         cuts = np.concatenate([[0], np.cumsum(spread)])
         self.postings = [Postings(item[order[a:b]], weight[order[a:b]]) for a, b in zip(cuts, cuts[1:])]
@@ -126,8 +139,8 @@ class ItemIndex:
             for item, score in self.search(own):
                 question, answer = (overlap(part, passage) for part in self.parts[item])
                 if question >= WHOLE or question >= MOST and (answer or 0) >= MOST:
-                    if item not in best or best[item][0] < score:
-                        best[item] = (score, question, answer, int(begins[i]))
+                    if item not in best or best[item][0] < score / self.scale[item]:
+                        best[item] = (score / self.scale[item], question, answer, int(begins[i]))
         return [(self.ids[item], *row) for item, row in sorted(best.items())]
 
 
@@ -146,6 +159,11 @@ def question_and_answer(text: str) -> tuple[np.ndarray, np.ndarray]:
     return hash_words(plain(question.encode())).hashes, hash_words(plain(answer.encode())).hashes
 
 
+def most_missing(part: np.ndarray) -> int:
+    """How many word pairs of a part can be absent where MOST of its word runs are found."""
+    return int(max(1, len(part) - WIDTH + 1) * (1 - MOST) + 1e-9)
+
+
 def overlap(part: np.ndarray, passage: np.ndarray) -> float | None:
     """Share of a part's word runs that occur in a passage; null for a part without words."""
     width = min(WIDTH, len(part))

@@ -93,6 +93,14 @@ def test_leaks(spark, docs, empty):
     assert find_leaks(spark, empty, items).count() == 0 and find_leaks(spark, docs, items.limit(0)).count() == 0
 
 
+def test_question_without_its_answer(spark):
+    question, answer = prose(21, 12), prose(22, 40)
+    items = spark.createDataFrame([(1, f"{question}? {answer}."), (2, f"{prose(23, 12)}? {prose(24, 40)}.")], "item_id long, text string")
+    texts = [f"{prose(25, 90)} {question} {prose(26, 90)}", f"{prose(27, 90)} {answer} {prose(28, 90)}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in find_leaks(spark, rows, items).collect()] == [(0, 1)]
+
+
 def test_licenses(docs, empty):
     assert [(r.doc_id, r.license, r.first_line) for r in find_licenses(docs).collect()] == [(9, "MIT", 1)]
     assert find_licenses(empty).count() == 0
