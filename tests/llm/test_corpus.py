@@ -12,7 +12,7 @@ import pytest
 
 from cadence.llm.decontamination import find_leaks, without_leaks
 from cadence.llm.fuzzy_lines import repeated_lines, without_repeated_lines
-from cadence.llm.licenses import find_licenses
+from cadence.llm.licenses import find_licenses, license_texts
 from cadence.llm.near_duplicates import near_duplicates, without_near_duplicates
 from cadence.llm.passages import repeated_passages
 from cadence.llm.personal_data import find_personal_data
@@ -106,6 +106,21 @@ def test_licenses(docs, empty):
     assert find_licenses(empty).count() == 0
 
 
+def test_license_texts_and_notices_in_longer_lines(spark):
+    gpl = """This program is free software; you can redistribute it and/or modify
+        it under the terms of the GNU General Public License as published by
+        the Free Software Foundation; either version 2 of the License, or
+        (at your option) any later version."""
+    warranty = """This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+        warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU General Public License for more details."""
+    known = license_texts()
+    texts = [f"{prose(30, 50)}\n\n{text}\n{prose(31, 50)}" for _, text in known]
+    texts += ["This project is licensed under the MIT License - see the LICENSE file for details", f"{prose(32, 20)}\n\n{gpl}\n\n{warranty}\n\n{prose(33, 20)}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [(r.doc_id, r.license) for r in find_licenses(rows).orderBy("doc_id").collect()]
+    assert got == list(enumerate([name for name, _ in known] + ["MIT", "GPL-2.0"]))
+
+
 def test_personal_data(spark, docs, empty):
     got = {r.doc_id: r for r in find_personal_data(spark, docs).collect()}
     assert got[11].checked == "email:5:22,ip:49:57,phone:26:43" and got[0].checked == ""
