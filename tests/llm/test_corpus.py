@@ -14,7 +14,7 @@ from cadence.llm.decontamination import find_leaks, without_leaks
 from cadence.llm.fuzzy_lines import repeated_lines, without_repeated_lines
 from cadence.llm.licenses import find_licenses, license_texts
 from cadence.llm.near_duplicates import near_duplicates, without_near_duplicates
-from cadence.llm.passages import repeated_passages
+from cadence.llm.passages import MIN_SIMILARITY, RUNS, matching_stretches, repeated_passages
 from cadence.llm.personal_data import find_personal_data
 from cadence.llm.quality import assess, of_good_quality
 from cadence.llm.subwords import encode_documents
@@ -67,6 +67,33 @@ def test_passages(spark, docs, empty):
     assert repeated_passages(spark, empty).count() == 0
 
 
+def test_several_passages_of_two_documents(spark):
+    a, b = prose(41, 60), prose(42, 60)
+    texts = [f"{prose(43 + n, 40)} {a} {prose(53 + n, 30)} {b} {prose(63 + n, 40)}" for n in range(2)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.start_word, r.end_word) for r in repeated_passages(spark, rows).collect()}
+    assert got == {(40, 100), (130, 190)}
+
+
+def test_matching_stretches():
+    r = np.random.default_rng(5)
+    for _ in range(200):
+        same = np.repeat(r.random(12) < 0.7, r.integers(1, 40, 12))
+        own = np.where(same, 1, 2)
+        n = len(own)
+        total = np.concatenate([[0], np.cumsum(same)])
+        wanted = np.zeros(n, bool)
+        for i in np.flatnonzero(same):
+            for j in range(i + RUNS, n + 1):
+                if same[j - 1] and total[j] - total[i] >= MIN_SIMILARITY * (j - i) - 1e-9:
+                    wanted[i:j] = True
+        covered = np.zeros(n, bool)
+        for start, end, share in matching_stretches(own, np.array([1])):
+            assert end - start >= RUNS and share >= MIN_SIMILARITY - 1e-6 and same[start] and same[end - 1]
+            covered[start:end] = True
+        assert (covered == wanted).all()
+
+
 def test_repeated_lines(spark, docs, empty):
     got = {(r.doc_id, r.line): r.kept for r in repeated_lines(spark, docs).collect()}
     assert got[0, 0] and not got[1, 0]
