@@ -19,7 +19,8 @@ from cadence.llm import tables
 from cadence.llm.quality import let
 from cadence.llm.tables import Workspace
 
-TRAINING_SPANS = 4000        # proposed spans of known kind that the classifier is fitted on, at most
+TRAINING_SPANS = 4000        # distinct spans that the classifier is fitted on, at most; half for each label
+STEPS = 10_000               # of scores, in the histogram that gives the threshold
 MIN_PRECISION = 0.95         # on held-out spans
 
 # Possessive repeats and starts only at the edge of a run keep every pattern linear in the text.
@@ -100,29 +101,34 @@ def select_proposed(work: Workspace, proposed: DataFrame) -> DataFrame:
 
     It learns from spans whose kind is known: those that overlap a checked span, or that
     a name like ``token =`` introduces, against numbers that fail every check.  The
-    threshold is the lowest that keeps the precision on held-out spans.  Without enough
-    spans of both kinds nothing is accepted.
+    threshold is the lowest that keeps the precision on all held-out spans.  Without enough
+    distinct spans of both kinds nothing is accepted.
     """
     features = list(FEATURES) + ["quoted", "named"]
     rows = proposed.select("*", *(f(F.col("value")).cast("double").alias(n) for n, f in FEATURES.items()),
                            F.col("before").rlike("[\"'`]$").cast("double").alias("quoted"),
                            F.col("before").rlike(NAMED).cast("double").alias("named"))
     rows = work.table(VectorAssembler(inputCols=features, outputCol="features").transform(rows)
-                      .withColumn("label", F.when(F.col("checked") | (F.col("named") == 1), 1.0).otherwise(0.0)).drop(*features), "proposed")
-    sample = rows.orderBy(F.xxhash64("value", "before"), "row").limit(TRAINING_SPANS).select("value", "features", "label")
-    sample = work.table(sample.withColumn("held_out", F.pmod(F.xxhash64("value"), F.lit(3)) == 0), "training")
-    sizes = {(r[0], r[1]): r[2] for r in sample.groupBy("held_out", "label").count().collect()}
-    if min(sizes.get((False, 0.0), 0), sizes.get((False, 1.0), 0)) < 5:
+                      .withColumn("label", F.when(F.col("checked") | (F.col("named") == 1), 1.0).otherwise(0.0))
+                      .withColumn("held_out", F.pmod(F.xxhash64("value"), F.lit(3)) == 0).drop(*FEATURES), "proposed")
+    # these columns determine the features, so any copy will do
+    distinct = rows.where("not held_out").dropDuplicates(["value", "quoted", "named", "label"])
+    order = F.xxhash64("value", "quoted", "named"), "value", "quoted", "named"
+    known, others = (distinct.where(F.col("label") == x).orderBy(*order).limit(TRAINING_SPANS // 2).select("features", "label") for x in (1.0, 0.0))
+    sample = work.table(known.union(others), "training")
+    sizes = {r[0]: r[1] for r in sample.groupBy("label").count().collect()}
+    if min(sizes.get(0.0, 0), sizes.get(1.0, 0)) < 5:
         return rows.where("false")
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=7).fit(sample.where("not held_out"))
-    score = vector_to_array("probability")[1]
-    held_out = sorted((-r[0], r[1]) for r in model.transform(sample.where("held_out")).select(score, "label").collect())   # of the bounded sample
-    threshold, right = 1.0, 0.0
-    for n, (value, label) in enumerate(held_out, 1):
-        right += label
-        if right / n >= MIN_PRECISION and (n == len(held_out) or held_out[n][0] > value):
-            threshold = -value
-    return model.transform(rows.where("not checked")).where(score >= max(threshold, 0.5))
+    model = GBTClassifier(maxIter=10, maxDepth=3, seed=7).fit(sample)
+    score = F.floor(vector_to_array("probability")[1] * STEPS).cast("int")
+    scored = work.table(model.transform(rows).select("row", "start", "end", "checked", "held_out", "label", score.alias("score")), "scored")
+    histogram = scored.where("held_out").groupBy("score").agg(F.sum("label"), F.count("*")).collect()   # a row for each step at most
+    threshold, right, n = STEPS + 1, 0.0, 0
+    for value, labels, count in sorted(histogram, reverse=True):
+        right, n = right + labels, n + count
+        if right / n >= MIN_PRECISION:
+            threshold = value
+    return scored.where(~F.col("checked") & (F.col("score") >= max(threshold, STEPS // 2)))
 
 
 def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:

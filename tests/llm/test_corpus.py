@@ -154,6 +154,15 @@ def test_personal_data(spark, docs, empty):
     assert find_personal_data(spark, empty).count() == 0
 
 
+def test_rare_credentials_among_many_numbers(spark):
+    # the tokens are made up for this test
+    r = random.Random(8)
+    texts = [f"token = {r.getrandbits(96):024x}" for _ in range(20)] + [f"order {r.randrange(10**8, 10**9)} shipped" for _ in range(20_000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {x.doc_id for x in find_personal_data(spark, rows).where("spans like '%other:%'").collect()}
+    assert got == set(range(20))
+
+
 def test_urls(spark):
     urls = ["http://A.net/x", "https://example.net/en/1", "http://m.example.com/de/", "http://net", None, "nothing"]
     rules = spark.createDataFrame(list(RULES), "rule string, verdict string")
