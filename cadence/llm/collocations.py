@@ -22,23 +22,26 @@ from cadence.llm.tables import Workspace
 from cadence.llm.words import chunks
 
 STOPS = b".,;:!?\n\x0b\x0c\r"
-GROUP_ROWS = 500_000         # counted suffixes a group's subtree is planned for; a group may hold about twice that
+GROUP_SUFFIXES = 2_000_000   # suffixes a group's subtree is planned for; a group may hold half as many more
 MIN_COUNT = 10
 MIN_SHARE = 50               # percent of a phrase's occurrences inside a longer one, from which the longer replaces it
 TOP = 2000
 
-_WORDS = ("first", "second", "third")
 _STOP_TABLE = bytes.maketrans(STOPS, b"." * len(STOPS))
-_BITS = 21
+_BITS = 21                                   # of a word's number while suffixes are counted; 0 is the end of a piece
 _FLUSH_SUFFIXES = 1 << 22
-_SLICE_BYTES = 1 << 21        # holds fewer new words than numbers are left after a flush
-_SUFFIXES = "lang string, first string, second string, third string, n long"
+_SLICE_BYTES = 1 << 21                       # holds fewer new words than numbers are left after a flush
+_COUNTS = "lang string, phrase string, n long"
 
 
 class _SuffixCounter:
-    """Suffixes of three words counted in memory; words have numbers below 2**21, 0 is a piece's end."""
+    """Suffixes of texts, cut after ``depth`` words and counted in memory; shorter than two words only for depth 1."""
 
-    def __init__(self):
+    def __init__(self, depth: int):
+        self.depth = depth
+        self.clear()
+
+    def clear(self) -> None:
         self.words, self.suffixes, self.held = {b".": 0}, {}, 0
 
     def add(self, lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
@@ -53,95 +56,106 @@ class _SuffixCounter:
                 yield from self.flush()
             number = self.words
             ids = np.fromiter((number.setdefault(w, len(number)) for w in tokens), np.int64, len(tokens))
-            second, third = ids[1:-1], ids[2:]
-            keys = ids[:-2] << (2 * _BITS) | second << _BITS | np.where(second == 0, 0, third)
-            self.suffixes.setdefault(lang, []).append(keys[ids[:-2] > 0])
+            first, second, third = ids[:-2], ids[1:-1], ids[2:]
+            if self.depth == 1:
+                keys = first[first > 0]
+            else:
+                keys = first << _BITS | second
+                if self.depth == 3:
+                    keys = keys << _BITS | third
+                keys = keys[(first > 0) & (second > 0)]
+            self.suffixes.setdefault(lang, []).append(keys)
             self.held += len(keys)
 
     def flush(self) -> Iterator[pa.RecordBatch]:
-        words = pa.array([b"", *list(self.words)[1:]], pa.binary()).cast(pa.string())
+        words = pa.array([None, *list(self.words)[1:]], pa.binary()).cast(pa.string())
         for lang, parts in self.suffixes.items():
             keys, counts = np.unique(np.concatenate(parts), return_counts=True)
             for i in range(0, len(keys), 1 << 16):
                 part = keys[i:i + (1 << 16)]
-                columns = [words.take(pa.array(part >> (_BITS * k) & ((1 << _BITS) - 1))) for k in (2, 1, 0)]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part), pa.string()), *columns, pa.array(counts[i:i + (1 << 16)])],
-                                                 ["lang", *_WORDS, "n"])
-        self.__init__()
-
+                own = [words.take(pa.array(part >> (_BITS * k) & ((1 << _BITS) - 1))) for k in reversed(range(self.depth))]
+                phrases = pc.binary_join_element_wise(*own, " ", null_handling="skip")
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(part), pa.string()), phrases, pa.array(counts[i:i + (1 << 16)])],
+                                                 ["lang", "phrase", "n"])
+        self.clear()
 
-def _count_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counter = _SuffixCounter()
-    for part, texts in chunks(batches):
-        of_lang = {}
-        for lang, text in zip(part.column("lang").to_pylist(), texts):
-            of_lang.setdefault(lang, []).append(text)
-        for lang, own in of_lang.items():
-            yield from counter.add(lang, own)
-    yield from counter.flush()
 
+def suffix_counts(texts: DataFrame, depth: int) -> DataFrame:
+    """``(lang, phrase, n)``: the suffixes of ``texts(lang, text)``, counted by each task for itself."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = _SuffixCounter(depth)
+        for part, own in chunks(batches):
+            of_lang = {}
+            for lang, text in zip(part.column("lang").to_pylist(), own):
+                of_lang.setdefault(lang, []).append(text)
+            for lang, own_texts in of_lang.items():
+                yield from counter.add(lang, own_texts)
+        yield from counter.flush()
 
-def _codes(column: pa.ChunkedArray) -> np.ndarray:
-    return column.combine_chunks().dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64)
+    return texts.mapInArrow(count, _COUNTS)
 
 
 def subtree(rows: pa.Table, min_count: int) -> pa.Table:
-    """Frequent phrases of a group, from a tree that is grown one word at a time.
-
-    A phrase shorter than the ``prefix`` that chose the group has suffixes in other groups
-    too; its row is this group's share, and is kept however small.
-    """
-    node, levels = _codes(rows["lang"]), []
-    for name in _WORDS:
-        code = _codes(rows[name])
-        _, first_row, node = np.unique(node * (code.max() + 1) + code, return_index=True, return_inverse=True)
+    """Frequent phrases of two and three words in a group of suffixes, from a tree that is grown one word at a time."""
+    words = pc.split_pattern(rows["phrase"].combine_chunks(), " ")
+    start, length = words.offsets.to_numpy()[:-1], np.diff(words.offsets.to_numpy())
+    coded = words.values.dictionary_encode()
+    code, vocabulary = coded.indices.to_numpy(), coded.dictionary
+    node = rows["lang"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+    levels, word = [], []
+    for k in range(3):
+        word.append(np.where(length > k, code[np.minimum(start + k, len(code) - 1)] + 1, 0))     # 0: the suffix has ended
+        _, first_row, node = np.unique(node * (len(vocabulary) + 1) + word[k], return_index=True, return_inverse=True)
         levels.append((first_row, node))
     leaf_rows, leaf = levels[-1]
     totals = np.bincount(leaf, rows["n"].to_numpy())                       # exact below 2**53
-    prefix, found = rows["prefix"].to_numpy(), []
-    for words in (2, 3):
-        first_row, node = levels[words - 1]
+    found = []
+    for depth in (2, 3):
+        first_row, node = levels[depth - 1]
         counts = np.bincount(node[leaf_rows], totals).astype(np.int64)
-        wanted = np.flatnonzero((counts >= min_count) | (prefix[first_row] > words))
-        phrases = rows.select(["lang", *_WORDS]).take(pa.array(first_row[wanted])).append_column("n", pa.array(counts[wanted]))
-        if words == 2:
-            phrases = phrases.set_column(3, "third", pa.array([""] * len(wanted), pa.string()))
-        found.append(phrases.filter(pc.not_equal(phrases[_WORDS[words - 1]], "")))
+        wanted = np.flatnonzero((counts >= min_count) & (word[depth - 1][first_row] > 0))
+        at = first_row[wanted]
+        phrases = pc.binary_join_element_wise(*(vocabulary.take(pa.array(word[k][at] - 1)) for k in range(depth)), " ")
+        found.append(pa.table([rows["lang"].take(pa.array(at)), phrases, pa.array(counts[wanted])], ["lang", "phrase", "n"]))
     return pa.concat_tables(found)
 
 
-def grouped_suffixes(work: Workspace, suffixes: DataFrame, firsts: DataFrame, group_rows: int) -> DataFrame:
-    """Add ``group`` and ``prefix``, the number of words that chose it, to the suffixes.
-
-    A prefix that is extended has more than ``group_rows`` rows, so there are few of them.
-    """
-    total = firsts.agg(F.sum("rows")).first()[0] or 0
-    groups = max(1, -(-2 * total // group_rows))
-    long = firsts.where(F.col("rows") > group_rows).select(F.col("lang").alias("l"), F.col("first").alias("f"), F.lit(True).alias("long"))
-    marked = suffixes.join(long, (F.col("lang") == F.col("l")) & (F.col("first") == F.col("f")), "left").drop("l", "f")
-    seconds = marked.where("long").groupBy("lang", "first", "second").agg(F.count("*").alias("rows")).where(F.col("rows") > group_rows)
-    longer = work.table(seconds.select(F.col("lang").alias("l"), F.col("first").alias("f"), F.col("second").alias("s"), F.lit(True).alias("longer")), "longer")
-    marked = marked.join(longer, (F.col("lang") == F.col("l")) & (F.col("first") == F.col("f")) & (F.col("second") == F.col("s")), "left")
-    prefix = F.when(F.col("longer"), 3).when(F.col("long"), 2).otherwise(1)
-    key = F.xxhash64("lang", "first", F.when(prefix > 1, F.col("second")), F.when(prefix > 2, F.col("third")))
-    return marked.select("lang", *_WORDS, "n", prefix.alias("prefix"), F.pmod(key, F.lit(groups)).alias("group"))
-
-
 def phrase_counts(spark: SparkSession, docs: DataFrame, lang: str = "lang", text: str = "text", min_count: int = MIN_COUNT,
-                  group_rows: int = GROUP_ROWS) -> tuple[DataFrame, DataFrame]:
+                  group_suffixes: int = GROUP_SUFFIXES) -> tuple[DataFrame, DataFrame]:
     """``(lang, words, phrase, count)`` of all phrases of up to three words that occur
     ``min_count`` times or more, and ``(lang, n)``, the number of all words of a language."""
     work = Workspace(spark, "phrases")
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).cast("binary").alias("text"))
-    suffixes = work.table(texts.mapInArrow(_count_suffixes, _SUFFIXES), "suffixes")
-    firsts = work.table(suffixes.groupBy("lang", "first").agg(F.sum("n").alias("n"), F.count("*").alias("rows")), "first-words")
-    parts = grouped_suffixes(work, suffixes, firsts, group_rows).groupBy("group").applyInArrow(
-        lambda rows: subtree(rows, min_count), _SUFFIXES)
-    longer = parts.groupBy("lang", *_WORDS).agg(F.sum("n").alias("count")).where(F.col("count") >= min_count)
-    words = F.when(F.col("third") == "", 2).otherwise(3)
-    phrases = longer.select("lang", words.alias("words"), F.rtrim(F.concat_ws(" ", *_WORDS)).alias("phrase"), "count")
-    single = firsts.where(F.col("n") >= min_count).select("lang", F.lit(1).alias("words"), F.col("first").alias("phrase"), F.col("n").alias("count"))
-    return work.table(single.unionByName(phrases), "phrases"), firsts.groupBy("lang").agg(F.sum("n").alias("n"))
+
+    def too_long(counts: DataFrame, name: str) -> DataFrame:
+        """Prefixes with more suffixes than a group may have; there are few of them."""
+        return work.table(counts.where(F.col("n") > group_suffixes).select(F.col("lang").alias("l"), F.col("phrase").alias(name), F.col("n").alias(f"n_{name}")), name)
+
+    def start(words: int) -> Column:
+        return F.substring_index("phrase", " ", words)
+
+    firsts = work.table(suffix_counts(texts, 1).groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "first-words")
+    long = too_long(firsts, "long")
+    # a pair is at most as frequent as its first word
+    pairs = suffix_counts(texts, 2) if not long.isEmpty() else firsts.limit(0)
+    longer = too_long(pairs.join(long, (F.col("lang") == F.col("l")) & (start(1) == F.col("long")), "left_semi")
+                      .groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "longer")
+
+    total = firsts.agg(F.sum("n")).first()[0] or 0
+    marked = (suffix_counts(texts, 3)
+              .join(long, (F.col("lang") == F.col("l")) & (start(1) == F.col("long")), "left").drop("l")
+              .join(longer, (F.col("lang") == F.col("l")) & (start(2) == F.col("longer")), "left").drop("l"))
+    prefix = F.when(F.col("longer").isNotNull(), F.col("phrase")).when(F.col("long").isNotNull(), start(2)).otherwise(start(1))
+    group = F.pmod(F.xxhash64("lang", prefix), F.lit(max(1, -(-2 * total // group_suffixes)))).cast("int")
+    grown = marked.select(group.alias("group"), "lang", "phrase", "n").groupBy("group").applyInArrow(lambda rows: subtree(rows, min_count), _COUNTS)
+
+    # an extended pair's suffixes lie in several groups; its count is known already
+    whole = grown.join(longer, (F.col("lang") == F.col("l")) & (F.col("phrase") == F.col("longer")), "left_anti")
+    known = longer.where(F.col("n_longer") >= min_count).select(F.col("l").alias("lang"), F.col("longer").alias("phrase"), F.col("n_longer").alias("n"))
+    counts = whole.unionByName(known).unionByName(firsts.where(F.col("n") >= min_count))
+    words = F.length("phrase") - F.length(F.replace("phrase", F.lit(" "), F.lit(""))) + 1
+    return (work.table(counts.select("lang", words.alias("words"), "phrase", F.col("n").alias("count")), "phrases"),
+            firsts.groupBy("lang").agg(F.sum("n").alias("n")))
 
 
 def score(together: Column, left: Column, right: Column) -> Column:
@@ -150,7 +164,7 @@ def score(together: Column, left: Column, right: Column) -> Column:
 
 
 def find_collocations(spark: SparkSession, docs: DataFrame, lang: str = "lang", text: str = "text", min_count: int = MIN_COUNT,
-                      group_rows: int = GROUP_ROWS) -> DataFrame:
+                      group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
     """Phrases of two or three words with their scores, for each language.
 
     Returns ``lang, phrase, a, l, r, n, score``: the phrase's count, those of its two parts,
@@ -160,7 +174,7 @@ def find_collocations(spark: SparkSession, docs: DataFrame, lang: str = "lang",
     over stops or line ends.  A null language is ``und``, a null text is empty, and every
     repeated row counts.
     """
-    counts, totals = phrase_counts(spark, docs, lang, text, min_count, group_rows)
+    counts, totals = phrase_counts(spark, docs, lang, text, min_count, group_suffixes)
     phrases = counts.where("words > 1").withColumn("w", F.split("phrase", " "))
 
     def joined(start: Column | int, length: Column | int) -> Column:

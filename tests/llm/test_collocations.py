@@ -41,8 +41,8 @@ def test_phrases(spark):
     docs = spark.createDataFrame(rows, SCHEMA)
     wanted = plain_version(rows, 10, 30)
     # a small budget extends common first words, and common pairs, by the next word
-    for group_rows in (500_000, 40, 5):
-        got = top_phrases(find_collocations(spark, docs, group_rows=group_rows), 30).collect()
+    for group_suffixes in (2_000_000, 200, 5):
+        got = top_phrases(find_collocations(spark, docs, group_suffixes=group_suffixes), 30).collect()
         assert sorted(map(tuple, got)) == wanted
     assert find_collocations(spark, docs.limit(0)).count() == 0
     assert phrase_counts(spark, docs.where("doc_id is null"))[0].count() == 0
