@@ -3,8 +3,8 @@
 Every position of a text starts a suffix, cut after three words.  The suffixes of a
 corpus form a tree whose node counts are phrase frequencies, and the tree is built in
 independent parts, as the ERA method does: suffixes are grouped by their first word so
-that a group fits a memory budget, a first word with too many suffixes is extended by its
-next word, and each group's subtree is built on its own.  Counts come from the leaf totals.
+that a group fits a memory budget, a first word with too many suffixes is extended by the
+words after it, and each group's subtree is built on its own.  Counts come from the leaf totals.
 """
 
 from __future__ import annotations
@@ -22,20 +22,20 @@ from cadence.llm.tables import Workspace
 from cadence.llm.words import chunks
 
 STOPS = b".,;:!?\n\x0b\x0c\r"
-GROUP_SUFFIXES = 2_000_000   # suffixes a group's subtree is planned for; a group may hold half as many more
+GROUP_SUFFIXES = 500_000   # suffixes a group's subtree is planned for; a group may hold half as many more
 MIN_COUNT = 10
 MIN_SHARE = 50               # percent of a phrase's occurrences inside a longer one, from which the longer replaces it
 TOP = 2000
 
 _STOP_TABLE = bytes.maketrans(STOPS, b"." * len(STOPS))
 _BITS = 21                                   # of a word's number while suffixes are counted; 0 is the end of a piece
-_FLUSH_SUFFIXES = 1 << 22
+_FLUSH_SUFFIXES = 1 << 21
 _SLICE_BYTES = 1 << 21                       # holds fewer new words than numbers are left after a flush
 _COUNTS = "lang string, phrase string, n long"
 
 
 class _SuffixCounter:
-    """Suffixes of texts, cut after ``depth`` words and counted in memory; shorter than two words only for depth 1."""
+    """First words of suffixes (depth 1), or suffixes of two words and more cut after three (depth 3), counted in memory."""
 
     def __init__(self, depth: int):
         self.depth = depth
@@ -60,10 +60,7 @@ class _SuffixCounter:
             if self.depth == 1:
                 keys = first[first > 0]
             else:
-                keys = first << _BITS | second
-                if self.depth == 3:
-                    keys = keys << _BITS | third
-                keys = keys[(first > 0) & (second > 0)]
+                keys = (first << (2 * _BITS) | second << _BITS | third)[(first > 0) & (second > 0)]
             self.suffixes.setdefault(lang, []).append(keys)
             self.held += len(keys)
 
@@ -96,7 +93,11 @@ def suffix_counts(texts: DataFrame, depth: int) -> DataFrame:
 
 
 def subtree(rows: pa.Table, min_count: int) -> pa.Table:
-    """Frequent phrases of two and three words in a group of suffixes, from a tree that is grown one word at a time."""
+    """Frequent phrases of two and three words in a group of suffixes, from a tree that is grown one word at a time.
+
+    A ``split`` row's first two words have suffixes in other groups too; their phrase's
+    count is this group's share, and is kept however small.
+    """
     words = pc.split_pattern(rows["phrase"].combine_chunks(), " ")
     start, length = words.offsets.to_numpy()[:-1], np.diff(words.offsets.to_numpy())
     coded = words.values.dictionary_encode()
@@ -109,11 +110,11 @@ def subtree(rows: pa.Table, min_count: int) -> pa.Table:
         levels.append((first_row, node))
     leaf_rows, leaf = levels[-1]
     totals = np.bincount(leaf, rows["n"].to_numpy())                       # exact below 2**53
-    found = []
+    split, found = rows["split"].to_numpy(), []
     for depth in (2, 3):
         first_row, node = levels[depth - 1]
         counts = np.bincount(node[leaf_rows], totals).astype(np.int64)
-        wanted = np.flatnonzero((counts >= min_count) & (word[depth - 1][first_row] > 0))
+        wanted = np.flatnonzero(((counts >= min_count) | (depth == 2) & split[first_row]) & (word[depth - 1][first_row] > 0))
         at = first_row[wanted]
         phrases = pc.binary_join_element_wise(*(vocabulary.take(pa.array(word[k][at] - 1)) for k in range(depth)), " ")
         found.append(pa.table([rows["lang"].take(pa.array(at)), phrases, pa.array(counts[wanted])], ["lang", "phrase", "n"]))
@@ -127,32 +128,23 @@ def phrase_counts(spark: SparkSession, docs: DataFrame, lang: str = "lang", text
     work = Workspace(spark, "phrases")
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).cast("binary").alias("text"))
 
-    def too_long(counts: DataFrame, name: str) -> DataFrame:
-        """Prefixes with more suffixes than a group may have; there are few of them."""
-        return work.table(counts.where(F.col("n") > group_suffixes).select(F.col("lang").alias("l"), F.col("phrase").alias(name), F.col("n").alias(f"n_{name}")), name)
-
-    def start(words: int) -> Column:
-        return F.substring_index("phrase", " ", words)
-
     firsts = work.table(suffix_counts(texts, 1).groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "first-words")
-    long = too_long(firsts, "long")
-    # a pair is at most as frequent as its first word
-    pairs = suffix_counts(texts, 2) if not long.isEmpty() else firsts.limit(0)
-    longer = too_long(pairs.join(long, (F.col("lang") == F.col("l")) & (start(1) == F.col("long")), "left_semi")
-                      .groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "longer")
-
+    # words with more suffixes than a group may have: few, as each stands for that many
+    long = work.table(firsts.where(F.col("n") > group_suffixes).select("lang", "phrase"), "long-first-words")
     total = firsts.agg(F.sum("n")).first()[0] or 0
-    marked = (suffix_counts(texts, 3)
-              .join(long, (F.col("lang") == F.col("l")) & (start(1) == F.col("long")), "left").drop("l")
-              .join(longer, (F.col("lang") == F.col("l")) & (start(2) == F.col("longer")), "left").drop("l"))
-    prefix = F.when(F.col("longer").isNotNull(), F.col("phrase")).when(F.col("long").isNotNull(), start(2)).otherwise(start(1))
-    group = F.pmod(F.xxhash64("lang", prefix), F.lit(max(1, -(-2 * total // group_suffixes)))).cast("int")
-    grown = marked.select(group.alias("group"), "lang", "phrase", "n").groupBy("group").applyInArrow(lambda rows: subtree(rows, min_count), _COUNTS)
 
-    # an extended pair's suffixes lie in several groups; its count is known already
-    whole = grown.join(longer, (F.col("lang") == F.col("l")) & (F.col("phrase") == F.col("longer")), "left_anti")
-    known = longer.where(F.col("n_longer") >= min_count).select(F.col("l").alias("lang"), F.col("longer").alias("phrase"), F.col("n_longer").alias("n"))
-    counts = whole.unionByName(known).unionByName(firsts.where(F.col("n") >= min_count))
+    suffixes = suffix_counts(texts, 3).withColumn("w", F.split("phrase", " "))
+    for k, name in enumerate(("first", "second")):
+        known = long.select(F.col("lang").alias("l"), F.col("phrase").alias(name))
+        suffixes = suffixes.join(known, (F.col("lang") == F.col("l")) & (F.col("w")[k] == F.col(name)), "left").drop("l")
+    # a long word's suffixes are grouped by their next word too; a pair is long only if both its words are
+    split = F.col("first").isNotNull() & F.col("second").isNotNull()
+    prefix = F.when(split, F.col("phrase")).when(F.col("first").isNotNull(), F.substring_index("phrase", " ", 2)).otherwise(F.col("w")[0])
+    group = F.pmod(F.xxhash64("lang", prefix), F.lit(max(1, -(-2 * total // group_suffixes)))).cast("int")
+    grown = suffixes.select(group.alias("group"), "lang", "phrase", "n", split.alias("split")).groupBy("group").applyInArrow(
+        lambda rows: subtree(rows, min_count), _COUNTS)
+    longer = grown.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    counts = longer.unionByName(firsts).where(F.col("n") >= min_count)
     words = F.length("phrase") - F.length(F.replace("phrase", F.lit(" "), F.lit(""))) + 1
     return (work.table(counts.select("lang", words.alias("words"), "phrase", F.col("n").alias("count")), "phrases"),
             firsts.groupBy("lang").agg(F.sum("n").alias("n")))
@@ -198,7 +190,7 @@ def top_phrases(phrases: DataFrame, top: int = TOP) -> DataFrame:
     """Each language's first phrases by score, count and text, with their ``rank``."""
     order = [F.desc("score"), F.desc("a"), "phrase"]
     # first within slices of a language, so that no task sorts all phrases of a common one
-    slices = phrases.withColumn("slice", F.pmod(F.xxhash64("phrase"), F.lit(256)))
+    slices = phrases.withColumn("slice", F.pmod(F.xxhash64("phrase"), F.lit(32)))
     first = slices.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "slice").orderBy(*order))).where(F.col("rank") <= top)
     ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long"))
     return ranked.where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -41,7 +41,7 @@ def test_phrases(spark):
     docs = spark.createDataFrame(rows, SCHEMA)
     wanted = plain_version(rows, 10, 30)
     # a small budget extends common first words, and common pairs, by the next word
-    for group_suffixes in (2_000_000, 200, 5):
+    for group_suffixes in (500_000, 200, 5):
         got = top_phrases(find_collocations(spark, docs, group_suffixes=group_suffixes), 30).collect()
         assert sorted(map(tuple, got)) == wanted
     assert find_collocations(spark, docs.limit(0)).count() == 0
