@@ -17,9 +17,9 @@ from cadence.operators import dashboard, leaderboards, projects, rollup
 from cadence.operators.sessions import coding_sessions, daily_summaries
 from cadence.plans.common import AS_OF, JUNE, heartbeats_with_durations
 from cadence.plans.rollup_store import RollupStore, partitioned_write
-from cadence.session import DRIVER_LISTING, run_dir, session_settings
+from cadence.session import run_dir
 from cadence.sources import payloads as payload_source
-from cadence.sources.heartbeats import clean_heartbeats
+from cadence.sources.heartbeats import clean_heartbeats, with_keys
 from cadence.sources.tables import Tables
 
 
@@ -45,6 +45,33 @@ def ingest_heartbeat_payloads(spark: SparkSession, data_dir: str, store_path: st
                                           quarantine_path or f"{base}/quarantine")
 
 
+def ingest_and_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw request bodies to stored heartbeats, sessions and daily summaries in one job.
+
+    All tables are published together under ``out_dir`` (``heartbeats``, ``rejected``,
+    ``sessions`` and ``daily_summaries``, by UTC day).  Later runs add only requests not seen
+    before; when there are none, nothing is written.  Returns the daily summaries.
+    """
+    t = Tables(spark, data_dir)
+    store = RollupStore(spark, out_dir or run_dir(spark, "ingest_rollup"), id_type="struct<request_id:bigint,position:int>")
+    tables = store.tables
+    known = tables.read("requests", payload_source.REQUEST_SCHEMA)
+    requests = payload_source.unique_requests(t.payloads).join(known, "request_id", "left_anti")
+    rows = payload_source.explode_payloads(requests, t.users).withColumn("heartbeat_id", F.struct("request_id", "position"))
+
+    def with_heartbeats(fresh: DataFrame) -> dict:
+        tables.write("heartbeats", fresh.select(*payload_source.OUTPUT_COLUMNS, utc_date(F.col("ts")).alias("date")))
+        tables.write("rejected", rows.where("reason is not null").select(
+            "request_id", "position", "user_id", "reason", F.current_date().alias("date")))
+        tables.write("requests", requests.select("request_id", utc_date(F.col("received_at")).alias("date")))
+        return {}
+
+    if not requests.isEmpty():
+        batch = 0 if tables.batch is None else tables.batch + 1
+        store.apply(batch, heartbeats=with_keys(rows.where("reason is null")), more=with_heartbeats)
+    return store.daily()
+
+
 # ------------------------------------------------------------ sessions and summaries
 
 
@@ -67,23 +94,21 @@ def incremental_rollup(spark: SparkSession, data_dir: str, cutoff: str = "2024-0
     """Fold late heartbeats into stored sessions and daily summaries, one UTC arrival
     day per batch, in order; returns the final daily summaries.
 
-    Stored state is built from cleaned heartbeats that arrived before ``cutoff``.
+    The first batch holds the cleaned heartbeats that arrived before ``cutoff``.
     Every batch is sessionized on its own up front, in one pass; then each
-    batch is merged into the store (see ``RollupStore.apply``), replacing
-    only the touched days, one commit per table per batch.
+    batch is merged into the store (see ``RollupStore.apply``), which reads and
+    replaces only the touched days and publishes both tables at once.
     """
     out = out_dir or run_dir(spark, "incremental")
     store = RollupStore(spark, out)
-    h = clean_heartbeats(spark, data_dir)
-    cut = instant(cutoff)
-    store.initialize(h.where(F.col("created_at") < F.lit(cut)))
-    late = h.where(F.col("created_at") >= F.lit(cut)).withColumn("arrival", utc_date(F.col("created_at")))
-    partitioned_write(rollup.session_state(late, batch="arrival"), "arrival").parquet(f"{out}/batches")
+    cut = F.lit(instant(cutoff))
+    arrival = F.when(F.col("created_at") < cut, utc_date(cut - F.expr("INTERVAL 1 DAY"))).otherwise(utc_date(F.col("created_at")))
+    h = clean_heartbeats(spark, data_dir).withColumn("arrival", arrival)
+    partitioned_write(rollup.session_state(h, batch="arrival"), "arrival").parquet(f"{out}/batches")
     batches = spark.read.parquet(f"{out}/batches")
     days = [r[0] for r in batches.select("arrival").distinct().orderBy("arrival").collect()]
-    with session_settings(spark, DRIVER_LISTING):
-        for i, day in enumerate(days):
-            store.apply(i, batch_state=batches.where(F.col("arrival") == F.lit(day)).drop("arrival"))
+    for i, day in enumerate(days):
+        store.apply(i, batch_state=batches.where(F.col("arrival") == F.lit(day)).drop("arrival"))
     return store.daily()
 
 

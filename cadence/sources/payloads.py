@@ -33,6 +33,8 @@ DEDUPE_KEY = ("user_id", "ts", "entity", "type", "category", "project", "branch"
 OUTPUT_COLUMNS = ("request_id", "position", "user_id", "ts", "entity", "type", "category", "project", "branch",
                   "language", "dependencies", "is_write", "lines", "project_root_count")
 
+REQUEST_SCHEMA = "request_id long, date date"        # ids of ingested requests by day received
+
 REASONS = ("empty_body", "unknown_user", "missing_time", "missing_entity", "missing_lines", "missing_root_count")
 
 

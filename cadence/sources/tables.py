@@ -53,3 +53,15 @@ def scan_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     for column, value in (where or {}).items():
         df = df.where(F.col(column).isNull() if value is None else F.col(column) == F.lit(value))
     return df.select(*columns) if columns else df
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder of Parquet files exists and has one."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as err:  # only a missing or empty folder is expected here
+        text = str(err)
+        if "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+            return False
+        raise

@@ -17,8 +17,7 @@ from cadence.functions.plans import UNLIMITED
 from cadence.functions.time import utc_date
 from cadence.operators.running import running_sum
 from cadence.operators.usage import daily_limit, normalized_type, with_plan
-from cadence.plans.rollup_store import _exists
-from cadence.sources.tables import read_table
+from cadence.sources.tables import path_exists, read_table
 from cadence.streaming.common import run_until_caught_up, table_stream
 
 
@@ -30,12 +29,12 @@ def meter_batch(spark: SparkSession, batch: DataFrame, users: DataFrame, root: s
     metered_path, counters_path = f"{root}/metered", f"{root}/counters"
     r = with_plan(batch.withColumn("limit_type", normalized_type(F.col("limit_type"))), users)
     r = r.withColumn("day", utc_date(F.col("ts")))
-    done = _exists(spark, metered_path) and spark.read.parquet(metered_path).where(
+    done = path_exists(spark, metered_path) and spark.read.parquet(metered_path).where(
         F.col("batch") == batch_id).limit(1).count() > 0
     if not done:
         r = running_sum(r, ["user_id", "limit_type", "day"], ["ts", "request_id"], F.lit(1),
                         F.floor(F.unix_seconds("ts") / 3600), "_pos")
-        if _exists(spark, counters_path):
+        if path_exists(spark, counters_path):
             prior = (spark.read.parquet(counters_path).where(F.col("batch_before") <= batch_id)
                      .groupBy("user_id", "limit_type", "day").agg(F.max("requests").alias("_prior")))
             r = r.join(prior, ["user_id", "limit_type", "day"], "left")

@@ -4,14 +4,15 @@ Stored heartbeats arrive as a stream.  Each micro-batch is de-duplicated
 (within the batch and against copies applied earlier) and merged into a
 ``RollupStore``, which keeps sessions and daily summaries equal to a full
 recomputation over everything received so far -- open sessions and late rows
-included -- and replaces only the touched days.  All per-batch outputs are
-keyed by batch id, so replaying a micro-batch after a failure is harmless.
+included -- and replaces only the touched days.  Each micro-batch publishes all
+its tables at once, so one that is stopped and run again neither loses nor
+repeats anything.
 
 ``stream_sessions`` additionally emits each session once it is closed: with
 a lateness bound ``L`` and the newest event time ``T`` seen, rows older than
 ``T - L`` are dropped (and counted), so a session whose end plus the gap lies
 before ``T - L`` can no longer change and is appended to the output.
-Closing the stream emits the sessions still open.
+Closing the stream returns the sessions still open as well.
 """
 
 from __future__ import annotations
@@ -21,26 +22,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.functions.time import utc_date
 from cadence.operators.sessions import DAILY_SUMMARIES_SQL
 from cadence.operators.timeline import SESSION_GAP_SECONDS
-from cadence.plans.rollup_store import RollupStore, _exists
+from cadence.operators.rollup import public_sessions
+from cadence.plans.rollup_store import RollupStore
 from cadence.sources.heartbeats import with_keys
 from cadence.sources.tables import read_table
 from cadence.streaming.common import run_until_caught_up, table_stream
 
-
-def _clean_batch(batch: DataFrame) -> DataFrame:
-    """Stored heartbeats of a micro-batch with their keys (copies are removed by the store)."""
-    return with_keys(batch)
-
-
-def _open_store(spark: SparkSession, root: str) -> RollupStore:
-    store = RollupStore(spark, root)
-    if not store.initialized():
-        store.initialize_empty()
-    return store
-
-
 # ---------------------------------------------------------------- daily summaries
 
 
@@ -68,28 +58,22 @@ def goal_progress_rows(daily: DataFrame, goals: DataFrame) -> DataFrame:
                     F.greatest(F.lit(0), F.col("target") - secs).cast("long").alias("remaining"))
 
 
+GOAL_SCHEMA = "user_id long, date date, seconds long, target long, progress double, remaining long"
+
+
 def stream_rollup(spark: SparkSession, heartbeats: DataFrame, root: str, checkpoint: str,
                   goals: DataFrame | None = None) -> RollupStore:
     """Keep sessions and daily summaries current from a heartbeat stream.
 
-    With ``goals``, live progress against the daily goal is kept too, for the
-    touched (user, day) pairs of each micro-batch, under ``root/goal_progress``.
+    With ``goals``, the store also holds ``goal_progress``, replaced on each touched day,
+    so that a user's day that leaves the summaries leaves it too.
     """
-    store = _open_store(spark, root)
+    store = RollupStore(spark, root)
+    by_day = {} if goals is None else {
+        "goal_progress": lambda daily: goal_progress_rows(daily.withColumnRenamed("date", "summary_date"), goals)}
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = store.apply(batch_id, heartbeats=_clean_batch(batch))
-        if goals is not None:
-            days = touched.select(F.col("summary_date").alias("date")).distinct()
-            rows = goal_progress_rows(store.daily().join(touched, ["user_id", "summary_date"], "left_semi"),
-                                      goals)
-            path = f"{root}/goal_progress"
-            if _exists(spark, path):
-                old = (spark.read.parquet(path).join(days, "date", "left_semi")
-                       .join(rows.select("user_id", "date"), ["user_id", "date"], "left_anti"))
-                rows = old.unionByName(rows.select(*old.columns))
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date")
-             .parquet(path))
+        store.apply(batch_id, heartbeats=with_keys(batch), by_day=by_day)
 
     run_until_caught_up(heartbeats.writeStream.foreachBatch(per_batch), checkpoint, "rollup")
     return store
@@ -108,89 +92,79 @@ def stream_goal_progress(spark: SparkSession, data_dir: str, out_dir: str,
     """Live per (user, day) coding seconds against the daily goal."""
     goals = read_table(spark, data_dir, "goals")
     stream = table_stream(spark, data_dir, "heartbeats", max_files_per_trigger)
-    stream_rollup(spark, stream, f"{out_dir}/store", f"{out_dir}/checkpoint", goals)
-    return spark.read.parquet(f"{out_dir}/store/goal_progress").select(
-        "user_id", "date", "seconds", "target", "progress", "remaining")
+    store = stream_rollup(spark, stream, f"{out_dir}/store", f"{out_dir}/checkpoint", goals)
+    return store.tables.read("goal_progress", GOAL_SCHEMA).select("user_id", "date", "seconds", "target", "progress", "remaining")
 
 
 # ---------------------------------------------------------------- closed sessions
 
 
+EMITTED_SCHEMA = ("user_id long, project string, start_time timestamp, end_time timestamp, duration long, branch string, "
+                  "languages array<string>, total_lines long, heartbeats long, date date")
+
+
 def stream_closed_sessions(spark: SparkSession, heartbeats: DataFrame, root: str, checkpoint: str,
                            lateness: timedelta = timedelta(days=1),
                            gap_seconds: int = SESSION_GAP_SECONDS) -> RollupStore:
     """Merge the stream into a store and append each session once it has closed.
 
-    Output folders under ``root``: ``emitted/batch=N`` (sessions closed by batch
-    N), ``progress/batch=N`` (newest event time), ``dropped/batch=N`` (count of
-    rows dropped as later than the lateness bound).
+    The store's table ``emitted`` only grows.  Its notes hold ``newest_us``, the newest event
+    time, and ``dropped``, the number of rows dropped as later than the lateness bound.
     """
-    store = _open_store(spark, root)
-    gap_us = gap_seconds * 1_000_000
+    store = RollupStore(spark, root)
     bound_us = int(lateness.total_seconds() * 1_000_000)
-    closes = F.unix_micros("end_time") + F.lit(gap_us)
-
-    def newest_before(batch_id: int) -> int | None:
-        path = f"{root}/progress"
-        if not _exists(spark, path):
-            return None
-        return spark.read.parquet(path).where(F.col("batch") < batch_id).agg(F.max("newest_us")).first()[0]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = newest_before(batch_id)
-        rows = with_keys(batch)
-        late = rows.limit(0)
-        if prev is not None:
-            late = rows.where(F.unix_micros("ts") < F.lit(prev - bound_us))
-            rows = rows.where(F.unix_micros("ts") >= F.lit(prev - bound_us))
-        late.agg(F.count(F.lit(1)).alias("dropped")).write.mode("overwrite") \
-            .parquet(f"{root}/dropped/batch={batch_id}")
-        store.apply(batch_id, heartbeats=rows)
-        seen = [t for t in (prev, rows.agg(F.max(F.unix_micros("ts"))).first()[0]) if t is not None]
-        newest = max(seen) if seen else None
-        spark.createDataFrame([(newest,)], "newest_us long").write.mode("overwrite") \
-            .parquet(f"{root}/progress/batch={batch_id}")
-        if newest is None:
+        if store.applied(batch_id):
             return
-        closed = store.sessions().where(closes < F.lit(newest - bound_us))
-        if prev is not None:
-            closed = closed.where(closes >= F.lit(prev - bound_us))
-        closed.write.mode("overwrite").parquet(f"{root}/emitted/batch={batch_id}")
+        before = store.tables.notes.get("newest_us")
+        rows = with_keys(batch)
+        on_time = F.lit(True) if before is None else F.unix_micros("ts") >= F.lit(before - bound_us)
+        dropped, newest = rows.agg(F.count_if(~on_time), F.max(F.unix_micros("ts"))).first()
+        newest = max((t for t in (before, newest) if t is not None), default=None)
+
+        def emit(_: DataFrame | None) -> dict:
+            if newest is not None:
+                closes = F.unix_micros("end_time") + F.lit(gap_seconds * 1_000_000)
+                state = store.tables.read("sessions", store.session_schema, pending=True)
+                closed = public_sessions(state).where(closes < F.lit(newest - bound_us))
+                if before is not None:
+                    closed = closed.where(closes >= F.lit(before - bound_us))
+                store.tables.write("emitted", closed.withColumn("date", utc_date(F.col("start_time"))))
+            return {"newest_us": newest, "dropped": store.tables.notes.get("dropped", 0) + dropped}
+
+        store.apply(batch_id, heartbeats=rows.where(on_time), more=emit)
 
     run_until_caught_up(heartbeats.writeStream.foreachBatch(per_batch), checkpoint, "closed_sessions")
     return store
 
 
-def close_sessions(spark: SparkSession, store: RollupStore, root: str,
-                   lateness: timedelta = timedelta(days=1), gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Close the stream: emit the sessions still open, return every emitted session."""
-    newest = (spark.read.parquet(f"{root}/progress").agg(F.max("newest_us")).first()[0]
-              if _exists(spark, f"{root}/progress") else None)
-    still_open = store.sessions()
+def close_sessions(store: RollupStore, lateness: timedelta = timedelta(days=1),
+                   gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Every emitted session and those still open.
+
+    The open ones are not written, so the stream can go on later without repeating them.
+    """
+    still_open, newest = store.sessions(), store.tables.notes.get("newest_us")
     if newest is not None:
         bound_us = int(lateness.total_seconds() * 1_000_000)
         still_open = still_open.where(
             F.unix_micros("end_time") + F.lit(gap_seconds * 1_000_000) >= F.lit(newest - bound_us))
-    still_open.write.mode("overwrite").parquet(f"{root}/emitted/batch=closed")
-    return spark.read.parquet(f"{root}/emitted").drop("batch")
+    return store.tables.read("emitted", EMITTED_SCHEMA).drop("date").unionByName(still_open)
 
 
 def stream_sessions(spark: SparkSession, data_dir: str, out_dir: str,
                     lateness: timedelta = timedelta(days=1), max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the heartbeat table, emit sessions as they close, close the stream and
-    return all emitted sessions."""
+    return all sessions."""
     stream = table_stream(spark, data_dir, "heartbeats", max_files_per_trigger)
-    root = f"{out_dir}/sessions"
-    store = stream_closed_sessions(spark, stream, root, f"{out_dir}/checkpoint", lateness)
-    return close_sessions(spark, store, root, lateness)
+    store = stream_closed_sessions(spark, stream, f"{out_dir}/sessions", f"{out_dir}/checkpoint", lateness)
+    return close_sessions(store, lateness)
 
 
 def dropped_late_rows(spark: SparkSession, out_dir: str) -> int:
     """Rows dropped as later than the lateness bound, over all micro-batches."""
-    path = f"{out_dir}/sessions/dropped"
-    if not _exists(spark, path):
-        return 0
-    return int(spark.read.parquet(path).agg(F.sum("dropped")).first()[0] or 0)
+    return RollupStore(spark, f"{out_dir}/sessions").tables.notes.get("dropped", 0)
 
 
 # DuckDB statement of the final live goal progress over the input tables.

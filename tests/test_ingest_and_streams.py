@@ -115,10 +115,9 @@ def test_batch_splits_do_not_change_sessions(spark, scratch):
         order = list(rows)
         random.Random(seed).shuffle(order)
         store = RollupStore(spark, tempfile.mkdtemp(dir=scratch))
-        store.initialize(cleaned(spark, order[:20]))
-        for i, part in enumerate((order[20:35], order[35:50], order[50:])):
+        for i, part in enumerate((order[:20], order[20:35], order[35:50], order[50:])):
             store.apply(i, batch_state=rollup.session_state(cleaned(spark, part)))
-        store.apply(2, batch_state=rollup.session_state(cleaned(spark, order[50:])))  # a replayed batch
+        store.apply(3, batch_state=rollup.session_state(cleaned(spark, order[50:])))  # a replayed batch
         want = sorted(map(tuple, full.collect()))
         assert sorted(map(tuple, store.daily().collect())) == want
         assert (sorted(map(tuple, store.sessions().collect()))
