@@ -2,8 +2,8 @@
 
 Messages are JSON objects with a ``type``: ``presence`` (with ``status``),
 ``activity`` or ``collaboration`` (with ``entity`` and ``action``) or
-``ping``.  Exact repeats are dropped by the stream's own de-duplication state
-(bounded by a watermark on the message time).
+``ping``.  The activity log drops exact repeats by the keys of the messages it
+stored for the same day, so a late message is kept, however late.
 
 Presence is a per-user state machine run by ``applyInPandasWithState`` with
 event-time timeouts: an activity message makes the user active and arms two
@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from cadence.functions.time import utc_date
+from cadence.plans.published import PublishedTables
 from cadence.streaming.common import run_until_caught_up, table_stream
 
 ACTIVITY_TYPES = ("activity", "collaboration")
@@ -47,6 +49,10 @@ def unique_messages(messages: DataFrame, lateness: str = "1 day") -> DataFrame:
     return messages.dropDuplicates(["user_id", "ts", "body"])
 
 
+MESSAGE_KEY_SCHEMA = "user_id long, ts timestamp, digest binary, date date"
+ACTIVITY_SCHEMA = "user_id long, ts timestamp, type string, entity string, action string, date date"
+
+
 def activity_rows(p: DataFrame) -> DataFrame:
     entity = F.col("doc")["entity"]
     return (p.where(F.col("mtype").isin(*ACTIVITY_TYPES) & entity.isNotNull() & (F.length(entity) > 0))
@@ -65,20 +71,34 @@ def routed_elsewhere(p: DataFrame) -> DataFrame:
     return p.where(F.col("mtype").isin(*ROUTED_ELSEWHERE)).select("user_id", "ts", "mtype", "body")
 
 
+def log_batch(tables: PublishedTables, batch: DataFrame, batch_id: int) -> None:
+    """Store one micro-batch of messages; one that was published before is left alone."""
+    if tables.batch is not None and batch_id <= tables.batch:
+        return
+    tables.discard()
+    date = utc_date(F.col("ts")).alias("date")
+    keyed = batch.withColumn("digest", F.unhex(F.sha2("body", 256))).dropDuplicates(["user_id", "ts", "digest"])
+    days = [r[0] for r in batch.select(date).distinct().collect()]                       # one value a day
+    stored = tables.read("keys", MESSAGE_KEY_SCHEMA, days)
+    new = keyed.join(stored, ["user_id", "ts", "digest"], "left_anti").persist()
+    p = parsed(new)
+    tables.write("activity", activity_rows(p).select("*", date))
+    tables.write("routed", routed_elsewhere(p).select("*", date))
+    tables.write("quarantine", quarantined(p).select("*", date))
+    tables.write("keys", new.select("user_id", "ts", "digest", date))
+    tables.publish(batch_id)
+    new.unpersist()
+
+
 def stream_activity_log(spark: SparkSession, data_dir: str, out_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Route streamed messages: activity rows stored, presence/ping routed on, malformed
-    ones quarantined (each output keyed by batch id).  Returns the stored rows."""
-    stream = unique_messages(table_stream(spark, data_dir, "messages", max_files_per_trigger))
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        p = parsed(batch)
-        activity_rows(p).write.mode("overwrite").parquet(f"{out_dir}/activity/batch={batch_id}")
-        routed_elsewhere(p).write.mode("overwrite").parquet(f"{out_dir}/routed/batch={batch_id}")
-        quarantined(p).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
-
-    run_until_caught_up(stream.writeStream.foreachBatch(per_batch), f"{out_dir}/checkpoint", "activity_log")
-    return spark.read.parquet(f"{out_dir}/activity").drop("batch")
+    ones quarantined (all published together).  Returns the stored rows."""
+    stream = table_stream(spark, data_dir, "messages", max_files_per_trigger)
+    tables = PublishedTables(spark, f"{out_dir}/store")
+    run_until_caught_up(stream.writeStream.foreachBatch(lambda batch, n: log_batch(tables, batch, n)),
+                        f"{out_dir}/checkpoint", "activity_log")
+    return tables.read("activity", ACTIVITY_SCHEMA).drop("date")
 
 
 # ---------------------------------------------------------------- presence
@@ -88,13 +108,18 @@ PRESENCE_STATE = "status string, idle_due long, offline_due long, version long"
 
 
 def presence_events(p: DataFrame) -> DataFrame:
-    """Relevant events: activity (makes active) or an announced status."""
+    """Relevant events: activity (makes active) or an announced status.
+
+    Of a user's events at one instant the one with the lowest ``priority`` counts.
+    """
     status = F.col("doc")["status"]
     is_activity = F.col("mtype").isin(*ACTIVITY_TYPES)
     is_presence = (F.col("mtype") == "presence") & status.isin(*STATUSES)
     return p.where(is_activity | is_presence).select(
         "user_id", "ts", F.when(is_activity, F.lit("activity")).otherwise(F.lit("presence")).alias("event"),
-        F.when(is_activity, F.lit("active")).otherwise(status).alias("status"), "body")
+        F.when(is_activity, F.lit("active")).otherwise(status).alias("status"),
+        F.when(is_activity, 3).otherwise(F.array_position(F.array(*map(F.lit, ("offline", "idle", "active"))), status) - 1)
+        .cast("int").alias("priority"))
 
 
 def _micros(values: pd.Series) -> list[int]:
@@ -132,7 +157,7 @@ def presence_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         fire(state.getCurrentWatermarkMs() * 1000, inclusive=True)
     else:
         events = pd.concat(list(batches), ignore_index=True)
-        events = events.assign(_us=_micros(events["ts"])).sort_values(["_us", "body"], kind="stable")
+        events = events.assign(_us=_micros(events["ts"])).sort_values(["_us", "priority"]).drop_duplicates("_us")
         for at_us, event, new in zip(events["_us"], events["event"], events["status"]):
             fire(at_us, inclusive=False)
             idle_due = off_due = None
@@ -190,8 +215,9 @@ def presence_changes(messages: DataFrame) -> DataFrame:
     activity event, idle and offline fire at +5 and +15 minutes unless the next
     event comes first.  Consecutive equal statuses collapse to the first.
     """
-    ev = presence_events(parsed(unique_messages(messages)))
-    w = Window.partitionBy("user_id").orderBy("ts", "body")
+    first = F.min_by(F.struct("event", "status"), "priority").alias("first")
+    ev = presence_events(parsed(messages)).groupBy("user_id", "ts").agg(first).select("user_id", "ts", "first.*")
+    w = Window.partitionBy("user_id").orderBy("ts")
     ev = ev.withColumn("_next", F.lead("ts").over(w))
 
     def timer(after: timedelta, name: str) -> Column:
@@ -201,9 +227,9 @@ def presence_changes(messages: DataFrame) -> DataFrame:
 
     points = F.filter(F.array(F.struct(F.col("ts"), F.col("status")), timer(IDLE_AFTER, "idle"),
                               timer(OFFLINE_AFTER, "offline")), lambda x: x.isNotNull())
-    seq = ev.select("user_id", "body", F.posexplode(points).alias("k", "p")).select(
-        "user_id", "body", "k", F.col("p.ts").alias("ts"), F.col("p.status").alias("status"))
-    w2 = Window.partitionBy("user_id").orderBy("ts", "body", "k")
+    seq = ev.select("user_id", F.explode(points).alias("p")).select(
+        "user_id", F.col("p.ts").alias("ts"), F.col("p.status").alias("status"))
+    w2 = Window.partitionBy("user_id").orderBy("ts")
     seq = seq.withColumn("_prev", F.lag("status").over(w2))
     return seq.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("status"))).select("user_id", "ts", "status")
 
