@@ -99,6 +99,39 @@ def language_share(sessions_in: DataFrame) -> DataFrame:
         F.coalesce(ratio_round(F.col("seconds"), F.col("_total"), 2, scale=100), F.lit(0.0)).alias("percent"))
 
 
+def session_language_breakdown(sessions: DataFrame) -> DataFrame:
+    """Per user and language: coding seconds, each session's split evenly across its languages."""
+    share = F.col("duration") / F.size("languages")
+    return (sessions.select("user_id", F.explode("languages").alias("language"), share.alias("seconds"))
+            .groupBy("user_id", "language").agg(F.sum("seconds").alias("seconds")))
+
+
+REPORT_DAYS = {"PRO": 180, "TEAM": 365, "ENTERPRISE": None}      # longest reporting period of each plan with reports
+
+
+def report_starts(users: DataFrame, time_range: TimeRange) -> DataFrame:
+    """``(user_id, report_start)`` for every user whose plan has reports."""
+    begin, end = F.lit(time_range.start), F.lit(time_range.end)
+    start = F.lit(None).cast("timestamp")
+    for plan, days in REPORT_DAYS.items():
+        earliest = begin if days is None else F.greatest(begin, end - F.expr(f"INTERVAL {days} DAYS"))
+        start = F.when(F.col("tier") == plan, earliest).otherwise(start)
+    return users.select("user_id", start.alias("report_start")).where(F.col("report_start").isNotNull())
+
+
+def custom_reports(sessions: DataFrame, users: DataFrame, time_range: TimeRange) -> DataFrame:
+    """Seconds, lines and languages of each entitled user's sessions that start in the report's period."""
+    reports = report_starts(users, time_range)
+    inside = sessions.where((F.col("start_time") >= F.lit(time_range.start)) & (F.col("start_time") < F.lit(time_range.end)))
+    # languages are few, so each user's rows are merged before the shuffle
+    totals = (inside.join(reports, "user_id").where(F.col("start_time") >= F.col("report_start")).groupBy("user_id")
+              .agg(F.sum("duration").alias("seconds"), F.sum("total_lines").alias("lines"),
+                   F.array_sort(F.array_distinct(F.flatten(F.collect_set("languages")))).alias("languages")))
+    return reports.join(totals, "user_id", "left").select(
+        "user_id", "report_start", F.coalesce("seconds", F.lit(0)).cast("long").alias("seconds"),
+        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"), F.coalesce("languages", F.array().cast("array<string>")).alias("languages"))
+
+
 def period_summary(daily: DataFrame, sessions: DataFrame, users: DataFrame, as_of, days: int = 7) -> DataFrame:
     """Per user: total, yesterday's total, mean per active day and session count for the
     last ``days`` days before ``as_of`` and the change against the preceding period."""
@@ -482,3 +515,19 @@ SELECT user_id, CAST(t1 AS BIGINT) AS total,
          AS sessions_change
 FROM j WHERE t1 + t0 + n1 + n0 + a1 + a0 > 0
 """
+
+SESSION_LANGUAGE_BREAKDOWN_SQL = f"""
+SELECT user_id, language, sum(share) AS seconds
+FROM (SELECT user_id, unnest(languages) AS language, duration / len(languages) AS share FROM ({CODING_SESSIONS_SQL}))
+GROUP BY 1, 2
+"""
+
+CUSTOM_REPORTS_SQL = f"""
+WITH r AS (SELECT user_id, CASE tier WHEN 'PRO' THEN TIMESTAMP '2024-01-03' ELSE TIMESTAMP '2024-01-01' END AS report_start
+           FROM users WHERE tier IN ('PRO', 'TEAM', 'ENTERPRISE')),
+s AS (SELECT s.* FROM ({CODING_SESSIONS_SQL}) s JOIN r USING (user_id) WHERE start_time >= report_start AND start_time < TIMESTAMP '2024-07-01'),
+l AS (SELECT user_id, list_sort(list(DISTINCT language)) AS languages FROM (SELECT user_id, unnest(languages) AS language FROM s) GROUP BY 1),
+t AS (SELECT user_id, sum(duration) AS seconds, sum(total_lines) AS lines FROM s GROUP BY 1)
+SELECT user_id, report_start, CAST(coalesce(seconds, 0) AS BIGINT) AS seconds, CAST(coalesce(lines, 0) AS BIGINT) AS lines, coalesce(languages, []) AS languages
+FROM r LEFT JOIN t USING (user_id) LEFT JOIN l USING (user_id)
+"""

@@ -155,6 +155,25 @@ def entitled_rows(df: DataFrame, users: DataFrame, feature: str = "reports") ->
     return df.join(allowed, "user_id", "left_semi")
 
 
+QUANTILES = (0.5, 0.95, 0.99)
+SLOW_MS = 500
+
+
+def request_latency(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per day and request type: requests, dropped and slow ones, and latency quantiles in ms.
+
+    Each task summarizes its rows in a sketch, and only sketches are shuffled, so a day with
+    most of the traffic costs no more than others.  A quantile's rank is off by at most
+    one in ``accuracy`` of the group; the counts are exact.
+    """
+    latency = (F.unix_micros("finished_at") - F.unix_micros("ts")) / 1000
+    r = requests.select(utc_date(F.col("ts")).alias("day"), F.lower(F.trim("limit_type")).alias("type"), latency.alias("ms"))
+    found = r.groupBy("day", "type").agg(
+        F.count("*").alias("requests"), F.count_if(F.col("ms").isNull()).alias("dropped"), F.count_if(F.col("ms") >= SLOW_MS).alias("slow"),
+        F.percentile_approx("ms", list(QUANTILES), accuracy).alias("q"))
+    return found.select("day", "type", "requests", "dropped", "slow", *(F.get("q", F.lit(i)).alias(f"p{round(100 * q)}") for i, q in enumerate(QUANTILES)))
+
+
 # DuckDB statement of request metering over the input tables (plan limits as
 # in PLAN_LIMITS); the tests compare the job with it.
 METER_REQUESTS_SQL = """

@@ -18,6 +18,11 @@ def meter_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.meter_requests(t.requests, t.users)
 
 
+def request_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily response times and dropped connections by request type."""
+    return usage.request_latency(Tables(spark, data_dir).requests)
+
+
 def plan_usage(spark: SparkSession, data_dir: str, as_of=USAGE_DAY) -> DataFrame:
     t = Tables(spark, data_dir)
     return usage.plan_usage(t.requests, t.users, t.projects, as_of)

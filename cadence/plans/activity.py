@@ -119,6 +119,17 @@ def language_share(spark: SparkSession, data_dir: str, time_range: TimeRange = J
     return stats.language_share(ses.sessions_in_range(sessions(spark, data_dir), time_range))
 
 
+def session_language_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds per user and language, sessions split evenly across their languages."""
+    return stats.session_language_breakdown(sessions(spark, data_dir))
+
+
+def custom_reports(spark: SparkSession, data_dir: str, start: str = "2024-01-01", end: str = "2024-07-01") -> DataFrame:
+    """Activity report of every entitled user, no longer than the plan's reporting period."""
+    r = TimeRange.between(start, end, end_inclusive=False)
+    return stats.custom_reports(sessions(spark, data_dir), Tables(spark, data_dir).users, r)
+
+
 def period_summary(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     s = sessions(spark, data_dir)
     return stats.period_summary(ses.daily_summaries(s), s, Tables(spark, data_dir).users, as_of)
