@@ -195,12 +195,15 @@ def named_range(name: str, as_of: InstantLike) -> TimeRange:
 
     Names: today, last_24_hours, last_7_days, last_30_days (30_days),
     last_90_days (90_days), last_6_months, last_year (1_year), this_week (from
-    Sunday 00:00), this_month, all_years (from each user's sign-up).  Unknown
+    Sunday 00:00), this_month, a year such as 2024 (its whole days, wherever
+    ``as_of`` is), all_years (from each user's sign-up).  Unknown
     names raise ``ValueError``.
     """
     key = _RANGE_ALIASES.get(name, name)
     now = instant(as_of)
     midnight = datetime(now.year, now.month, now.day, tzinfo=UTC)
+    if key.isdigit() and len(key) == 4:
+        return calendar_year(int(key))
     if key == "today":
         start = midnight
     elif key == "last_24_hours":
@@ -227,6 +230,16 @@ def named_range(name: str, as_of: InstantLike) -> TimeRange:
     return TimeRange(start, now, True, name=name)
 
 
+def day_start(at: datetime) -> datetime:
+    """Midnight (UTC) of an instant's day."""
+    return at.replace(hour=0, minute=0, second=0, microsecond=0)
+
+
+def calendar_year(year: int) -> TimeRange:
+    """All days of a year."""
+    return TimeRange.dates(f"{year}-01-01", f"{year}-12-31")
+
+
 def trailing(as_of: InstantLike, days: float) -> TimeRange:
     """``[as_of - days, as_of]`` inclusive."""
     now = instant(as_of)

@@ -161,8 +161,7 @@ def complexity_trend(h: DataFrame) -> DataFrame:
     g = f.groupBy("user_id", "date").agg(_long(F.sum("size")).alias("_s"), _long(F.sum("langs")).alias("_l"),
                                          _long(F.sum("edits")).alias("_e"), F.count(F.lit(1)).alias("files"))
     ms, ml = ratio_round(F.col("_s"), F.col("files"), 2), ratio_round(F.col("_l"), F.col("files"), 2)
-    flag = (F.when(exact_ratio(F.col("_s"), F.col("files")) > 500, "high_complexity")
-            .when(exact_ratio(F.col("_l"), F.col("files")) > 2, "multi_language"))
+    flag = F.when(ms > 500, "high_complexity").when(ml > 2, "multi_language")
     return g.select("user_id", "date", ms.alias("mean_size"), ml.alias("mean_languages"),
                     ratio_round(F.col("_e"), F.col("files"), 2).alias("mean_edits"), "files", flag.alias("flag"))
 
@@ -354,7 +353,7 @@ g AS (SELECT user_id, date, sum(size) AS s, sum(langs) AS l, sum(edits) AS e, co
 SELECT user_id, date, CAST((200 * s + files) // (2 * files) AS DOUBLE) / 100 AS mean_size,
        CAST((200 * l + files) // (2 * files) AS DOUBLE) / 100 AS mean_languages,
        CAST((200 * e + files) // (2 * files) AS DOUBLE) / 100 AS mean_edits, files,
-       CASE WHEN s > 500 * files THEN 'high_complexity' WHEN l > 2 * files THEN 'multi_language' END AS flag
+       CASE WHEN 1000 * s >= 500005 * files THEN 'high_complexity' WHEN 1000 * l >= 2005 * files THEN 'multi_language' END AS flag
 FROM g
 """
 

@@ -20,37 +20,40 @@ from cadence.operators.sessions import CODING_SESSIONS_SQL, DAILY_SUMMARIES_SQL
 MEDALS = {1: "gold", 2: "silver", 3: "bronze"}
 
 
-def competition_rank(totals: DataFrame, value: str = "seconds", partition: tuple[str, ...] = ()) -> DataFrame:
-    """Add ``rank`` = 1 + rows (in the same partition) with a strictly greater ``value``."""
-    hist = totals.groupBy(*partition, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*partition).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("rank", (F.lit(1) + F.coalesce(F.sum("_n").over(w), F.lit(0))).cast("long")).drop("_n")
-    return totals.join(hist, [*partition, value])
+BLOCK = 1 << 15      # values ranked together; totals in seconds make about a thousand blocks a year
 
 
-def totals_from_daily(daily: DataFrame, time_range: TimeRange, fanout_sessions: DataFrame | None = None
-                      ) -> DataFrame:
-    """Per user: seconds and days from daily summaries whose date is in range.
+def competition_rank(totals: DataFrame, value: str = "seconds", partition: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``rank`` = 1 + rows (in the same partition) with a strictly greater ``value``.
 
-    With ``fanout_sessions``, each daily total is counted once per session of
-    that user and day, which reproduces totals computed by joining daily
-    summaries to the sessions of each day (kept for comparison with such
-    dashboards).
+    Distinct values are counted and cut into blocks.  A value's rank follows from the values
+    above it in its block and the number of rows in higher blocks.
     """
+    hist = totals.groupBy(*partition, value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_block", F.floor(F.col(value) / BLOCK))
+    blocks = hist.groupBy(*partition, "_block").agg(F.sum("_n").alias("_n"))
+    every = F.collect_list(F.struct("_block", "_n"))
+    above = blocks.groupBy(*partition).agg(every.alias("_all")).select(*partition, "_all", F.explode("_all._block").alias("_block")).select(
+        *partition, "_block", F.aggregate(F.filter("_all", lambda b: b["_block"] > F.col("_block")), F.lit(0).cast("long"), lambda n, b: n + b["_n"]).alias("_above"))
+    w = Window.partitionBy(*partition, "_block").orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    within = hist.withColumn("_within", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    ranks = within.join(above, [*partition, "_block"]).select(*partition, value, (1 + F.col("_within") + F.col("_above")).cast("long").alias("rank"))
+    return totals.join(ranks, [*partition, value])
+
+
+def totals_from_daily(daily: DataFrame, time_range: TimeRange) -> DataFrame:
+    """Per user: seconds and days from daily summaries whose date is in range."""
     d = daily.where(time_range.contains_date(F.col("summary_date")))
-    seconds = F.col("total_duration")
-    if fanout_sessions is not None:
-        per_day = fanout_sessions.groupBy("user_id", utc_date(F.col("start_time")).alias("summary_date")).agg(
-            F.count(F.lit(1)).alias("_fan"))
-        d = d.join(per_day, ["user_id", "summary_date"])
-        seconds = seconds * F.col("_fan")
-    return d.groupBy("user_id").agg(F.sum(seconds).cast("long").alias("seconds"), F.count(F.lit(1)).alias("days"))
+    return d.groupBy("user_id").agg(F.sum("total_duration").cast("long").alias("seconds"), F.count(F.lit(1)).alias("days"))
+
+
+def in_language(sessions: DataFrame, language: str | None) -> DataFrame:
+    """Sessions that used ``language`` (none/''/'all': every session)."""
+    return sessions if _no_language_filter(language) else sessions.where(F.array_contains("languages", F.lit(language)))
 
 
 def totals_from_sessions(sessions: DataFrame, time_range: TimeRange, language: str | None) -> DataFrame:
     """Per user: seconds of sessions starting in range that used ``language``; days = start dates."""
-    s = sessions.where(time_range.contains(F.col("start_time")))
-    s = s.where(F.array_contains("languages", F.lit(language)))
+    s = in_language(sessions.where(time_range.contains(F.col("start_time"))), language)
     return s.groupBy("user_id").agg(F.sum("duration").cast("long").alias("seconds"),
                                     F.countDistinct(utc_date(F.col("start_time"))).alias("days"))
 
@@ -63,18 +66,16 @@ def _board(totals: DataFrame, users: DataFrame, limit: int) -> DataFrame:
     public = users.where(~F.col("is_private")).select("user_id", "username")
     top = (totals.where(F.col("seconds") > 0).join(public, "user_id")
            .orderBy(F.col("seconds").desc(), F.col("user_id").asc()).limit(limit))
-    # At most ``limit`` rows remain, so a single-partition window is bounded.
-    ranked = top.withColumn("rank", F.rank().over(Window.orderBy(F.col("seconds").desc())))
+    ranked = competition_rank(top)
     medal = F.when(F.col("rank") == 1, MEDALS[1]).when(F.col("rank") == 2, MEDALS[2]).when(F.col("rank") == 3,
                                                                                             MEDALS[3])
     return ranked.select("user_id", "username", "seconds", F.col("days").cast("long").alias("days"),
                          F.col("rank").cast("int").alias("rank"), medal.alias("medal"))
 
 
-def leaderboard(daily: DataFrame, users: DataFrame, time_range: TimeRange, limit: int = 100,
-                fanout_sessions: DataFrame | None = None) -> DataFrame:
+def leaderboard(daily: DataFrame, users: DataFrame, time_range: TimeRange, limit: int = 100) -> DataFrame:
     """Top ``limit`` rows of public users by seconds (> 0), with competition rank and medals."""
-    return _board(totals_from_daily(daily, time_range, fanout_sessions), users, limit)
+    return _board(totals_from_daily(daily, time_range), users, limit)
 
 
 def language_leaderboard(daily: DataFrame, sessions: DataFrame, users: DataFrame, time_range: TimeRange,
@@ -85,18 +86,19 @@ def language_leaderboard(daily: DataFrame, sessions: DataFrame, users: DataFrame
     return _board(totals_from_sessions(sessions, time_range, language), users, limit)
 
 
-def leaderboard_languages(board: DataFrame, sessions: DataFrame, time_range: TimeRange) -> DataFrame:
+def leaderboard_languages(board: DataFrame, sessions: DataFrame, time_range: TimeRange, language: str | None = None) -> DataFrame:
     """Seconds per session language for each leaderboard user (board holds at most 100 rows)."""
     s = (sessions.where(time_range.contains(F.col("start_time")))
          .join(F.broadcast(board.select("user_id")), "user_id", "left_semi"))
-    return (s.select("user_id", F.explode("languages").alias("language"), "duration")
+    spent = s.select("user_id", F.explode("languages").alias("language"), "duration")
+    return ((spent if _no_language_filter(language) else spent.where(F.col("language") == F.lit(language)))
             .groupBy("user_id", "language").agg(F.sum("duration").cast("long").alias("seconds")))
 
 
 def user_rank(daily: DataFrame, sessions: DataFrame, time_range: TimeRange,
-              language: str | None = None, fanout_sessions: DataFrame | None = None) -> DataFrame:
+              language: str | None = None) -> DataFrame:
     """Every user with seconds > 0 (private included) with a global competition rank."""
-    totals = (totals_from_daily(daily, time_range, fanout_sessions) if _no_language_filter(language)
+    totals = (totals_from_daily(daily, time_range) if _no_language_filter(language)
               else totals_from_sessions(sessions, time_range, language))
     totals = totals.where(F.col("seconds") > 0).select("user_id", "seconds",
                                                        F.col("days").cast("long").alias("days"))

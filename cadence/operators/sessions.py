@@ -101,14 +101,15 @@ def activity_blocks(h: DataFrame, day, slice_by: str = "project", writes_only: b
     frags = t.groupBy("user_id", "hour_bucket", "_local").agg(
         F.min("ts").alias("_start"), F.max("ts").alias("_end"), F.count(F.lit(1)).alias("_n"),
         F.min_by("_slice", F.struct("ts", "heartbeat_id")).alias("_value"))
-    # Fragment 0 of a bucket continues the block of the previous bucket.
-    opens = F.when(F.col("_local") > 0, F.col("_start"))
+    # Fragment 0 of a bucket continues the block of the previous bucket.  Blocks are
+    # numbered, as two may start at the same instant.
+    opens = (F.col("_local") > 0).cast("int")
     fw = Window.partitionBy("user_id").orderBy("hour_bucket", "_local")
-    frags = frags.withColumn("start_time", F.max(opens).over(fw.rowsBetween(Window.unboundedPreceding,
+    frags = frags.withColumn("_block", F.sum(opens).over(fw.rowsBetween(Window.unboundedPreceding,
                                                                             Window.currentRow)))
-    blocks = frags.groupBy("user_id", "start_time").agg(
-        F.max("_end").alias("_end"), F.sum("_n").cast("long").alias("heartbeats"),
-        F.min_by("_value", "_start").alias("slice_value"))
+    blocks = frags.groupBy("user_id", "_block").agg(
+        F.min("_start").alias("start_time"), F.max("_end").alias("_end"), F.sum("_n").cast("long").alias("heartbeats"),
+        F.min_by("_value", F.struct("hour_bucket", "_local")).alias("slice_value"))
     return blocks.select(
         "user_id", "start_time", ceil_seconds(micros_between(F.col("_end"), F.col("start_time"))).alias("duration"),
         "slice_value", "heartbeats")

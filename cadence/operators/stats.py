@@ -173,13 +173,14 @@ def period_summary(daily: DataFrame, sessions: DataFrame, users: DataFrame, as_o
         z("n1").cast("long").alias("sessions"), change(z("n1"), z("n0")).alias("sessions_change"))
 
 
-def activity_heatmap(daily: DataFrame, users: DataFrame, year: int = 2024) -> DataFrame:
-    """Every date of ``year`` for every user, with that day's seconds (0 when idle).
+def activity_heatmap(daily: DataFrame, users: DataFrame, time_range: TimeRange) -> DataFrame:
+    """Every date of the range for every user, with that day's seconds (0 when idle).
 
     The date spine is generated per user with ``sequence`` (no cross join).
     """
-    spine = users.select("user_id", F.explode(F.sequence(F.lit(f"{year}-01-01").cast("date"),
-                                                         F.lit(f"{year}-12-31").cast("date"))).alias("date"))
+    last = time_range.end if time_range.end_inclusive else time_range.end - timedelta(microseconds=1)
+    days = F.sequence(date_lit(as_date(time_range.start)), date_lit(as_date(last)))
+    spine = users.select("user_id", F.explode(days).alias("date"))
     d = daily.select("user_id", F.col("summary_date").alias("date"), "total_duration")
     return (spine.join(d, ["user_id", "date"], "left")
             .select("user_id", "date", F.coalesce("total_duration", F.lit(0)).cast("long").alias("seconds")))

@@ -13,9 +13,15 @@ USAGE_DAY = "2024-06-28"
 
 
 def meter_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Admit or deny every logged request against its daily plan quota."""
-    t = Tables(spark, data_dir)
-    return usage.meter_requests(t.requests, t.users)
+    """Admit or deny every logged request against its daily plan quota.
+
+    Writes the decisions and the usage counters per user, type and day.
+    """
+    out, t = run_dir(spark, "metering"), Tables(spark, data_dir)
+    usage.meter_requests(t.requests, t.users).write.parquet(f"{out}/requests")
+    metered = spark.read.parquet(f"{out}/requests")
+    usage.daily_usage_counters(metered).write.parquet(f"{out}/daily_counters")
+    return metered
 
 
 def request_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +59,12 @@ def entitled_reports(spark: SparkSession, data_dir: str, feature: str = "reports
 
 
 def subscription_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return billing.subscription_state(t.users, t.billing_events)
+    """Every user's current subscription; a users table that holds it is written, the input stays as it is."""
+    out, users = run_dir(spark, "subscriptions"), Tables(spark, data_dir).users
+    state = billing.subscription_state(users, Tables(spark, data_dir).billing_events)
+    kept = [c for c in users.columns if c == "user_id" or c not in state.columns]
+    users.select(*kept).join(state, "user_id").select(*users.columns).write.parquet(f"{out}/users")
+    return spark.read.parquet(f"{out}/users").select(*state.columns)
 
 
 def invoice_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

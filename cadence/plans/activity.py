@@ -8,9 +8,11 @@ sessions sessionize the whole table first so sessions are never cut at an edge.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.functions.time import TimeRange, named_range, trailing
+from cadence.functions.time import TimeRange, calendar_year, day_start, instant, named_range, trailing
 from cadence.operators import dashboard, leaderboards, projects, sessions as ses, stats, timeline
 from cadence.plans.common import AS_OF, JUNE, JUNE_DAYS, daily, heartbeats, heartbeats_with_durations, sessions
 from cadence.sources import heartbeats as hb
@@ -82,7 +84,8 @@ def daily_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessions_in_range(spark: SparkSession, data_dir: str, start="2024-06-01", end="2024-07-01",
                       project: str | None = None, branches: list[str] | None = None) -> DataFrame:
     """Sessions starting in ``[start, end]``, optionally one project and some branches."""
-    s = ses.sessions_in_range(sessions(spark, data_dir), TimeRange.between(start, end), project, branches)
+    r = TimeRange.between(start, end)
+    s = ses.sessions_in_range(sessions(spark, data_dir, r.start), r, project, branches)
     return s.select("user_id", "project", "start_time", "duration", "branch")
 
 
@@ -103,11 +106,11 @@ def recent_sessions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 def summary_breakdown(spark: SparkSession, data_dir: str, time_range: TimeRange = JUNE) -> DataFrame:
     """Per user seconds and share by category, project, language and branch."""
-    return stats.summary_breakdown(ses.sessions_in_range(sessions(spark, data_dir), time_range))
+    return stats.summary_breakdown(ses.sessions_in_range(sessions(spark, data_dir, time_range.start), time_range))
 
 
 def summary_totals(spark: SparkSession, data_dir: str, time_range: TimeRange = JUNE) -> DataFrame:
-    return stats.summary_totals(ses.sessions_in_range(sessions(spark, data_dir), time_range),
+    return stats.summary_totals(ses.sessions_in_range(sessions(spark, data_dir, time_range.start), time_range),
                                 time_range.whole_days())
 
 
@@ -116,7 +119,7 @@ def environment_breakdown(spark: SparkSession, data_dir: str, time_range: TimeRa
 
 
 def language_share(spark: SparkSession, data_dir: str, time_range: TimeRange = JUNE) -> DataFrame:
-    return stats.language_share(ses.sessions_in_range(sessions(spark, data_dir), time_range))
+    return stats.language_share(ses.sessions_in_range(sessions(spark, data_dir, time_range.start), time_range))
 
 
 def session_language_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,20 +130,22 @@ def session_language_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_reports(spark: SparkSession, data_dir: str, start: str = "2024-01-01", end: str = "2024-07-01") -> DataFrame:
     """Activity report of every entitled user, no longer than the plan's reporting period."""
     r = TimeRange.between(start, end, end_inclusive=False)
-    return stats.custom_reports(sessions(spark, data_dir), Tables(spark, data_dir).users, r)
+    return stats.custom_reports(sessions(spark, data_dir, r.start), Tables(spark, data_dir).users, r)
 
 
-def period_summary(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    s = sessions(spark, data_dir)
-    return stats.period_summary(ses.daily_summaries(s), s, Tables(spark, data_dir).users, as_of)
+def period_summary(spark: SparkSession, data_dir: str, as_of=AS_OF, days: int = 7) -> DataFrame:
+    s = sessions(spark, data_dir, day_start(instant(as_of) - timedelta(days=2 * days)))
+    return stats.period_summary(ses.daily_summaries(s), s, Tables(spark, data_dir).users, as_of, days)
 
 
-def activity_heatmap(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    return stats.activity_heatmap(daily(spark, data_dir), Tables(spark, data_dir).users, year)
+def activity_heatmap(spark: SparkSession, data_dir: str, year: int | None = 2024, as_of=AS_OF) -> DataFrame:
+    """Seconds of every day of a calendar year, or without ``year`` of the year up to ``as_of``."""
+    r = named_range("last_year", as_of) if year is None else calendar_year(year)
+    return stats.activity_heatmap(daily(spark, data_dir, day_start(r.start)), Tables(spark, data_dir).users, r)
 
 
 def range_stats(spark: SparkSession, data_dir: str, time_range: TimeRange = JUNE_DAYS) -> DataFrame:
-    return stats.range_stats(daily(spark, data_dir), time_range)
+    return stats.range_stats(daily(spark, data_dir, time_range.start), time_range)
 
 
 def daily_activity(spark: SparkSession, data_dir: str, time_range: TimeRange | None = None) -> DataFrame:
@@ -177,36 +182,40 @@ def goal_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaderboard(spark: SparkSession, data_dir: str, time_range: TimeRange = JUNE_DAYS, limit: int = 100) -> DataFrame:
     """Top public users by coding time with competition ranks and medals."""
-    return leaderboards.leaderboard(daily(spark, data_dir), Tables(spark, data_dir).users, time_range, limit)
+    return leaderboards.leaderboard(daily(spark, data_dir, time_range.start), Tables(spark, data_dir).users, time_range, limit)
 
 
 def language_leaderboard(spark: SparkSession, data_dir: str, language: str | None = "Python",
                          time_range: TimeRange = JUNE_DAYS, limit: int = 100) -> DataFrame:
-    s = sessions(spark, data_dir)
+    s = sessions(spark, data_dir, time_range.start)
     return leaderboards.language_leaderboard(ses.daily_summaries(s), s, Tables(spark, data_dir).users, time_range,
                                              language, limit)
 
 
-def leaderboard_languages(spark: SparkSession, data_dir: str, time_range: TimeRange = JUNE_DAYS) -> DataFrame:
-    s = sessions(spark, data_dir)
-    board = leaderboards.leaderboard(ses.daily_summaries(s), Tables(spark, data_dir).users, time_range)
-    return leaderboards.leaderboard_languages(board, s, time_range)
+def leaderboard_languages(spark: SparkSession, data_dir: str, time_range: TimeRange = JUNE_DAYS,
+                          language: str | None = None) -> DataFrame:
+    """Seconds per language of the users on the leaderboard, or on that of one ``language``."""
+    s = sessions(spark, data_dir, time_range.start)
+    board = leaderboards.language_leaderboard(ses.daily_summaries(s), s, Tables(spark, data_dir).users, time_range, language)
+    return leaderboards.leaderboard_languages(board, s, time_range, language)
 
 
 def user_rank(spark: SparkSession, data_dir: str, time_range: TimeRange = JUNE_DAYS,
               language: str | None = None) -> DataFrame:
-    s = sessions(spark, data_dir)
+    s = sessions(spark, data_dir, time_range.start)
     return leaderboards.user_rank(ses.daily_summaries(s), s, time_range, language)
 
 
 def leaderboard_page(spark: SparkSession, data_dir: str, page: int = 1, limit: int = 10, viewer: int = 7,
                      time_range: TimeRange = JUNE_DAYS) -> DataFrame:
-    return leaderboards.leaderboard_page(daily(spark, data_dir), Tables(spark, data_dir).users, time_range, viewer,
+    return leaderboards.leaderboard_page(daily(spark, data_dir, time_range.start), Tables(spark, data_dir).users, time_range, viewer,
                                          page, limit)
 
 
-def rank_history(spark: SparkSession, data_dir: str, time_range: TimeRange = JUNE_DAYS) -> DataFrame:
-    return leaderboards.rank_history(daily(spark, data_dir), time_range)
+def rank_history(spark: SparkSession, data_dir: str, time_range: TimeRange = JUNE_DAYS, language: str | None = None) -> DataFrame:
+    """Ranks within every day, of all time or of time in sessions that used one ``language``."""
+    s = leaderboards.in_language(sessions(spark, data_dir, time_range.start), language)
+    return leaderboards.rank_history(ses.daily_summaries(s), time_range)
 
 
 def available_languages(spark: SparkSession, data_dir: str) -> DataFrame:

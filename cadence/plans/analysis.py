@@ -97,28 +97,31 @@ def work_profile_summary(spark: SparkSession, data_dir: str, time_range: TimeRan
 # ------------------------------------------------------------ reports
 
 
+def in_project(rows: DataFrame, project: str | None) -> DataFrame:
+    """Rows of one project by name; all rows without one."""
+    return rows if project is None else rows.where(F.col("project") == F.lit(project))
+
+
 def team_performance(spark: SparkSession, data_dir: str, time_range: TimeRange = JUNE,
                      project: str | None = None) -> DataFrame:
-    hd = heartbeats_with_durations(spark, data_dir, time_range)
-    if project is not None:
-        hd = hd.where(F.col("project") == F.lit(project))
+    hd = in_project(heartbeats_with_durations(spark, data_dir, time_range), project)
     return reports.team_performance(hd, Tables(spark, data_dir).users, time_range.whole_days())
 
 
-def team_performance_summary(spark: SparkSession, data_dir: str, time_range: TimeRange = JUNE) -> DataFrame:
-    return reports.team_performance_summary(team_performance(spark, data_dir, time_range))
+def team_performance_summary(spark: SparkSession, data_dir: str, time_range: TimeRange = JUNE, project: str | None = None) -> DataFrame:
+    return reports.team_performance_summary(team_performance(spark, data_dir, time_range, project))
 
 
-def weekly_progress(spark: SparkSession, data_dir: str, time_range: TimeRange | None = None) -> DataFrame:
-    return reports.weekly_progress(heartbeats_with_durations(spark, data_dir, time_range))
+def weekly_progress(spark: SparkSession, data_dir: str, time_range: TimeRange | None = None, project: str | None = None) -> DataFrame:
+    return reports.weekly_progress(in_project(heartbeats_with_durations(spark, data_dir, time_range), project))
 
 
-def progress_trend(spark: SparkSession, data_dir: str, time_range: TimeRange | None = None) -> DataFrame:
-    return reports.progress_trend(weekly_progress(spark, data_dir, time_range))
+def progress_trend(spark: SparkSession, data_dir: str, time_range: TimeRange | None = None, project: str | None = None) -> DataFrame:
+    return reports.progress_trend(weekly_progress(spark, data_dir, time_range, project))
 
 
-def code_quality(spark: SparkSession, data_dir: str, time_range: TimeRange | None = None) -> DataFrame:
-    return reports.code_quality(heartbeats_with_durations(spark, data_dir, time_range))
+def code_quality(spark: SparkSession, data_dir: str, time_range: TimeRange | None = None, project: str | None = None) -> DataFrame:
+    return reports.code_quality(in_project(heartbeats_with_durations(spark, data_dir, time_range), project))
 
 
 def daily_productivity(spark: SparkSession, data_dir: str, time_range: TimeRange | None = None) -> DataFrame:

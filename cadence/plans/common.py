@@ -7,7 +7,7 @@ at ``AS_OF`` and cover ``JUNE`` (the last month of the data).
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,11 +47,19 @@ def heartbeats_with_durations(spark: SparkSession, data_dir: str,
     return hd
 
 
-def sessions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Sessions over the whole cleaned heartbeat table."""
-    return coding_sessions(clean_heartbeats(spark, data_dir), gap_seconds)
+def sessions(spark: SparkSession, data_dir: str, since: datetime | None = None,
+             gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions of the cleaned heartbeat table; with ``since``, those that start then or later.
+
+    Whether a heartbeat starts a session depends on those at most ``gap_seconds`` before it,
+    so the scan leaves out all older ones.  It has no upper bound, as sessions may go on.
+    """
+    if since is None:
+        return coding_sessions(clean_heartbeats(spark, data_dir), gap_seconds)
+    read = TimeRange(since - timedelta(seconds=gap_seconds), None)
+    return coding_sessions(clean_heartbeats(spark, data_dir, read), gap_seconds).where(F.col("start_time") >= F.lit(since))
 
 
-def daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily summaries over the whole cleaned heartbeat table."""
-    return daily_summaries(sessions(spark, data_dir))
+def daily(spark: SparkSession, data_dir: str, since: datetime | None = None) -> DataFrame:
+    """Daily summaries of the cleaned heartbeat table; with ``since``, complete for days that begin then or later."""
+    return daily_summaries(sessions(spark, data_dir, since))

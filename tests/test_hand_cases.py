@@ -7,7 +7,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import functions as F
 from rows import ORIGIN, cleaned, heartbeat
 
-from cadence.functions.time import TimeRange
+from cadence.functions.time import TimeRange, calendar_year
 from cadence.operators import dashboard, forecasts, insights, leaderboards, reports, stats, teams, usage
 from cadence.operators.sessions import coding_sessions, daily_summaries
 from cadence.operators.timeline import with_durations
@@ -71,7 +71,7 @@ def test_language_share_counts_whole_session_per_language(spark):
 def test_heatmap_fills_the_year(spark):
     users = spark.createDataFrame([(1,)], "user_id long")
     daily = spark.createDataFrame([(1, date(2024, 3, 1), 50)], "user_id long, summary_date date, total_duration long")
-    rows = stats.activity_heatmap(daily, users, 2024).collect()
+    rows = stats.activity_heatmap(daily, users, calendar_year(2024)).collect()
     assert len(rows) == 366 and sum(r.seconds == 0 for r in rows) == 365
 
 
@@ -214,17 +214,6 @@ def test_activity_blocks_split_on_gap_and_slice(spark):
     assert got == [(0, "", 1), (0, "q", 1), (0, "q", 1), (100, "", 2), (500, "p", 2)]
 
 
-def test_fanout_reproduces_joined_totals(spark):
-    # one day with sessions of 100 s and 200 s
-    rows = [heartbeat(1, 0), heartbeat(2, 100), heartbeat(3, 2000), heartbeat(4, 2200)]
-    s = coding_sessions(cleaned(spark, rows))
-    d = daily_summaries(s)
-    users = spark.createDataFrame([(1, "a", False)], "user_id long, username string, is_private boolean")
-    r = TimeRange.dates("2024-03-01", "2024-03-01")
-    assert leaderboards.leaderboard(d, users, r).collect()[0].seconds == 300
-    assert leaderboards.leaderboard(d, users, r, fanout_sessions=s).collect()[0].seconds == 600
-
-
 def test_scan_table_prunes_and_filters(spark, small_dir):
     from cadence.sources.tables import scan_table
 
