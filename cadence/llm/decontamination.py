@@ -7,7 +7,7 @@ item, except after questions so short that they occur in ordinary text: those ar
 indexed together with their answer.  Every document is cut into overlapping passages
 that query the index; block-max WAND returns all items above the threshold, and an item
 counts as leaked if its question, or most of both its question and its answer, is found
-word for word.  Items of a single word are not searched.
+word for word; a short question always needs its answer.  Items of a single word are not searched.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ class ItemIndex:
     """An inverted index of benchmark items, given as (item_id, text)."""
 
     def __init__(self, items: list[tuple[int | None, str]]):
-        self.ids, self.parts, words, missing, longest = [], [], [], [], 0
+        self.ids, self.parts, self.alone, words, missing, longest = [], [], [], [], [], 0
         for item_id, text in items:
             question, answer = question_and_answer(text or "")
             if not len(question):
@@ -54,6 +54,7 @@ class ItemIndex:
                 alone = len(question) >= MIN_QUESTION or not len(answer)
                 self.ids.append(item_id)
                 self.parts.append((question, answer))
+                self.alone.append(alone)
                 words.append(shingles(question if alone else np.concatenate([question, answer]), PAIR))
                 missing.append(most_missing(question) if alone else most_missing(question) + most_missing(answer) + 1)
                 longest = max(longest, len(question) + len(answer))
@@ -138,7 +139,7 @@ class ItemIndex:
             passage = hashes[begins[i]:begins[i] + self.passage]
             for item, score in self.search(own):
                 question, answer = (overlap(part, passage) for part in self.parts[item])
-                if question >= WHOLE or question >= MOST and (answer or 0) >= MOST:
+                if question >= WHOLE and self.alone[item] or question >= MOST and (answer or 0) >= MOST:
                     if item not in best or best[item][0] < score / self.scale[item]:
                         best[item] = (score / self.scale[item], question, answer, int(begins[i]))
         return [(self.ids[item], *row) for item, row in sorted(best.items())]

@@ -128,6 +128,14 @@ def test_question_without_its_answer(spark):
     assert [(r.doc_id, r.item_id) for r in find_leaks(spark, rows, items).collect()] == [(0, 1)]
 
 
+def test_short_question_needs_its_answer(spark):
+    question, answer = prose(61, 6), prose(62, 10)
+    items = spark.createDataFrame([(1, f"{question}? {answer}."), (2, f"{prose(63, 6)}? {prose(64, 10)}.")], "item_id long, text string")
+    parts = ["", " ".join(answer.split()[:4]), answer]
+    rows = spark.createDataFrame([(i, f"{prose(65, 90)} {question} {part} {prose(66, 90)}") for i, part in enumerate(parts)], "doc_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in find_leaks(spark, rows, items).collect()] == [(2, 1)]
+
+
 def test_licenses(docs, empty):
     assert [(r.doc_id, r.license, r.first_line) for r in find_licenses(docs).collect()] == [(9, "MIT", 1)]
     assert find_licenses(empty).count() == 0
