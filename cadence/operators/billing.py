@@ -9,7 +9,7 @@ no ordering of the whole log.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SUB_CHANGE = ("customer.subscription.created", "customer.subscription.updated")
@@ -56,6 +56,22 @@ def subscription_state(users: DataFrame, billing_events: DataFrame) -> DataFrame
                     interval.alias("billing_interval"))
 
 
+def plan_history(users: DataFrame, billing_events: DataFrame) -> DataFrame:
+    """Every user's periods of one tier, as long as possible: ``user_id, tier, valid_from, valid_to``.
+
+    The first period starts with null and the last ends with null.  Of several events at one
+    instant the last by id decides.
+    """
+    ev = unique_events(billing_events).where(F.col("type").isin(*SUB_CHANGE, SUB_DELETED))
+    tier = F.when(F.col("type") == SUB_DELETED, "FREE").otherwise(tier_from_nickname(F.col("nickname")))
+    at = ev.groupBy("customer_id", F.col("ts").alias("valid_from")).agg(F.max_by(F.struct(tier.alias("tier")), "event_id").alias("after"))
+    changes = users.select("user_id", "customer_id").join(at, "customer_id").select("user_id", "after.tier", "valid_from")
+    stored = users.select("user_id", "tier", F.lit(None).cast("timestamp").alias("valid_from"))
+    w = Window.partitionBy("user_id").orderBy(F.asc_nulls_first("valid_from"))          # a user has few plan changes
+    points = stored.unionByName(changes).withColumn("_new", F.col("valid_from").isNull() | ~F.col("tier").eqNullSafe(F.lag("tier").over(w)))
+    return points.where("_new").select("user_id", "tier", "valid_from", F.lead("valid_from").over(w).alias("valid_to"))
+
+
 def invoice_ledger(billing_events: DataFrame, users: DataFrame) -> DataFrame:
     """One row per invoice of a known customer: latest payment state, amount, dates."""
     ev = (unique_events(billing_events).where(F.col("type").isin(*INVOICE_TYPES) & F.col("invoice_id").isNotNull())
@@ -114,3 +130,13 @@ SELECT u.user_id,
 FROM users u LEFT JOIN last_any a ON a.customer_id = u.customer_id
 LEFT JOIN last_change c ON c.customer_id = u.customer_id
 """
+
+PLAN_HISTORY_SQL = """
+WITH e AS (SELECT DISTINCT event_id, ts, type, customer_id, nickname FROM billing_events WHERE type LIKE 'customer.subscription.%'),
+t AS (SELECT customer_id, ts, CASE WHEN type = 'customer.subscription.deleted' THEN 'FREE' ELSE upper(string_split(trim(nickname), ' ')[1]) END AS tier
+      FROM e QUALIFY row_number() OVER (PARTITION BY customer_id, ts ORDER BY event_id DESC) = 1),
+p AS (SELECT user_id, tier, NULL::TIMESTAMP AS valid_from FROM users
+      UNION ALL SELECT user_id, t.tier, t.ts FROM users JOIN t USING (customer_id)),
+s AS (SELECT * FROM p QUALIFY valid_from IS NULL OR tier IS DISTINCT FROM lag(tier) OVER (PARTITION BY user_id ORDER BY valid_from NULLS FIRST))
+SELECT *, lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from NULLS FIRST) AS valid_to FROM s
+"""

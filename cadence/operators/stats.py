@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -106,6 +106,46 @@ def session_language_breakdown(sessions: DataFrame) -> DataFrame:
             .groupBy("user_id", "language").agg(F.sum("seconds").alias("seconds")))
 
 
+HISTORY_DAYS, MIN_HISTORY, MAX_SPREADS = 28, 7, 3
+
+
+def activity_anomalies(daily: DataFrame) -> DataFrame:
+    """Per user and day: usual seconds and spread over the 28 days before, and whether the day is far above."""
+    day = F.datediff("summary_date", F.lit("1970-01-01").cast("date"))
+    w = Window.partitionBy("user_id").orderBy(day).rangeBetween(-HISTORY_DAYS, -1)       # at most one row a day
+    known = F.count("total_duration").over(w) >= MIN_HISTORY
+    d = daily.select("user_id", "summary_date", F.col("total_duration").alias("seconds"),
+                     F.when(known, F.avg("total_duration").over(w)).alias("usual_seconds"),
+                     F.when(known, F.stddev_samp("total_duration").over(w)).alias("spread"))
+    return d.withColumn("unusual", F.coalesce(F.col("seconds") > F.col("usual_seconds") + MAX_SPREADS * F.col("spread"), F.lit(False)))
+
+
+def weekly_reports(sessions: DataFrame, documents: DataFrame, preferences: DataFrame, end: datetime) -> DataFrame:
+    """The report of the week before ``end`` for every user who has not switched it off.
+
+    ``documents`` and ``preferences`` are a user's stored and effective preferences.
+    """
+    week, before = (TimeRange(end - timedelta(days=n), end - timedelta(days=n - 7), False) for n in (7, 14))
+    choice = F.try_variant_get(F.try_parse_json("notifications"), "$.weeklyReport", "variant")
+    off = (F.schema_of_variant(choice) == "BOOLEAN") & (F.try_variant_get(F.try_parse_json("notifications"), "$.weeklyReport", "string") == "false")
+    wanted = documents.where(~F.coalesce(off, F.lit(False))).select("user_id").join(preferences.select("user_id", "weekly_goal"), "user_id")
+
+    start = F.col("start_time")
+    totals = sessions.groupBy("user_id").agg(F.sum(F.when(week.contains(start), F.col("duration"))).alias("seconds"),
+                                             F.sum(F.when(before.contains(start), F.col("duration"))).alias("previous_seconds"),
+                                             F.countDistinct(F.when(week.contains(start), utc_date(start))).alias("active_days"))
+
+    def top(name: Column, column: str) -> DataFrame:
+        spent = sessions.where(week.contains(start)).select("user_id", name.alias("name"), "duration").groupBy("user_id", "name").agg(F.sum("duration").alias("s"))
+        return spent.groupBy("user_id").agg(F.min(F.struct(-F.col("s"), "name")).getField("name").alias(column))
+
+    reports = wanted.join(totals, "user_id", "left").join(top(F.col("project"), "top_project"), "user_id", "left").join(
+        top(F.explode("languages"), "top_language"), "user_id", "left")
+    number = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("seconds", "previous_seconds", "active_days")}
+    return reports.select("user_id", *(v.alias(c) for c, v in number.items()), "top_project", "top_language",
+                          (number["seconds"] >= F.col("weekly_goal")).alias("goal_met"))
+
+
 REPORT_DAYS = {"PRO": 180, "TEAM": 365, "ENTERPRISE": None}      # longest reporting period of each plan with reports
 
 
@@ -532,3 +572,13 @@ t AS (SELECT user_id, sum(duration) AS seconds, sum(total_lines) AS lines FROM s
 SELECT user_id, report_start, CAST(coalesce(seconds, 0) AS BIGINT) AS seconds, CAST(coalesce(lines, 0) AS BIGINT) AS lines, coalesce(languages, []) AS languages
 FROM r LEFT JOIN t USING (user_id) LEFT JOIN l USING (user_id)
 """
+
+ACTIVITY_ANOMALIES_SQL = f"""
+WITH d AS ({DAILY_SUMMARIES_SQL}),
+h AS (SELECT d.user_id, d.summary_date, avg(p.total_duration) AS usual_seconds, stddev_samp(p.total_duration) AS spread
+      FROM d JOIN d p ON p.user_id = d.user_id AND p.summary_date < d.summary_date AND p.summary_date >= d.summary_date - 28
+      GROUP BY 1, 2 HAVING count(*) >= 7)
+SELECT d.user_id, d.summary_date, d.total_duration AS seconds, usual_seconds, spread,
+       coalesce(d.total_duration > usual_seconds + 3 * spread, false) AS unusual
+FROM d LEFT JOIN h USING (user_id, summary_date)
+"""

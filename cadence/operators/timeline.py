@@ -152,8 +152,8 @@ def session_parts(h: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
     return merge_intervals(fragments(h, KEY, gap_seconds), KEY, gap_seconds, carry=("hour_bucket", "_frag"))
 
 
-def heartbeat_session_labels(h: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """One row per heartbeat with its session key and the session's start time.
+def heartbeat_session_labels(h: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, columns: tuple[str, ...] = ()) -> DataFrame:
+    """One row per heartbeat with its session key and the session's start time, and ``columns`` of ``h``.
 
     Rows are matched to their fragment's merged session by an equi-join on the
     compact fragment table.
@@ -164,7 +164,7 @@ def heartbeat_session_labels(h: DataFrame, gap_seconds: int = SESSION_GAP_SECOND
     x = h.withColumn("_starts", (prev.isNull() | _gap_over(F.col("ts"), prev, gap_seconds)).cast("int"))
     x = x.withColumn("_frag", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     return x.join(parts, [*KEY, "hour_bucket", "_frag"]).select(
-        "heartbeat_id", "user_id", F.col("project_key").alias("project"), F.col("_session").alias("session_start"))
+        "heartbeat_id", "user_id", F.col("project_key").alias("project"), F.col("_session").alias("session_start"), *columns)
 
 
 def sessions_from_parts(parts: DataFrame, keys: tuple[str, ...] = KEY) -> DataFrame:

@@ -67,6 +67,12 @@ def subscription_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/users").select(*state.columns)
 
 
+def plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's plan over time."""
+    t = Tables(spark, data_dir)
+    return billing.plan_history(t.users, t.billing_events)
+
+
 def invoice_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return billing.invoice_ledger(t.billing_events, t.users)

@@ -13,8 +13,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.functions.time import TimeRange, calendar_year, day_start, instant, named_range, trailing
-from cadence.operators import dashboard, leaderboards, projects, sessions as ses, stats, timeline
+from cadence.operators import couplings, dashboard, leaderboards, projects, sessions as ses, stats, timeline
 from cadence.plans.common import AS_OF, JUNE, JUNE_DAYS, daily, heartbeats, heartbeats_with_durations, sessions
+from cadence.session import run_dir
 from cadence.sources import heartbeats as hb
 from cadence.sources.tables import Tables
 
@@ -127,6 +128,18 @@ def session_language_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.session_language_breakdown(sessions(spark, data_dir))
 
 
+def activity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a user's coding time is far above that of the 28 days before."""
+    return stats.activity_anomalies(daily(spark, data_dir))
+
+
+def files_edited_together(spark: SparkSession, data_dir: str, min_sessions: int = 3) -> DataFrame:
+    """Pairs of files that are in the same session ``min_sessions`` times or more."""
+    path = f"{run_dir(spark, 'couplings')}/session_files"                # read three times below
+    couplings.session_files(hb.clean_heartbeats(spark, data_dir)).write.parquet(path)
+    return couplings.files_edited_together(spark.read.parquet(path), min_sessions)
+
+
 def custom_reports(spark: SparkSession, data_dir: str, start: str = "2024-01-01", end: str = "2024-07-01") -> DataFrame:
     """Activity report of every entitled user, no longer than the plan's reporting period."""
     r = TimeRange.between(start, end, end_inclusive=False)

@@ -9,13 +9,17 @@ only the partitions a batch touches are replaced, in one commit per batch.
 
 from __future__ import annotations
 
+import uuid
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.time import TimeRange, instant, named_range, utc_date
-from cadence.operators import dashboard, leaderboards, projects, rollup
+from cadence.operators import accounts, dashboard, leaderboards, projects, rollup, stats, weekly_forecast
 from cadence.operators.sessions import coding_sessions, daily_summaries
-from cadence.plans.common import AS_OF, JUNE, heartbeats_with_durations
+from cadence.plans.common import AS_OF, JUNE, heartbeats_with_durations, sessions
+from cadence.plans.published import PublishedTables
 from cadence.plans.rollup_store import RollupStore, partitioned_write
 from cadence.session import run_dir
 from cadence.sources import payloads as payload_source
@@ -142,6 +146,41 @@ def insights_dashboard(spark: SparkSession, data_dir: str, time_range: TimeRange
     return spark.read.parquet(f"{out}/coding_overview")
 
 
+WEEKLY_REPORT_SCHEMA = ("user_id long, seconds long, previous_seconds long, active_days long, top_project string, top_language string, "
+                        "goal_met boolean, date date")
+
+
+def weekly_reports(spark: SparkSession, data_dir: str, as_of=AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Last week's report for every user who has not switched weekly reports off.
+
+    With an ``out_dir``, a rerun replaces the week's reports there and keeps other weeks.
+    """
+    t, end = Tables(spark, data_dir), instant(as_of)
+    documents = accounts.preference_documents(t.users, t.user_patches)
+    reports = stats.weekly_reports(sessions(spark, data_dir, end - timedelta(days=14)), documents, accounts.effective_preferences(documents), end)
+    week = (end - timedelta(days=7)).date()
+    tables = PublishedTables(spark, out_dir or run_dir(spark, "weekly_reports"))
+    tables.write("reports", reports.withColumn("date", F.lit(week)), [week])
+    tables.publish(0 if tables.batch is None else tables.batch + 1)
+    return tables.read("reports", WEEKLY_REPORT_SCHEMA, [week]).drop("date")
+
+
+def activity_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2024-06-03", out_dir: str | None = None) -> DataFrame:
+    """Every user's weekly coding seconds for the four weeks from ``cutoff``, a Monday.
+
+    Writes the trained ``model`` and its ``error`` on the last four weeks before the cutoff,
+    which it was not trained on, beside that of a plain recent mean.
+    """
+    out, end = f"{out_dir or run_dir(spark, 'forecast')}/{uuid.uuid4().hex}", instant(cutoff)
+    h = clean_heartbeats(spark, data_dir, TimeRange(None, end, False)).where(F.col("ts") < F.lit(end))
+    weekly_forecast.examples(daily_summaries(coding_sessions(h)), end.date()).write.parquet(f"{out}/examples")
+    rows = spark.read.parquet(f"{out}/examples")
+    weekly_forecast.held_out_error(rows, end.date()).write.parquet(f"{out}/error")
+    model = weekly_forecast.train(rows)
+    model.save(f"{out}/model")
+    return weekly_forecast.forecast(model, rows.where(F.col("week") == F.lit(end.date()))).drop("seconds")
+
+
 REFRESH_RANGES = ("last_7_days", "last_30_days", "last_year")
 
 

@@ -9,13 +9,14 @@ from __future__ import annotations
 import secrets
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadence.operators import constraints, exports, languages, pseudonyms, usage
 from cadence.plans.published import PublishedTables
 from cadence.session import run_dir
 from cadence.sources.heartbeats import clean_heartbeats
-from cadence.sources.tables import Tables, read_table
+from cadence.sources.tables import Tables, read_table, table_path
 
 _PROCESS_SECRET = secrets.token_bytes(32)
 
@@ -68,3 +69,31 @@ def exported_heartbeats(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current export in a folder."""
     notes = PublishedTables(spark, out_dir).notes
     return exports.read_per_user(spark, f"{out_dir}/{notes['folder']}", notes["format"], notes["schema"])
+
+
+USER_TABLES = ("users", "heartbeats", "payloads", "requests", "messages", "goals", "user_patches")
+
+
+def erase_users(spark: SparkSession, data_dir: str, user_ids: tuple[int, ...] = (7,), out_dir: str | None = None) -> DataFrame:
+    """Write all tables that hold personal data anew without some users, and count what was removed.
+
+    Their projects go too, with the members and work items of these.  The given tables stay
+    as they are; exchange them for the new ones under ``out_dir`` when the job has ended.
+    """
+    out, t = f"{out_dir or run_dir(spark, 'erased')}/{uuid.uuid4().hex}", Tables(spark, data_dir)
+
+    def theirs(column: str) -> Column:
+        return F.coalesce(F.col(column).isin(*user_ids), F.lit(False))
+
+    projects = t.projects.where(theirs("owner_id")).select("project_id").distinct()
+    kept = {name: getattr(t, name).where(~theirs("user_id")) for name in USER_TABLES}
+    kept["projects"] = t.projects.where(~theirs("owner_id"))
+    kept["project_members"] = t.project_members.where(~theirs("user_id")).join(projects, "project_id", "left_anti")
+    kept["work_items"] = t.work_items.join(projects, "project_id", "left_anti")
+    counts = []
+    for name, rows in kept.items():
+        given = getattr(t, name)
+        rows.select(*given.columns).write.parquet(table_path(out, name))
+        left = read_table(spark, out, name).count()
+        counts.append((name, given.count() - left, left))
+    return spark.createDataFrame(counts, "table_name string, removed long, kept long")

@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 from rows import cleaned, heartbeat, raw_heartbeats
 
 from cadence.operators import usage
+from cadence.operators.billing import PLAN_HISTORY_SQL
 from cadence.operators.constraints import CHECK_CONSTRAINTS_SQL
+from cadence.operators.couplings import FILES_EDITED_TOGETHER_SQL
 from cadence.operators.languages import REPAIR_LANGUAGES_SQL, repair_languages
 from cadence.operators.pseudonyms import pseudonym
-from cadence.operators.stats import CUSTOM_REPORTS_SQL, SESSION_LANGUAGE_BREAKDOWN_SQL
-from cadence.plans import activity, records
+from cadence.operators.stats import ACTIVITY_ANOMALIES_SQL, CUSTOM_REPORTS_SQL, SESSION_LANGUAGE_BREAKDOWN_SQL
+from cadence.plans import accounts, activity, jobs, records
 
 
 @pytest.mark.parametrize("job, sql", [
     (records.repair_languages, REPAIR_LANGUAGES_SQL), (records.check_constraints, CHECK_CONSTRAINTS_SQL),
-    (activity.session_language_breakdown, SESSION_LANGUAGE_BREAKDOWN_SQL), (activity.custom_reports, CUSTOM_REPORTS_SQL)])
+    (accounts.plan_history, PLAN_HISTORY_SQL), (activity.activity_anomalies, ACTIVITY_ANOMALIES_SQL),
+    (activity.files_edited_together, FILES_EDITED_TOGETHER_SQL), (activity.session_language_breakdown, SESSION_LANGUAGE_BREAKDOWN_SQL), (activity.custom_reports, CUSTOM_REPORTS_SQL)])
 def test_jobs_equal_their_statements(spark, small_dir, odd_dir, job, sql):
     for folder in (small_dir, odd_dir):
         assert_same(job(spark, folder), duck(folder), sql)
@@ -81,3 +84,49 @@ def test_request_latency(spark):
             slack = 1 + len(own) / 1000
             low, high = sum(ms < value for ms in own) + 1, sum(ms <= value for ms in own)
             assert low <= q * len(own) + slack and high >= q * len(own) - slack
+
+
+def test_weekly_reports(spark, scratch):
+    base, day = tempfile.mkdtemp(dir=scratch), 86_400
+    spark.createDataFrame([(u, f"u{u}") for u in range(1, 6)], "user_id long, username string").write.parquet(f"{base}/users.parquet")
+    edits = [(1, '{"weeklyReport": false}'), (2, '{"weeklyReport": "false"}'), (3, '{"weeklyReport": false}'), (3, '{"email": true}')]
+    patches = [(i, u, "preferences", f'{{"notifications": {doc}}}') for i, (u, doc) in enumerate(edits)] + [(9, 2, "preferences", '{"goals": {"weekly": 600}}')]
+    spark.createDataFrame(patches, "seq long, user_id long, kind string, patch string").write.parquet(f"{base}/user_patches.parquet")
+    # times count from 2024-03-01; the report covers 2024-03-04 up to 2024-03-11
+    rows = [heartbeat(1, 3 * day - 60, user=2), heartbeat(2, 3 * day + 60, user=2), heartbeat(3, 4 * day, user=2, project="b", language="Go"),
+            heartbeat(4, 4 * day + 600, user=2, project="b", language=None), heartbeat(5, 5 * day, user=2, project="a"), heartbeat(6, 5 * day + 600, user=2, project="a")]
+    raw_heartbeats(spark, rows).write.parquet(f"{base}/heartbeats.parquet")
+    for _ in range(2):
+        got = {r.user_id: tuple(r)[1:] for r in jobs.weekly_reports(spark, base, "2024-03-11", f"{base}/out").collect()}
+        nothing = (0, 0, 0, None, None, False)
+        assert got == {2: (1200, 120, 2, "a", "Go", True), 3: nothing, 4: nothing, 5: nothing}
+    jobs.weekly_reports(spark, base, "2024-03-18", f"{base}/out")
+    assert sorted(map(str, jobs.PublishedTables(spark, f"{base}/out").days("reports"))) == ["2024-03-04", "2024-03-11"]
+
+
+def test_erasing_users(spark, odd_dir, scratch):
+    import duckdb
+
+    base = tempfile.mkdtemp(dir=scratch)
+    counts = {r.table_name: (r.removed, r.kept) for r in records.erase_users(spark, odd_dir, (7, 12), base).collect()}
+    assert len(counts) == 10
+    theirs = f"SELECT project_id FROM '{odd_dir}/projects.parquet' WHERE owner_id IN (7, 12)"
+    for name, (removed, kept) in counts.items():
+        rule = {"projects": "owner_id IN (7, 12)", "work_items": f"project_id IN ({theirs})",
+                "project_members": f"user_id IN (7, 12) OR project_id IN ({theirs})"}.get(name, "user_id IN (7, 12)")
+        table = f"'{odd_dir}/{name}.parquet'"
+        total, gone = duckdb.sql(f"SELECT count(*), count(*) FILTER (WHERE {rule}) FROM {table}").fetchall()[0]
+        assert (removed, kept) == (gone, total - gone)
+
+
+def test_forecast_beats_the_recent_mean(spark, mid_dir, scratch):
+    base = tempfile.mkdtemp(dir=scratch)
+    got = jobs.activity_forecast(spark, mid_dir, out_dir=base)
+    week = F.date_trunc("week", "summary_date").cast("date")
+    actual = activity.daily_summaries(spark, mid_dir).groupBy("user_id", week.alias("week_start")).agg(F.sum("total_duration").alias("actual"))
+    recent = actual.where("week_start >= '2024-05-06' and week_start < '2024-06-03'").groupBy("user_id").agg((F.sum("actual") / 4).alias("recent"))
+    both = got.join(actual, ["user_id", "week_start"], "left").join(recent, "user_id", "left").na.fill(0)
+    own, plain = both.agg(F.sqrt(F.avg((F.col("predicted_seconds") - F.col("actual")) ** 2)), F.sqrt(F.avg((F.col("recent") - F.col("actual")) ** 2))).first()
+    assert own < plain and got.where("predicted_seconds is null or predicted_seconds < 0").isEmpty()
+    assert got.count() == 4 * got.select("user_id").distinct().count() >= 100
+    assert spark.read.parquet(f"{base}/*/error").count() == 2
