@@ -3,8 +3,8 @@ the insights dashboard workload and the scheduled leaderboard refresh.
 
 Outputs go under a folder in the shared ``spark.checkpoint.dir`` unless a path
 is given.  Writes of whole tables use overwrite, so reruns replace rather
-than add.  Partitioned tables are updated with dynamic partition overwrite:
-only the partitions a batch touches are replaced, in one commit per batch.
+than add.  Tables that batches update are published together (see
+``PublishedTables``): only the days a batch touches are written.
 """
 
 from __future__ import annotations
