@@ -40,32 +40,59 @@ def connected_components(work: Workspace, links: DataFrame) -> DataFrame:
         edges.select(F.col("b"), F.col("b")).distinct())
 
 
-def group_by_buckets(work: Workspace, buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def merge_groups(work: Workspace, groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups(id, group)`` after ``links(a, b)`` join further ids; only the linked groups are grouped anew."""
+    for end in "ab":
+        known = groups.select(F.col("id").alias(end), F.col("group").alias("known"))
+        links = links.join(known, end, "left").withColumn(end, F.coalesce("known", end)).drop("known")
+    merged = work.table(connected_components(work, links), "merged")
+    moved = groups.join(merged.select(F.col("id").alias("group"), F.col("group").alias("moved")), "group", "left")
+    return work.table(moved.select("id", F.coalesce("moved", "group").alias("group"))
+                      .union(merged.join(groups, "id", "left_anti").select("id", "group")), "groups")
+
+
+def group_by_buckets(work: Workspace, buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame], first_bands: int) -> DataFrame:
     """``(id, group)`` of the items joined by confirmed links between bucket mates.
 
-    ``buckets(key, id)`` says which items may be alike; ``confirm`` gets candidate
-    pairs ``(a, b)`` and returns those that are.  The pairs of a bucket form a star
-    around its smallest member.  Mates that are still in different groups after that
-    are compared with eight times as many centres, and so on, until each bucket's
-    members are in one group or all compared.  So no link is lost, while a bucket of n
-    alike items costs some n pairs and not n * n.
+    ``buckets(band, key, id)`` says which items may be alike: an item has one key in each
+    band.  ``confirm`` gets candidate pairs ``(a, b)`` and returns those that are.
+
+    The members of a bucket are compared with one of them, its centre, unless both are in
+    one group already; the first few bands are settled before the others, which leaves
+    most buckets with nothing to compare.  Buckets that still hold several groups are then
+    split by their members' other keys: alike items share several, others seldom do.  The
+    parts get new centres for as long as these find links.  So a round costs as many pairs
+    as there are members, never their square.
     """
-    members = buckets.select("key", "id", F.col("id").alias("group"))
-    links, slots = None, 1
-    while True:
-        members = members.withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(slots)))
-        centres = work.table(members.groupBy("key", "slot").agg(F.min(F.struct("id", "group")).alias("centre")), "centres")
-        pairs = members.drop("slot").join(centres.drop("slot"), "key").where("id <> centre.id and group <> centre.group")
+    groups = work.spark.createDataFrame([], "id long, group long")
+
+    def grouped(members: DataFrame) -> DataFrame:
+        return members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+
+    def centres(members: DataFrame, turn: int) -> DataFrame:
+        """One member of each bucket that holds several groups, another one each turn."""
+        order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
+        found = members.groupBy("key").agg(F.min(F.struct(order.alias("order"), "id", "group")).alias("centre"),
+                                           F.min("group").alias("least"), F.max("group").alias("most"))
+        return found.where("least < most").select("key", "centre")
+
+    def compare(members: DataFrame, turn: int = 0) -> DataFrame:
+        members = grouped(members)
+        pairs = members.join(centres(members, turn), "key").where("group <> centre.group")
         pairs = pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
-        found = work.table(confirm(pairs), "links")
-        links = found if links is None else links.union(found)
-        groups = connected_components(work, links)
-        # centres are compared with all their mates and leave
-        members = (members.join(centres, ["key", "slot"]).where("id <> centre.id").drop("group", "slot", "centre")
-                   .join(groups, "id", "left").select("key", "id", F.coalesce("group", "id").alias("group")))
-        members = work.table(members, "members")
-        parts = members.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
-        members = work.table(members.join(parts.select("key"), "key"), "open")
-        if members.isEmpty():
+        return work.table(confirm(work.table(pairs, "pairs")), "links")
+
+    for bands in (F.col("band") < first_bands, F.col("band") >= first_bands):
+        groups = merge_groups(work, groups, compare(buckets.where(bands).select("key", "id")))
+
+    members = grouped(buckets.select("key", "id"))
+    still_open = members.join(centres(members, 0), "key").groupBy("id").agg(F.sort_array(F.collect_set("key")).alias("keys"))   # a key a band
+    both = F.flatten(F.transform("keys", lambda x, i: F.transform(F.slice("keys", i + 2, F.size("keys")), lambda y: F.xxhash64(x, y))))
+    parts = work.table(still_open.select(F.explode(both).alias("key"), "id"), "parts")
+    turn = 0
+    while True:
+        links = compare(parts, turn)
+        if links.isEmpty():
             return groups
-        slots *= 8
+        groups = merge_groups(work, groups, links)
+        turn += 1

@@ -24,6 +24,7 @@ from cadence.llm.words import distinct, lists, mix, shingles, texts_with_words
 
 BANDS, ROWS = 42, 6          # two sets of similarity 0.8 share no band in 3 of a million cases
 BINS = BANDS * ROWS
+FIRST_BANDS = 6              # settled before the others; they join most groups
 _U = np.uint64
 
 
@@ -87,7 +88,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 4, percen
     alike = signed.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("id"))
     alike = work.table(alike, "texts")                                     # one row per distinct shingle set
     buckets = (signed.join(alike.select("content", F.col("id").alias("doc_id")), ["content", "doc_id"])
-               .select(F.explode("keys").alias("key"), F.col("doc_id").alias("id")).distinct())
+               .select(F.posexplode("keys").alias("band", "key"), F.col("doc_id").alias("id")).distinct())
     shared = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     buckets = work.table(buckets.join(shared, "key"), "buckets")
     wanted = buckets.select(F.col("id").alias("doc_id")).distinct()
@@ -102,7 +103,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 4, percen
                 .where(F.least(F.size("of_a"), F.size("of_b")) * 100 >= F.greatest(F.size("of_a"), F.size("of_b")) * percent)
                 .where(common * 100 >= (sizes - common) * percent).select("a", "b").distinct())
 
-    groups = group_by_buckets(work, buckets, confirm)
+    groups = group_by_buckets(work, buckets, confirm, FIRST_BANDS)
     texts = alike.join(groups, "id", "left").select("content", F.coalesce("group", "id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return signed.join(texts, "content", "left").select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.session import run_dir
+from cadence.session import run_dir, session_settings
 from cadence.sources.tables import read_table
 
 
@@ -23,7 +23,8 @@ def free_name(df: DataFrame, name: str) -> str:
 class Workspace:
     """Tables of one run, written to the cluster's shared folder and read back.
 
-    A written table survives the loss of any executor and is not computed twice.
+    A written table survives the loss of any executor and is not computed twice, so the
+    shuffle files behind it are removed at once.
     """
 
     def __init__(self, spark: SparkSession, job: str):
@@ -34,5 +35,6 @@ class Workspace:
     def table(self, df: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
         self.written += 1
         path = f"{self.path}/{self.written:03d}-{name}"
-        df.write.option("compression", codec).parquet(path)
+        with session_settings(self.spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            df.write.option("compression", codec).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)

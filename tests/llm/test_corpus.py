@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from cadence.llm.decontamination import find_leaks, without_leaks
-from cadence.llm.fuzzy_lines import repeated_lines, without_repeated_lines
+from cadence.llm.fuzzy_lines import repeated_lines, within_edits, without_repeated_lines
 from cadence.llm.licenses import find_licenses, license_texts
 from cadence.llm.near_duplicates import near_duplicates, without_near_duplicates
 from cadence.llm.passages import MIN_SIMILARITY, RUNS, matching_stretches, repeated_passages
@@ -113,6 +113,47 @@ def test_lines_with_changed_words(spark):
     assert sum(got.get(2 * n) is True and got.get(2 * n + 1) is False for n in range(40)) >= 38
 
 
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_within_edits():
+    draw = random.Random(3)
+    for _ in range(1500):
+        a = "".join(draw.choices("abc", k=draw.randrange(90)))
+        b = a[:draw.randrange(90)] + "".join(draw.choices("abc", k=draw.randrange(9))) + a[draw.randrange(90):]
+        edits = edit_distance(a, b)
+        assert [within_edits(a, b, most) for most in (0, edits - 1, edits, edits + 1)] == [edits == 0, False, True, True]
+
+
+def test_large_group_of_near_copies(spark):
+    """Invented words; every copy has its own few changes, and many pairs lie close to the limit."""
+    draw = random.Random(5)
+    base = [f"w{draw.randrange(10 ** 6)}" for _ in range(300)]
+    texts = []
+    for _ in range(250):
+        words = list(base)
+        for _ in range(draw.randrange(1, 14)):
+            words[draw.randrange(300)] = f"x{draw.randrange(10 ** 6)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i:i + 4]) for i in range(len(w) - 3)} for w in map(str.split, texts)]
+    group = list(range(len(sets)))
+    for b in range(len(sets)):
+        for a in range(b):
+            common = len(sets[a] & sets[b])
+            if 100 * common >= 80 * (len(sets[a]) + len(sets[b]) - common) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    rows = near_duplicates(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(group))
+    assert 1 < len(set(group)) < 200
+
+
 def test_leaks(spark, docs, empty):
     items = spark.createDataFrame([(7, prose(9, 30)), (8, prose(10, 30)), (None, None)], "item_id long, text string")
     assert [(r.doc_id, r.item_id) for r in find_leaks(spark, docs, items).collect()] == [(4, 7)]
