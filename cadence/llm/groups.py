@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.tables import Workspace
@@ -61,38 +61,40 @@ def group_by_buckets(work: Workspace, buckets: DataFrame, confirm: Callable[[Dat
     one group already; the first few bands are settled before the others, which leaves
     most buckets with nothing to compare.  Buckets that still hold several groups are then
     split by their members' other keys: alike items share several, others seldom do.  The
-    parts get new centres for as long as these find links.  So a round costs as many pairs
-    as there are members, never their square.
+    parts' first centres are the members with the most keys in common with others, which
+    the copies of a text lie around, and they get new ones for as long as these find links.
+    So a round costs as many pairs as there are members, never their square.  A link is
+    missed only if no centre of a round has led to either group.
     """
     groups = work.spark.createDataFrame([], "id long, group long")
 
     def grouped(members: DataFrame) -> DataFrame:
         return members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
 
-    def centres(members: DataFrame, turn: int) -> DataFrame:
-        """One member of each bucket that holds several groups, another one each turn."""
-        order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
+    def centres(members: DataFrame, order: Column) -> DataFrame:
+        """The first member of each bucket that holds several groups."""
         found = members.groupBy("key").agg(F.min(F.struct(order.alias("order"), "id", "group")).alias("centre"),
                                            F.min("group").alias("least"), F.max("group").alias("most"))
         return found.where("least < most").select("key", "centre")
 
-    def compare(members: DataFrame, turn: int = 0) -> DataFrame:
+    def compare(members: DataFrame, order: Column) -> DataFrame:
         members = grouped(members)
-        pairs = members.join(centres(members, turn), "key").where("group <> centre.group")
+        pairs = members.join(centres(members, order), "key").where("group <> centre.group")
         pairs = pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
         return work.table(confirm(work.table(pairs, "pairs")), "links")
 
     for bands in (F.col("band") < first_bands, F.col("band") >= first_bands):
-        groups = merge_groups(work, groups, compare(buckets.where(bands).select("key", "id")))
+        groups = merge_groups(work, groups, compare(buckets.where(bands).select("key", "id"), F.col("id")))
 
     members = grouped(buckets.select("key", "id"))
-    still_open = members.join(centres(members, 0), "key").groupBy("id").agg(F.sort_array(F.collect_set("key")).alias("keys"))   # a key a band
+    still_open = members.join(centres(members, F.col("id")), "key").groupBy("id").agg(F.sort_array(F.collect_set("key")).alias("keys"))   # a key a band
     both = F.flatten(F.transform("keys", lambda x, i: F.transform(F.slice("keys", i + 2, F.size("keys")), lambda y: F.xxhash64(x, y))))
-    parts = work.table(still_open.select(F.explode(both).alias("key"), "id"), "parts")
-    turn = 0
+    parts = work.table(still_open.select(F.explode(both).alias("key"), "id", (-F.size("keys")).alias("rank")), "parts")
+    order, turn = F.struct("rank", "id"), 0
     while True:
-        links = compare(parts, turn)
+        links = compare(parts, order)
         if links.isEmpty():
             return groups
         groups = merge_groups(work, groups, links)
         turn += 1
+        order = F.xxhash64("id", F.pmod("key", F.lit(8)), F.lit(turn))        # eight orders, so that a member meets several centres

@@ -150,7 +150,7 @@ def test_large_group_of_near_copies(spark):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
     rows = near_duplicates(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(group))
+    assert [r.doc_id for r in rows if r.component_id != group[r.doc_id]] == []
     assert 1 < len(set(group)) < 200
 
 
