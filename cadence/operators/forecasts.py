@@ -116,7 +116,7 @@ def skill_trajectory(hd: DataFrame, users: DataFrame, daily_goal: int = 7200) ->
     trend = monthly.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("months"), F.regr_slope(F.col("s").cast("double"), F.col("m").cast("double"))
         .alias("trend_slope"), F.avg("s").alias("_mean"))
-    rel = F.col("trend_slope") / F.col("_mean")
+    rel = F.try_divide("trend_slope", "_mean")                # null without any coding time
     trajectory = (F.when(F.col("trend_slope").isNull(), "steady").when(rel > 0.1, "rising")
                   .when(rel < -0.1, "falling").otherwise("steady"))
 

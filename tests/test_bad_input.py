@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from cadence.operators.accounts import _username_decisions, effective_preferences
+from cadence.operators.forecasts import skill_trajectory
 from cadence.operators.projects import known_zones, local_day_heartbeats
 from cadence.sources.payloads import _long, parse_time
 
@@ -36,3 +37,11 @@ def test_long_chain_of_username_edits(spark):
     users = spark.createDataFrame([(i, f"name{i}") for i in range(n)], "user_id long, username string")
     edits = spark.createDataFrame([(i, i, f"name{i - 1}" if i else "free") for i in range(n)], "seq long, user_id long, new_name string")
     assert {r.seq: r.accepted for r in _username_decisions(edits, users).collect()} == dict.fromkeys(range(n), True)
+
+
+def test_trajectory_of_a_user_without_coding_time(spark):
+    """Single heartbeats in two months count no seconds, so there is no mean to compare a trend with."""
+    beats = spark.createDataFrame([(1, datetime(2024, m, 5), 0, "p", "a.py", 10, False) for m in (3, 4)],
+                                  "user_id long, ts timestamp, duration long, project string, entity string, lines long, is_write boolean")
+    row = skill_trajectory(beats, spark.createDataFrame([(1, 7)], "user_id long, team_id long")).first()
+    assert (row.months, row.trend_slope, row.trajectory, row.team_score) == (2, 0.0, "steady", 0.0)
