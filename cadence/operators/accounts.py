@@ -17,6 +17,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.operators.exports import per_user_writer
 from cadence.operators.usage import entitled_rows
 from cadence.session import run_dir
 
@@ -166,7 +167,7 @@ def export_activity(daily: DataFrame, users: DataFrame, path: str, fmt: str = "p
         raise ValueError(f"format must be one of {EXPORT_FORMATS}")
     rows = entitled_rows(daily, users, "reports").select("user_id", "summary_date", "total_duration")
     # Never replace an existing folder: exports go to a new location each time.
-    writer = rows.write.mode("errorifexists").partitionBy("user_id")
+    writer = per_user_writer(rows).mode("errorifexists")
     if fmt == "csv":
         writer.option("header", True).csv(path)
     else:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -19,11 +19,21 @@ OPTIONS = {
 }
 
 
+def per_user_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of one folder per ``user_id``, with one file unless the user has very many rows.
+
+    Tasks move their own files into place, as moving those of all users at the end takes
+    longer than writing them.  So the folder must be new, and is complete with its ``_SUCCESS``.
+    """
+    return (rows.hint("rebalance", "user_id").write.partitionBy("user_id")
+            .option("mapreduce.fileoutputcommitter.algorithm.version", "2"))
+
+
 def write_per_user(rows: DataFrame, path: str, fmt: str) -> None:
     """Write one folder per ``user_id``; a user with many rows gets several files."""
     if fmt not in OPTIONS:
         raise ValueError(f"format must be one of {tuple(OPTIONS)}")
-    rows.hint("rebalance", "user_id").write.partitionBy("user_id").options(**OPTIONS[fmt]).format(fmt).save(path)
+    per_user_writer(rows).options(**OPTIONS[fmt]).format(fmt).save(path)
 
 
 def read_per_user(spark: SparkSession, path: str, fmt: str, schema: str) -> DataFrame:

@@ -102,5 +102,6 @@ def user_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_activity(spark: SparkSession, data_dir: str, fmt: str = "parquet", path: str | None = None) -> DataFrame:
     """Export daily summaries of entitled users, partitioned by user, in ``fmt``."""
-    out = path or f"{run_dir(spark, 'export')}/{fmt}"
-    return accounts.export_activity(daily(spark, data_dir), Tables(spark, data_dir).users, out, fmt)
+    work = run_dir(spark, "export")
+    daily(spark, data_dir).write.parquet(f"{work}/daily")          # read for the files and for the returned rows
+    return accounts.export_activity(spark.read.parquet(f"{work}/daily"), Tables(spark, data_dir).users, path or f"{work}/{fmt}", fmt)

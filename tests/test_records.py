@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rows import cleaned, heartbeat, raw_heartbeats
 
 from cadence.operators import usage
+from cadence.operators.accounts import export_activity
 from cadence.operators.billing import PLAN_HISTORY_SQL
 from cadence.operators.constraints import CHECK_CONSTRAINTS_SQL
 from cadence.operators.couplings import FILES_EDITED_TOGETHER_SQL
@@ -68,6 +69,17 @@ def test_exports_read_back_equal(spark, scratch, fmt):
         assert sorted(map(repr, got.collect())) == sorted(map(repr, wanted.collect()))
 
 
+def test_export_writes_one_file_per_user(spark, scratch):
+    path = f"{tempfile.mkdtemp(dir=scratch)}/export"
+    daily = spark.range(60).select((F.col("id") % 3).alias("user_id"), F.date_add(F.lit("2024-05-01").cast("date"), F.col("id").cast("int")).alias("summary_date"),
+                                   F.col("id").alias("total_duration")).repartition(6)
+    users = spark.createDataFrame([(0, "PRO"), (1, "TEAM"), (2, "FREE")], "user_id long, tier string")
+    got = export_activity(daily, users, path)
+    written = spark.read.parquet(path)
+    assert len(written.inputFiles()) == 2
+    assert sorted(map(tuple, written.select(*got.columns).collect())) == sorted(map(tuple, got.collect())) and got.count() == 40
+
+
 def test_request_latency(spark):
     r, start = random.Random(1), datetime(2024, 5, 1, 12)
     latencies = {"api": [r.choice((5, 5, 499, 500, r.randrange(10**6))) for _ in range(20_000)], "ai": [700], "few": [1, 2, 3, 4], "none": []}
