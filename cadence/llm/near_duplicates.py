@@ -94,16 +94,16 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 4, percen
     wanted = buckets.select(F.col("id").alias("doc_id")).distinct()
     sets = work.table(docs.join(wanted, "doc_id", "left_semi").mapInArrow(collect_sets, "id long, shingles array<long>"), "sets")
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-        b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-        common = F.size(F.array_intersect("of_a", "of_b"))
-        sizes = F.size("of_a") + F.size("of_b")
-        return (pairs.join(b, "b").join(a, "a")
-                .where(F.least(F.size("of_a"), F.size("of_b")) * 100 >= F.greatest(F.size("of_a"), F.size("of_b")) * percent)
-                .where(common * 100 >= (sizes - common) * percent).select("a", "b").distinct())
-
-    groups = group_by_buckets(work, buckets, confirm, FIRST_BANDS)
+    def similar(a: pa.Array, b: pa.Array) -> np.ndarray:
+        found = np.zeros(len(a), bool)
+        for i, (x, y) in enumerate(zip(a, b)):
+            both = np.sort(np.concatenate([x.values.to_numpy(), y.values.to_numpy()]))
+            common = np.count_nonzero(both[1:] == both[:-1])
+            found[i] = common * 100 >= (len(both) - common) * percent
+        return found
+
+    items = sets.select("id", F.size("shingles").alias("size"), F.col("shingles").alias("content")).dropDuplicates(["id"])
+    groups = group_by_buckets(work, buckets, items, similar, percent / 100 - 1e-9, FIRST_BANDS)
     texts = alike.join(groups, "id", "left").select("content", F.coalesce("group", "id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return signed.join(texts, "content", "left").select(
