@@ -3,8 +3,8 @@
 Each distinct shingle set gets one signature: a single hash of every shingle,
 split into bins by its high bits, the smallest value kept per bin; empty bins
 borrow from a full bin that each visits in its own random order (optimal
-densification).  Bands of the signature are bucket keys, candidate pairs are
-stars inside the buckets, and links are confirmed on the full shingle sets.
+densification).  Bands of the signature are bucket keys, and bucket mates that no
+other link joins are compared on their full shingle sets.
 """
 
 from __future__ import annotations
