@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from cadence.llm.decontamination import find_leaks, without_leaks
-from cadence.llm.fuzzy_lines import repeated_lines, within_edits, without_repeated_lines
+from cadence.llm.fuzzy_lines import line_keys, long_enough, repeated_lines, within_edits, without_repeated_lines
 from cadence.llm.licenses import find_licenses, license_texts
 from cadence.llm.near_duplicates import near_duplicates, without_near_duplicates
 from cadence.llm.passages import MIN_SIMILARITY, RUNS, matching_stretches, repeated_passages
@@ -113,6 +113,30 @@ def test_lines_with_changed_words(spark):
     assert sum(got.get(2 * n) is True and got.get(2 * n + 1) is False for n in range(40)) >= 38
 
 
+def test_unlike_lines_hardly_ever_share_a_key():
+    """Made-up lines of few, mostly common words, as in any language."""
+    r = np.random.default_rng(7)
+    words = np.array(prose(80, 400).split())
+    text = "\n".join(" ".join(words[r.zipf(1.3, 40) % 400]) for _ in range(4000))
+    lines = long_enough(text.encode())
+    pairs = 0
+    for at, keys in line_keys(lines, np.ones(len(lines.ids), bool)):
+        for column in keys.T:
+            n = np.unique(column, return_counts=True)[1]
+            pairs += int((n * (n - 1) // 2).sum())
+    assert len(lines.ids) == 4000 and pairs < 40_000
+
+
+def test_alike_lines_about_as_long_as_a_short_one(spark):
+    rows = []
+    for n in range(60):
+        words = prose(500 + n, 14 + n % 8).split()
+        rows += [(2 * n, " ".join(words)), (2 * n + 1, " ".join([*words[:4], "inserted", "here", *words[4:]]))]
+    wanted = {2 * n for n in range(60) if edit_distance(rows[2 * n][1], rows[2 * n + 1][1]) <= 0.2 * len(rows[2 * n + 1][1])}
+    found = repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string")).where("kept").collect()
+    assert len(wanted) > 50 and len(wanted - {r.doc_id for r in found}) <= 1
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
